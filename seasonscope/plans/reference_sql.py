@@ -1,0 +1,42 @@
+"""Reference SQL stating what each job returns, in the DuckDB dialect over
+views named like the input tables.  The tests run it on small table folders
+and compare it with the Spark jobs; jobs whose result SQL cannot state
+exactly (tree and forest models, streams, exports' side effects) have none.
+
+Most statements are ``sql/<job>.sql`` files beside this module; the
+seasonality ones are constants in ``seasonality``.
+"""
+
+from __future__ import annotations
+
+from pathlib import Path
+
+from seasonscope.plans import seasonality
+
+SQL_DIR = Path(__file__).parent / "sql"
+
+_SEASONALITY = {
+    "seasonality_moving_average": seasonality.SEASONALITY_MOVING_AVERAGE_SQL,
+    "seasonality_two_products": seasonality.SEASONALITY_TWO_PRODUCTS_SQL,
+    "seasonality_with_region_names": seasonality.SEASONALITY_WITH_REGION_NAMES_SQL,
+    "seasonality_refined": seasonality.SEASONALITY_REFINED_SQL,
+    "seasonality_refined_unrounded": seasonality.SEASONALITY_REFINED_UNROUNDED_SQL,
+    "refined_series_detail": seasonality.REFINED_SERIES_DETAIL_SQL,
+    "seasonality_rounded_mean": seasonality.SEASONALITY_ROUNDED_MEAN_SQL,
+    "seasonality_mean": seasonality.SEASONALITY_MEAN_SQL,
+    "group_seasonality": seasonality.GROUP_SEASONALITY_SQL,
+}
+
+
+def reference_sql(name: str) -> str:
+    """The reference SQL of job ``name``."""
+    if name in _SEASONALITY:
+        return _SEASONALITY[name]
+    return (SQL_DIR / f"{name}.sql").read_text()
+
+
+def all_reference_sql() -> dict[str, str]:
+    """Every job name with reference SQL, mapped to that SQL."""
+    out = {p.stem: p.read_text() for p in sorted(SQL_DIR.glob("*.sql"))}
+    out.update(_SEASONALITY)
+    return out

@@ -298,7 +298,7 @@ SELECT regionid, product, substr(yearweek, 5, 2) AS week,
        round(avg(maxvalue), 6) AS maxvalue, round(avg(minvalue), 6) AS minvalue,
        round(avg(refined_qty), 6) AS refined_qty, round(avg(smoothing), 6) AS smoothing,
        round(avg(seasonality), 6) AS seasonality
-FROM ({rows}) r GROUP BY 1, 2, 3 ORDER BY 1, 2, 3
+FROM ({rows}) r GROUP BY 1, 2, 3 ORDER BY 1 NULLS FIRST, 2 NULLS FIRST, 3 NULLS FIRST
 """
 
 SEASONALITY_REFINED_SQL = _REFINED_PROFILE_SQL.format(rows=REFINED_SERIES_DETAIL_SQL)
