@@ -75,34 +75,54 @@ def series_length(spec: SeriesSpec | None = None) -> Column:
     return F.count(F.lit(1)).over(_spec(spec).whole())
 
 
+SERIES_ROWS = "__series_rows"
+
+
+def positioned(
+    df: DataFrame, spec: SeriesSpec | None = None, pos: str = "pos", n: str = SERIES_ROWS
+) -> DataFrame:
+    """Add each row's position ``pos`` and its series' row count ``n``, unless
+    they are already there (as when positions come from ``series_blocks``)."""
+    s = _spec(spec)
+    cols = {}
+    if pos not in df.columns:
+        cols[pos] = (F.row_number().over(s.ordered()) - F.lit(1)).cast("long")
+    if n not in df.columns:
+        cols[n] = series_length(s)
+    return df.withColumns(cols) if cols else df
+
+
 def keep_long_series(
     df: DataFrame,
     min_rows: int,
     spec: SeriesSpec | None = None,
     on_short: str = "drop",
+    n: str = SERIES_ROWS,
 ) -> DataFrame:
     """Keep series with at least ``min_rows`` rows.
 
     ``on_short="drop"`` removes shorter series; ``"error"`` fails the job when
-    one exists; ``"keep"`` leaves them.  The check is a filter on a window
-    count, so it cannot be pruned away as an unused column.
+    one exists; ``"keep"`` leaves them.  The check is a filter on the series
+    row count (a window count unless ``n`` is already a column), so it cannot
+    be pruned away as an unused column.
     """
     if on_short == "keep":
         return df
     if on_short not in ("drop", "error"):
         raise ValueError(f"on_short must be 'drop', 'error' or 'keep', not {on_short!r}")
-    n = F.col("__series_rows")
-    counted = df.withColumn("__series_rows", series_length(spec))
+    added = n not in df.columns
+    counted = df.withColumn(n, series_length(spec)) if added else df
+    rows = F.col(n)
     if on_short == "drop":
-        kept = counted.where(n >= F.lit(min_rows))
+        kept = counted.where(rows >= F.lit(min_rows))
     else:
         kept = counted.where(
             F.when(
-                n < F.lit(min_rows),
+                rows < F.lit(min_rows),
                 F.raise_error(F.lit(f"a series has fewer than {min_rows} rows")),
             ).otherwise(F.lit(True))
         )
-    return kept.drop("__series_rows")
+    return kept.drop(n) if added else kept
 
 
 def centered_mean(value: str, half: int, spec: SeriesSpec | None = None) -> Column:
@@ -134,13 +154,10 @@ def moving_average(
     _check_order(order, odd=True)
     s = _spec(spec)
     h = order // 2
-    n = series_length(s)
-    staged = series_position(df, s, pos).withColumns(
-        {out: centered_mean(s.value, h, s), "__n": n}
-    )
+    staged = positioned(df, s, pos).withColumn(out, centered_mean(s.value, h, s))
     return staged.where(
-        (F.col(pos) >= F.lit(h)) & (F.col(pos) <= F.col("__n") - F.lit(1 + h))
-    ).drop("__n")
+        (F.col(pos) >= F.lit(h)) & (F.col(pos) <= F.col(SERIES_ROWS) - F.lit(1 + h))
+    )
 
 
 def moving_average_even(
@@ -160,12 +177,10 @@ def moving_average_even(
     h = order // 2
     left = F.avg(s.value).over(s.rows(-h, h - 1))
     right = F.avg(s.value).over(s.rows(-h + 1, h))
-    staged = series_position(df, s, pos).withColumns(
-        {out: (left + right) / F.lit(2.0), "__n": series_length(s)}
-    )
+    staged = positioned(df, s, pos).withColumn(out, (left + right) / F.lit(2.0))
     return staged.where(
-        (F.col(pos) >= F.lit(h)) & (F.col(pos) <= F.col("__n") - F.lit(1 + h))
-    ).drop("__n")
+        (F.col(pos) >= F.lit(h)) & (F.col(pos) <= F.col(SERIES_ROWS) - F.lit(1 + h))
+    )
 
 
 def centered_trend(
@@ -295,7 +310,7 @@ def refine_series(
     (refined value to smoothing).
     """
     s = _spec(spec)
-    out = series_position(df, s, "pos")
+    out = positioned(df, s, "pos")
     out = centered_trend(out, order, s, "movingvalue")
     if with_ratio:
         out = ratio_to_trend(out, s, "movingvalue", "ratio", week=None)

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from seasonscope.operators import aggregates as agg
 from seasonscope.operators import cleaning, filters, forecast, joins, reports, series
+from seasonscope.operators.series_blocks import DEFAULT_LAYOUT, SeriesLayout, evaluate_series
 from seasonscope.plans import exports, quality
 from seasonscope.plans import seasonality as sz
 from seasonscope.sources.tables import read_table, write_and_reload, write_table
@@ -135,73 +136,139 @@ def short_series_report(spark: SparkSession, tables: str) -> DataFrame:
 # Series windows ----------------------------------------------------------------
 
 
-def _kept_series(spark: SparkSession, tables: str, min_rows: int | None = 17) -> DataFrame:
-    df = filters.filter_valid_weeks(_sales(spark, tables))
-    return series.keep_long_series(df, min_rows) if min_rows else df
+def _series_job(
+    spark: SparkSession,
+    tables: str,
+    build,
+    halo: int,
+    columns: Sequence[str],
+    min_rows: int | None = 17,
+    valid_only: bool = True,
+    layout: SeriesLayout = DEFAULT_LAYOUT,
+) -> DataFrame:
+    """Run a window chain over every sales series (valid weeks only, series
+    of at least ``min_rows`` rows), splitting very long series into blocks."""
+    df = _sales(spark, tables)
+    if valid_only:
+        df = filters.filter_valid_weeks(df)
+
+    def full(rows: DataFrame, spec: series.SeriesSpec) -> DataFrame:
+        if min_rows:
+            rows = series.keep_long_series(rows, min_rows, spec)
+        return build(rows, spec)
+
+    return evaluate_series(df, series.DEFAULT, full, halo, layout).select(*columns)
+
+
+def _trend(rows: DataFrame, spec: series.SeriesSpec) -> DataFrame:
+    return series.centered_trend(rows, 17, spec)
 
 
-def _band(spark: SparkSession, tables: str) -> DataFrame:
-    df = series.series_position(_kept_series(spark, tables))
-    df = series.centered_trend(df, 17)
-    df = series.rolling_stddev(df, "ma", 5)
-    return series.control_band(df, "ma", "stdev_ma")
+def _band(rows: DataFrame, spec: series.SeriesSpec) -> DataFrame:
+    rows = series.rolling_stddev(_trend(rows, spec), "ma", 5, spec=spec)
+    return series.control_band(rows, "ma", "stdev_ma")
+
+
+def _clamped(rows: DataFrame, spec: series.SeriesSpec) -> DataFrame:
+    return series.clamp_to_band(_band(rows, spec))
 
 
 def series_position(spark: SparkSession, tables: str) -> DataFrame:
     """Every sales row numbered from 0 within its series in time order."""
-    df = series.series_position(_sales(spark, tables))
-    return df.select("regionid", "product", "yearweek", "qty", "pos")
+    return _series_job(
+        spark,
+        tables,
+        lambda rows, spec: rows,
+        0,
+        ["regionid", "product", "yearweek", "qty", "pos"],
+        min_rows=None,
+        valid_only=False,
+    )
 
 
 def moving_average_odd(spark: SparkSession, tables: str, order: int = 17) -> DataFrame:
     """Centred moving average of odd order over full windows only."""
-    df = series.moving_average(_kept_series(spark, tables, None), order)
-    return df.select("regionid", "product", "pos", "yearweek", "qty", "ma")
+    return _series_job(
+        spark,
+        tables,
+        lambda rows, spec: series.moving_average(rows, order, spec),
+        order // 2,
+        ["regionid", "product", "pos", "yearweek", "qty", "ma"],
+        min_rows=None,
+    )
 
 
 def moving_average_even(spark: SparkSession, tables: str, order: int = 4) -> DataFrame:
     """Two-by-m centred moving average of even order over full windows."""
-    df = series.moving_average_even(_kept_series(spark, tables, None), order)
-    return df.select("regionid", "product", "pos", "yearweek", "qty", "ma")
+    return _series_job(
+        spark,
+        tables,
+        lambda rows, spec: series.moving_average_even(rows, order, spec),
+        order // 2,
+        ["regionid", "product", "pos", "yearweek", "qty", "ma"],
+        min_rows=None,
+    )
 
 
 def centered_trend(spark: SparkSession, tables: str) -> DataFrame:
     """A 17-row centred trend on every row, windows cut off at the series ends."""
-    df = series.centered_trend(series.series_position(_kept_series(spark, tables)), 17)
-    return df.select("regionid", "product", "pos", "yearweek", "qty", "ma")
+    return _series_job(spark, tables, _trend, 8, ["regionid", "product", "pos", "yearweek", "qty", "ma"])
 
 
 def ratio_to_trend(spark: SparkSession, tables: str) -> DataFrame:
     """Each week's sales over its 17-row centred trend."""
-    df = series.centered_trend(series.series_position(_kept_series(spark, tables)), 17)
-    df = series.ratio_to_trend(df)
-    return df.select("regionid", "product", "pos", "yearweek", "qty", "ma", "ratio", "week")
+    return _series_job(
+        spark,
+        tables,
+        lambda rows, spec: series.ratio_to_trend(_trend(rows, spec), spec),
+        8,
+        ["regionid", "product", "pos", "yearweek", "qty", "ma", "ratio", "week"],
+    )
 
 
 def trend_stddev(spark: SparkSession, tables: str) -> DataFrame:
     """Rolling five-row deviation of the 17-row trend, position-rounded."""
-    return _band(spark, tables).select("regionid", "product", "pos", "yearweek", "qty", "ma", "stdev_ma")
+    return _series_job(
+        spark, tables, _band, 10, ["regionid", "product", "pos", "yearweek", "qty", "ma", "stdev_ma"]
+    )
 
 
 def control_band(spark: SparkSession, tables: str) -> DataFrame:
     """Upper and lower limits one trend deviation around the trend."""
-    return _band(spark, tables).select(
-        "regionid", "product", "pos", "yearweek", "qty", "ma", "stdev_ma", "maxvalue", "minvalue"
+    return _series_job(
+        spark,
+        tables,
+        _band,
+        10,
+        ["regionid", "product", "pos", "yearweek", "qty", "ma", "stdev_ma", "maxvalue", "minvalue"],
     )
 
 
 def clamp_to_band(spark: SparkSession, tables: str) -> DataFrame:
     """Each week's sales pulled into its control band, upper limit first."""
-    df = series.clamp_to_band(_band(spark, tables))
-    return df.select("regionid", "product", "pos", "yearweek", "qty", "maxvalue", "minvalue", "refined_qty")
+    return _series_job(
+        spark,
+        tables,
+        _clamped,
+        10,
+        ["regionid", "product", "pos", "yearweek", "qty", "maxvalue", "minvalue", "refined_qty"],
+    )
 
 
 def smooth_refined(spark: SparkSession, tables: str) -> DataFrame:
     """Five-row smoothing of band-clamped sales and the seasonal index per row."""
-    df = series.clamp_to_band(_band(spark, tables))
-    df = series.smooth_series(df, "refined_qty", 5)
-    df = series.seasonal_ratio(df)
-    return df.select("regionid", "product", "pos", "yearweek", "refined_qty", "smoothing", "seasonality")
+
+    def build(rows: DataFrame, spec: series.SeriesSpec) -> DataFrame:
+        rows = series.smooth_series(_clamped(rows, spec), "refined_qty", 5, spec=spec)
+        return series.seasonal_ratio(rows)
+
+    return _series_job(
+        spark,
+        tables,
+        build,
+        12,
+        ["regionid", "product", "pos", "yearweek", "refined_qty", "smoothing", "seasonality"],
+    )
 
 
 # Series statistics ---------------------------------------------------------------

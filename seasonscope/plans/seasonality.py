@@ -38,12 +38,14 @@ from seasonscope.operators.filters import (
 from seasonscope.operators.joins import lookup_names
 from seasonscope.operators.series import (
     REFINED_MEASURES,
+    SERIES_ROWS,
     SeriesSpec,
     centered_trend,
     keep_long_series,
     ratio_to_trend,
     refine_series,
 )
+from seasonscope.operators.series_blocks import DEFAULT_LAYOUT, SeriesLayout, evaluate_series
 
 SALES = SeriesSpec()
 GROUP_SALES = SeriesSpec(keys=("regionid", "productgroup"))
@@ -60,15 +62,20 @@ def moving_average_ratios(
     products: Sequence[str] | None = None,
     on_short: str = "drop",
     spec: SeriesSpec = SALES,
+    layout: SeriesLayout = DEFAULT_LAYOUT,
 ) -> DataFrame:
     """Per-row input of the moving-average index: valid weeks, capped values,
     series of at least ``order`` rows, the trend ``ma`` and ``ratio``."""
     df = sales if products is None else filter_products(sales, products)
     df = filter_valid_weeks(df, time=spec.time)
-    df = cap_values(df, cap, spec.value)
-    df = keep_long_series(df, order, spec, on_short)
-    df = centered_trend(df, order, spec, "ma")
-    return ratio_to_trend(df, spec, "ma", "ratio", week=None)
+    df = cap_values(df, cap, spec.value).select(*spec.keys, spec.time, spec.value)
+
+    def build(rows: DataFrame, s: SeriesSpec) -> DataFrame:
+        rows = keep_long_series(rows, order, s, on_short)
+        rows = centered_trend(rows, order, s, "ma")
+        return ratio_to_trend(rows, s, "ma", "ratio", week=None)
+
+    return evaluate_series(df, spec, build, order // 2, layout).drop("pos", SERIES_ROWS)
 
 
 def seasonality_moving_average(
@@ -78,6 +85,7 @@ def seasonality_moving_average(
     products: Sequence[str] | None = None,
     on_short: str = "drop",
     spec: SeriesSpec = SALES,
+    layout: SeriesLayout = DEFAULT_LAYOUT,
 ) -> DataFrame:
     """Week-of-year index as sales over a centred ``order``-row moving average.
 
@@ -87,7 +95,7 @@ def seasonality_moving_average(
     week: ``avg_volume``, ``avg_ma`` and ``avg_ratio``, unrounded and not
     rescaled to a mean of 1.
     """
-    rows = moving_average_ratios(sales, order, cap, products, on_short, spec)
+    rows = moving_average_ratios(sales, order, cap, products, on_short, spec, layout)
     return week_profile(
         rows,
         {"avg_volume": spec.value, "avg_ma": "ma", "avg_ratio": "ratio"},
@@ -104,13 +112,19 @@ def refined_rows(
     rounding: str = "reference",
     on_short: str = "drop",
     spec: SeriesSpec = SALES,
+    layout: SeriesLayout = DEFAULT_LAYOUT,
 ) -> DataFrame:
     """Per-row trace of the refined method (values <= 0 become 1, then the cap)."""
     df = replace_non_positive(sales, 1, spec.value)
     df = cap_values(df, cap, spec.value)
-    df = filter_valid_weeks(df, time=spec.time)
-    df = keep_long_series(df, order, spec, on_short)
-    return refine_series(df, order, band_order, rounding, spec)
+    df = filter_valid_weeks(df, time=spec.time).select(*spec.keys, spec.time, spec.value)
+
+    def build(rows: DataFrame, s: SeriesSpec) -> DataFrame:
+        rows = keep_long_series(rows, order, s, on_short)
+        return refine_series(rows, order, band_order, rounding, s)
+
+    halo = order // 2 + 2 * (band_order // 2)
+    return evaluate_series(df, spec, build, halo, layout)
 
 
 def seasonality_refined(
@@ -123,6 +137,7 @@ def seasonality_refined(
     on_short: str = "drop",
     spec: SeriesSpec = SALES,
     sort: bool = True,
+    layout: SeriesLayout = DEFAULT_LAYOUT,
 ) -> DataFrame:
     """Outlier-refined week-of-year index.
 
@@ -133,7 +148,7 @@ def seasonality_refined(
     deviation and smoothing to whole numbers from the third row of a series
     on; ``"none"`` never rounds them.
     """
-    rows = refined_rows(sales, order, band_order, cap, rounding, on_short, spec)
+    rows = refined_rows(sales, order, band_order, cap, rounding, on_short, spec, layout)
     out = week_profile(
         rows, {m: (spec.value if m == "qty" else m) for m in REFINED_MEASURES}, digits, spec.keys, spec.time
     )
@@ -199,9 +214,15 @@ def seasonality_with_region_names(sales: DataFrame, regions: DataFrame, **kwargs
     )
 
 
-def group_seasonality(group_sales: DataFrame, groups: DataFrame, order: int = 17, cap: float = 700000) -> DataFrame:
+def group_seasonality(
+    group_sales: DataFrame,
+    groups: DataFrame,
+    order: int = 17,
+    cap: float = 700000,
+    layout: SeriesLayout = DEFAULT_LAYOUT,
+) -> DataFrame:
     """The moving-average index per store and product group, with group names."""
-    index = seasonality_moving_average(group_sales, order, cap, spec=GROUP_SALES)
+    index = seasonality_moving_average(group_sales, order, cap, spec=GROUP_SALES, layout=layout)
     named = lookup_names(index, groups, "productgroup", "productid", "productname")
     return named.select(
         "regionid", "productgroup", "productname", "week", "avg_volume", "avg_ma", "avg_ratio"
