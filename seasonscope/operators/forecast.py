@@ -207,7 +207,6 @@ def tree_rules(
     for line in tree.toDebugString.splitlines()[1:]:
         m = _SPLIT.match(line)
         if m:
-            depth = len(m.group(1)) // 1 - 1
             name = features[int(m.group(3))]
             cond = f"{name} {m.group(4)} {m.group(5)}"
             level = _indent_level(m.group(1))
@@ -224,5 +223,5 @@ def tree_rules(
 
 
 def _indent_level(indent: str) -> int:
-    # toDebugString indents the root's children by one space and each level by one more.
-    return max(len(indent) - 1, 0)
+    # toDebugString indents the root's children by two spaces and each level by one more.
+    return max(len(indent) - 2, 0)
