@@ -4,9 +4,10 @@ All of them are native Spark expressions, so they stay inside whole-stage
 code generation and are evaluated on the executors.
 """
 
-from seasonscope.functions.keys import flag_code, key_part, series_key
+from seasonscope.functions.keys import flag_code, key_part, series_key, split_series_key
 from seasonscope.functions.numeric import (
     cap_value,
+    cast_measure,
     div_round_half_away,
     hundredths,
     is_decimal_text,
@@ -35,6 +36,7 @@ from seasonscope.functions.yearweek import (
 
 __all__ = [
     "cap_value",
+    "cast_measure",
     "digits_to_int",
     "div_round_half_away",
     "flag_code",
@@ -54,6 +56,7 @@ __all__ = [
     "safe_ratio",
     "scale_exact",
     "series_key",
+    "split_series_key",
     "trim_space",
     "week_number",
     "week_part",

@@ -18,6 +18,12 @@ def key_part(key, index: int, sep: str = "_") -> Column:
     return F.get(F.split(as_col(key), sep), index)
 
 
+def split_series_key(key, sep: str = "_") -> tuple[Column, Column]:
+    """The first and second parts of a joined series key.  Ids that contain the
+    separator do not survive the round trip, so jobs group by the real columns."""
+    return key_part(key, 0, sep), key_part(key, 1, sep)
+
+
 def flag_code(c, yes: str = "Y") -> Column:
     """1 when the flag is exactly ``yes`` (case and spaces count), else 0, NULL included."""
     return F.when(as_col(c) == F.lit(yes), F.lit(1)).otherwise(F.lit(0)).cast("int")

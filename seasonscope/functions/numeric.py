@@ -103,6 +103,11 @@ def is_unparseable_quantity(c) -> Column:
     return F.coalesce((t != F.lit("")) & ~is_decimal_text(t), F.lit(False))
 
 
+def cast_measure(c, to: str = "double") -> Column:
+    """Convert a measure between its source type (decimal, text) and ``to``."""
+    return as_col(c).cast(to)
+
+
 def hundredths(c) -> Column:
     """A quantity as a whole number of hundredths (exact for two-decimal values)."""
     return F.round(as_col(c) * F.lit(100.0), 0).cast("long")

@@ -72,6 +72,11 @@ def split_by_time(df: DataFrame, split: str = "split") -> tuple[DataFrame, DataF
     return df.where(F.col(split) == "train"), df.where(F.col(split) == "test")
 
 
+def split_at_cutoff(df: DataFrame, cutoff: str, time: str = "yearweek") -> tuple[DataFrame, DataFrame]:
+    """``(train, test)``: year-weeks up to ``cutoff`` as text, and after it."""
+    return df.where(F.col(time) <= F.lit(cutoff)), df.where(F.col(time) > F.lit(cutoff))
+
+
 def feature_array(features: Sequence[str] = FEATURES, out: str = "features"):
     """The features as an ``array<double>`` in model order."""
     return F.array(*[F.col(c).cast("double") for c in features]).alias(out)
@@ -191,6 +196,45 @@ def linear_coefficients(
     return spark.createDataFrame(rows, "term STRING, value DOUBLE")
 
 
+MODELS = {
+    "decision_tree": fit_decision_tree,
+    "linear_regression": fit_linear,
+    "random_forest": fit_random_forest,
+}
+
+
+def compare_models(train: DataFrame, test: DataFrame, models=MODELS) -> DataFrame:
+    """Held-out ``(model, rmse, mae)`` of each model fitted on ``train``.
+
+    Callers should persist ``train`` and ``test`` when they come from an
+    expensive plan: every fit and every scoring reads them again.
+    """
+    parts = [
+        forecast_errors(score_forecast(fit(train), test)).select(
+            F.lit(name).alias("model"), "rmse", "mae"
+        )
+        for name, fit in models.items()
+    ]
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
+def demand_forecast(
+    df: DataFrame,
+    start: str = "201501",
+    end: str = "201652",
+    cutoff: str = "201630",
+    model: str = "decision_tree",
+) -> DataFrame:
+    """Actual and predicted sales of the held-out weeks in long form, from one
+    model fitted over every item's training weeks."""
+    usable = usable_rows(prepare_forecast_input(df, start, end, cutoff))
+    train, test = split_by_time(usable)
+    return stack_actual_forecast(score_forecast(MODELS[model](train), test))
+
+
 _SPLIT = re.compile(r"^(\s*)(If|Else) \(feature (\d+) (<=|>|in|not in) (.+)\)$")
 _LEAF = re.compile(r"^(\s*)Predict: (\S+)$")
 

@@ -560,17 +560,17 @@ def forecast_features(spark: SparkSession, tables: str) -> DataFrame:
 
 def demand_forecast_tree(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
     """Held-out item-weeks forecast by one regression tree, actual and predicted in long form."""
-    train, test = _train_test(spark, tables)
-    model = forecast.fit_decision_tree(train)
-    long = forecast.stack_actual_forecast(forecast.score_forecast(model, test))
+    long = forecast.demand_forecast(
+        _promo(spark, tables), FORECAST_START, FORECAST_END, FORECAST_CUTOFF, "decision_tree"
+    )
     return write_and_reload(spark, long, output)
 
 
 def demand_forecast_linear(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
     """Held-out item-weeks forecast by linear least squares, in long form."""
-    train, test = _train_test(spark, tables)
-    model = forecast.fit_linear(train)
-    long = forecast.stack_actual_forecast(forecast.score_forecast(model, test))
+    long = forecast.demand_forecast(
+        _promo(spark, tables), FORECAST_START, FORECAST_END, FORECAST_CUTOFF, "linear_regression"
+    )
     return write_and_reload(spark, long, output)
 
 
@@ -602,23 +602,12 @@ def decision_tree_rules(spark: SparkSession, tables: str) -> DataFrame:
 def forecast_model_comparison(spark: SparkSession, tables: str) -> DataFrame:
     """Tree, linear and forest models compared by held-out RMSE and MAE.
 
-    The usable rows are persisted once for the three fits and three scorings.
+    The usable rows are persisted once for the three fits and three scorings;
+    lost blocks are recomputed from the table if an executor goes away.
     """
     usable = forecast.usable_rows(_forecast_input(spark, tables)).persist(StorageLevel.MEMORY_AND_DISK)
     train, test = forecast.split_by_time(usable)
-    fits = {
-        "decision_tree": forecast.fit_decision_tree,
-        "linear_regression": forecast.fit_linear,
-        "random_forest": forecast.fit_random_forest,
-    }
-    rows = []
-    for name, fit in fits.items():
-        errors = forecast.forecast_errors(forecast.score_forecast(fit(train), test))
-        rows.append(errors.select(F.lit(name).alias("model"), "rmse", "mae"))
-    result = rows[0]
-    for r in rows[1:]:
-        result = result.unionByName(r)
-    return result
+    return forecast.compare_models(train, test)
 
 
 # Streaming ------------------------------------------------------------------------------------
