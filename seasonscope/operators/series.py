@@ -299,6 +299,8 @@ def refine_series(
     rounding: str = "reference",
     spec: SeriesSpec | None = None,
     with_ratio: bool = True,
+    min_rows: int | None = None,
+    on_short: str = "drop",
 ) -> DataFrame:
     """The outlier-refinement chain on every row of every series.
 
@@ -307,11 +309,15 @@ def refine_series(
     ``maxvalue``/``minvalue`` (trend plus and minus that deviation),
     ``refined_qty`` (value clamped into the band), ``smoothing``
     (``band_order``-row mean of the refined value) and ``seasonality``
-    (refined value to smoothing).
+    (refined value to smoothing).  With ``min_rows`` shorter series are
+    dropped (or rejected) once the trend is known, so the positions, counts
+    and trend share one window node.
     """
     s = _spec(spec)
     out = positioned(df, s, "pos")
     out = centered_trend(out, order, s, "movingvalue")
+    if min_rows:
+        out = keep_long_series(out, min_rows, s, on_short)
     if with_ratio:
         out = ratio_to_trend(out, s, "movingvalue", "ratio", week=None)
     out = rolling_stddev(out, "movingvalue", band_order, rounding, s, "pos", "stdev_ma")

@@ -153,9 +153,10 @@ def _series_job(
         df = filters.filter_valid_weeks(df)
 
     def full(rows: DataFrame, spec: series.SeriesSpec) -> DataFrame:
-        if min_rows:
-            rows = series.keep_long_series(rows, min_rows, spec)
-        return build(rows, spec)
+        # Series are independent, so dropping short ones after the chain gives
+        # the same rows and lets the first windows share one window node.
+        out = build(rows, spec)
+        return series.keep_long_series(out, min_rows, spec) if min_rows else out
 
     return evaluate_series(df, series.DEFAULT, full, halo, layout).select(*columns)
 

@@ -71,8 +71,10 @@ def moving_average_ratios(
     df = cap_values(df, cap, spec.value).select(*spec.keys, spec.time, spec.value)
 
     def build(rows: DataFrame, s: SeriesSpec) -> DataFrame:
-        rows = keep_long_series(rows, order, s, on_short)
+        # The trend first: it then shares one window node with the positions
+        # and series counts, and dropping whole series after it changes no value.
         rows = centered_trend(rows, order, s, "ma")
+        rows = keep_long_series(rows, order, s, on_short)
         return ratio_to_trend(rows, s, "ma", "ratio", week=None)
 
     return evaluate_series(df, spec, build, order // 2, layout).drop("pos", SERIES_ROWS)
@@ -120,8 +122,7 @@ def refined_rows(
     df = filter_valid_weeks(df, time=spec.time).select(*spec.keys, spec.time, spec.value)
 
     def build(rows: DataFrame, s: SeriesSpec) -> DataFrame:
-        rows = keep_long_series(rows, order, s, on_short)
-        return refine_series(rows, order, band_order, rounding, s)
+        return refine_series(rows, order, band_order, rounding, s, min_rows=order, on_short=on_short)
 
     halo = order // 2 + 2 * (band_order // 2)
     return evaluate_series(df, spec, build, halo, layout)
