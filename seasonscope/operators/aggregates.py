@@ -89,12 +89,18 @@ def week_profile(
 def duplicate_series_weeks(
     df: DataFrame, keys: Sequence[str] = SERIES, time: str = "yearweek", value: str = "qty"
 ) -> DataFrame:
-    """Series-weeks present more than once (reloads, late corrections)."""
+    """Series-weeks present more than once (reloads, late corrections), with the
+    number of rows, of distinct non-NULL values, and the value range.
+
+    Copies are counted per distinct value first, so identical rows collapse
+    map-side before any shuffle; the second aggregate sees one row per value.
+    """
+    per_value = df.groupBy(*keys, time, value).agg(F.count(F.lit(1)).alias("__copies"))
     return (
-        df.groupBy(*keys, time)
+        per_value.groupBy(*keys, time)
         .agg(
-            F.count(F.lit(1)).alias("n_rows"),
-            F.count_distinct(value).alias("n_qty"),
+            F.sum("__copies").alias("n_rows"),
+            F.count(value).alias("n_qty"),
             F.min(value).alias("min_qty"),
             F.max(value).alias("max_qty"),
         )
@@ -109,17 +115,25 @@ def short_series(
     time: str = "yearweek",
     max_week: int = 52,
 ) -> DataFrame:
-    """Series with fewer than ``min_rows`` rows in valid weeks, with their span."""
-    return (
+    """Series with fewer than ``min_rows`` rows in valid weeks, with their span.
+
+    Valid year-weeks are six digits, so their smallest and largest values are
+    taken as integers (a hash aggregate; text minima need a sort-based one)
+    and turned back into six-digit text.
+    """
+    yw = F.col(time).cast("int")
+    spans = (
         df.where(is_valid_week(time, max_week))
         .groupBy(*keys)
-        .agg(
-            F.count(F.lit(1)).alias("n_rows"),
-            F.min(time).alias("first_yearweek"),
-            F.max(time).alias("last_yearweek"),
-        )
+        .agg(F.count(F.lit(1)).alias("n_rows"), F.min(yw).alias("__first"), F.max(yw).alias("__last"))
         .where(F.col("n_rows") < min_rows)
     )
+    return spans.select(
+        *keys,
+        "n_rows",
+        F.lpad(F.col("__first").cast("string"), 6, "0").alias("first_yearweek"),
+        F.lpad(F.col("__last").cast("string"), 6, "0").alias("last_yearweek"),
+    )
 
 
 def join_series_values(df: DataFrame, per_series: DataFrame, keys: Sequence[str] = SERIES) -> DataFrame:
