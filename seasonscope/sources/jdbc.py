@@ -70,6 +70,41 @@ def read_jdbc(
     return df
 
 
+def read_jdbc_ranges(
+    spark: SparkSession,
+    url: str,
+    table: str,
+    column: str,
+    num_partitions: int,
+    properties: Mapping[str, str] | None = None,
+    view: str | None = None,
+) -> DataFrame:
+    """Read a table in ``num_partitions`` parallel range partitions on a
+    numeric ``column``, with bounds taken from the table itself.
+
+    One small query fetches the column's minimum and maximum; the partitioned
+    read then covers every row exactly once (rows whose column is NULL go to
+    the first partition), whatever the number of partitions.
+    """
+    props = dict(properties or {})
+    bounds_query = f"(SELECT MIN({column}) AS lo, MAX({column}) AS hi FROM {table}) bounds"
+    row = spark.read.jdbc(url, bounds_query, properties=props).collect()[0]
+    if row["lo"] is None:
+        return read_jdbc(spark, url, table, props, view=view)
+    lo, hi = int(row["lo"]), int(row["hi"]) + 1
+    return read_jdbc(
+        spark,
+        url,
+        table,
+        props,
+        partition_column=column,
+        lower_bound=lo,
+        upper_bound=hi,
+        num_partitions=max(1, min(num_partitions, hi - lo)),
+        view=view,
+    )
+
+
 def write_jdbc(
     df: DataFrame,
     url: str,
