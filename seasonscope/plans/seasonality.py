@@ -313,13 +313,15 @@ _REFINED_UNROUNDED_ROWS_SQL = _REFINED_ROWS_SQL.format(
     valid=_VALID_WEEK, round_sd="sd_raw", round_sm="sm_raw"
 )
 
+# Averages are rounded half away from zero on their shortest decimal form, as
+# Spark's ROUND does, so ties such as 1.0015625 become 1.001563.
 _REFINED_PROFILE_SQL = """
 SELECT regionid, product, substr(yearweek, 5, 2) AS week,
-       round(avg(qty), 6) AS qty, round(avg(movingvalue), 6) AS movingvalue,
-       round(avg(ratio), 6) AS ratio, round(avg(stdev_ma), 6) AS stdev_ma,
-       round(avg(maxvalue), 6) AS maxvalue, round(avg(minvalue), 6) AS minvalue,
-       round(avg(refined_qty), 6) AS refined_qty, round(avg(smoothing), 6) AS smoothing,
-       round(avg(seasonality), 6) AS seasonality
+       CAST(round(CAST(CAST(avg(qty) AS VARCHAR) AS DECIMAL(38, 12)), 6) AS DOUBLE) AS qty, CAST(round(CAST(CAST(avg(movingvalue) AS VARCHAR) AS DECIMAL(38, 12)), 6) AS DOUBLE) AS movingvalue,
+       CAST(round(CAST(CAST(avg(ratio) AS VARCHAR) AS DECIMAL(38, 12)), 6) AS DOUBLE) AS ratio, CAST(round(CAST(CAST(avg(stdev_ma) AS VARCHAR) AS DECIMAL(38, 12)), 6) AS DOUBLE) AS stdev_ma,
+       CAST(round(CAST(CAST(avg(maxvalue) AS VARCHAR) AS DECIMAL(38, 12)), 6) AS DOUBLE) AS maxvalue, CAST(round(CAST(CAST(avg(minvalue) AS VARCHAR) AS DECIMAL(38, 12)), 6) AS DOUBLE) AS minvalue,
+       CAST(round(CAST(CAST(avg(refined_qty) AS VARCHAR) AS DECIMAL(38, 12)), 6) AS DOUBLE) AS refined_qty, CAST(round(CAST(CAST(avg(smoothing) AS VARCHAR) AS DECIMAL(38, 12)), 6) AS DOUBLE) AS smoothing,
+       CAST(round(CAST(CAST(avg(seasonality) AS VARCHAR) AS DECIMAL(38, 12)), 6) AS DOUBLE) AS seasonality
 FROM ({rows}) r GROUP BY 1, 2, 3 ORDER BY 1 NULLS FIRST, 2 NULLS FIRST, 3 NULLS FIRST
 """
 
