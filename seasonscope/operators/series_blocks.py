@@ -56,6 +56,15 @@ class SeriesLayout:
 
 DEFAULT_LAYOUT = SeriesLayout()
 
+# Session setting that overrides ``hot_rows``; 0 turns the check off for data
+# whose series are known to be short.
+HOT_ROWS_CONF = "seasonscope.series.hotRows"
+
+
+def _hot_rows(df: DataFrame, layout: SeriesLayout) -> int:
+    value = df.sparkSession.conf.get(HOT_ROWS_CONF, None)
+    return layout.hot_rows if value in (None, "") else int(value)
+
 
 def _null_safe_on(left: DataFrame, right: DataFrame, cols) -> F.Column:
     return reduce(lambda a, b: a & b, [left[c].eqNullSafe(right[c]) for c in cols])
@@ -162,13 +171,15 @@ def evaluate_series(
     rows from the current row and it must take the series from ``spec``
     (which, for split series, adds the block to the partition keys).
     Ordinary series use one window partitioned by series; series above
-    ``layout.hot_rows`` are evaluated in blocks, and with more than
-    ``layout.max_hot_series`` of them every series is.
+    ``layout.hot_rows`` (or the session setting ``seasonscope.series.hotRows``)
+    are evaluated in blocks, and with more than ``layout.max_hot_series`` of
+    them every series is.
     """
     cols = [*spec.keys, spec.time, spec.value]
-    if sorted(df.columns) != sorted(cols):
+    hot_rows = _hot_rows(df, layout)
+    if sorted(df.columns) != sorted(cols) or hot_rows <= 0:
         return build(positioned(df, spec), spec)
-    hot = hot_series(df, spec, layout.hot_rows, layout.max_hot_series + 1)
+    hot = hot_series(df, spec, hot_rows, layout.max_hot_series + 1)
     if not hot:
         return build(positioned(df, spec), spec)
     blocked = SeriesSpec(keys=(*spec.keys, BLOCK), time=spec.time, value=spec.value)

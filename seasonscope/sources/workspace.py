@@ -18,15 +18,27 @@ def checkpoint_root(spark: SparkSession) -> str:
     created and registered.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
+    context = _context(spark)
+    if not root and context is not None:
+        root = context.getCheckpointDir()
     if not root:
         root = tempfile.mkdtemp(prefix="seasonscope-checkpoints-")
-        spark.sparkContext.setCheckpointDir(root)
-        root = spark.sparkContext.getCheckpointDir() or root
+        if context is not None:
+            context.setCheckpointDir(root)
+            root = context.getCheckpointDir() or root
+        else:
+            spark.conf.set("spark.checkpoint.dir", root)
     return root.rstrip("/")
 
 
+def _context(spark: SparkSession):
+    """The SparkContext, or None for sessions without one (Spark Connect)."""
+    try:
+        return spark.sparkContext
+    except Exception:  # Spark Connect sessions expose no SparkContext
+        return None
+
+
 def fresh_folder(spark: SparkSession, label: str) -> str:
     """A new, unused folder path under the checkpoint directory."""
     return f"{checkpoint_root(spark)}/{label}-{uuid.uuid4().hex}"

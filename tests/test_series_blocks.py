@@ -12,6 +12,7 @@ from seasonscope.operators.series_blocks import SeriesLayout, block_positions, e
 from seasonscope.plans import seasonality as sz
 from seasonscope.sources.tables import read_table
 from tests.compare import assert_same_rows
+from tests.test_plans import plan_text
 
 # Every series with more than 3 rows is split into blocks of 16 positions.
 SPLIT_SOME = SeriesLayout(hot_rows=3, block_rows=16, max_hot_series=1_000_000)
@@ -62,3 +63,12 @@ def test_full_window_moving_average_same_in_blocks(spark, sales):
     plain = evaluate_series(sales, series.DEFAULT, build, 2).select(*cols)
     split = evaluate_series(sales, series.DEFAULT, build, 2, SPLIT_ALL).select(*cols)
     assert_same_rows(split.collect(), plain.collect())
+
+
+def test_hot_series_setting_turns_the_check_off(spark, sales):
+    spark.conf.set("seasonscope.series.hotRows", "0")
+    try:
+        plain = sz.seasonality_moving_average(sales, layout=SPLIT_ALL)
+        assert "__block" not in plan_text(plain)
+    finally:
+        spark.conf.unset("seasonscope.series.hotRows")
