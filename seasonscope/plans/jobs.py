@@ -128,6 +128,20 @@ def seasonality_mean(
     return write_and_reload(spark, sz.seasonality_mean(_sales(spark, tables), products), output)
 
 
+def seasonality_named_report(spark: SparkSession, tables: str) -> DataFrame:
+    """The moving-average seasonality with store and product names."""
+    return sz.seasonality_named_report(
+        _sales(spark, tables),
+        read_table(spark, tables, "region_master"),
+        read_table(spark, tables, "product_master"),
+    )
+
+
+def band_clamp_report(spark: SparkSession, tables: str) -> DataFrame:
+    """Per series, the weeks the refined method clamped into its band."""
+    return sz.band_clamp_report(_sales(spark, tables))
+
+
 def short_series_report(spark: SparkSession, tables: str) -> DataFrame:
     """Series too short for the 17-week trend, with their row count and span."""
     return agg.short_series(_sales(spark, tables), 17)

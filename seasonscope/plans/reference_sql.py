@@ -25,6 +25,8 @@ _SEASONALITY = {
     "seasonality_rounded_mean": seasonality.SEASONALITY_ROUNDED_MEAN_SQL,
     "seasonality_mean": seasonality.SEASONALITY_MEAN_SQL,
     "group_seasonality": seasonality.GROUP_SEASONALITY_SQL,
+    "seasonality_named_report": seasonality.SEASONALITY_NAMED_REPORT_SQL,
+    "band_clamp_report": seasonality.BAND_CLAMP_REPORT_SQL,
 }
 
 

@@ -215,6 +215,46 @@ def seasonality_with_region_names(sales: DataFrame, regions: DataFrame, **kwargs
     )
 
 
+def seasonality_named_report(
+    sales: DataFrame, regions: DataFrame, products: DataFrame, **kwargs
+) -> DataFrame:
+    """The moving-average index with store and product names, for reports.
+
+    Both lookups run on the aggregated index (at most 53 rows per series), so
+    the names never travel with the raw sales.  Ids missing from a master get
+    a NULL name; an id listed k times yields k rows.
+    """
+    index = seasonality_moving_average(sales, **kwargs)
+    named = lookup_names(index, regions, "regionid", "regionid", "regionname")
+    named = lookup_names(named, products, "product", "product_id", "product_name")
+    return named.select(
+        "regionid", "regionname", "product", "product_name", "week", "avg_volume", "avg_ma", "avg_ratio"
+    )
+
+
+def band_clamp_report(sales: DataFrame, **kwargs) -> DataFrame:
+    """Per series, how often the refined method pulled a week into its band.
+
+    ``n_rows`` kept rows, ``n_clamped_down`` weeks lowered to the upper limit
+    (sales at or above it), ``n_clamped_up`` weeks raised to the lower limit,
+    and ``clamped_share`` of all rows, from the per-row trace of
+    ``refined_rows``.  It shows how much of a series the index is built from
+    the band rather than from sales.
+    """
+    rows = refined_rows(sales, **kwargs)
+    q, hi, lo = F.col("qty"), F.col("maxvalue"), F.col("minvalue")
+    down = F.when(q >= hi, 1).otherwise(0)
+    up = F.when(~(q >= hi) & (q <= lo), 1).otherwise(0)
+    out = rows.groupBy("regionid", "product").agg(
+        F.count(F.lit(1)).alias("n_rows"),
+        F.sum(down).cast("long").alias("n_clamped_down"),
+        F.sum(up).cast("long").alias("n_clamped_up"),
+    )
+    return out.withColumn(
+        "clamped_share", (F.col("n_clamped_down") + F.col("n_clamped_up")) / F.col("n_rows")
+    )
+
+
 def group_seasonality(
     group_sales: DataFrame,
     groups: DataFrame,
@@ -375,6 +415,25 @@ SELECT regionid, product, week,
 FROM w
 """
 
+SEASONALITY_NAMED_REPORT_SQL = f"""
+SELECT s.regionid, r.regionname, s.product, p.product_name, s.week, s.avg_volume, s.avg_ma, s.avg_ratio
+FROM ({SEASONALITY_MOVING_AVERAGE_SQL}) s
+LEFT JOIN region_master r ON s.regionid = r.regionid
+LEFT JOIN product_master p ON s.product = p.product_id
+"""
+
+BAND_CLAMP_REPORT_SQL = f"""
+SELECT regionid, product, count(*) AS n_rows,
+       CAST(sum(CASE WHEN qty >= maxvalue THEN 1 ELSE 0 END) AS BIGINT) AS n_clamped_down,
+       CAST(sum(CASE WHEN NOT coalesce(qty >= maxvalue, false) AND qty <= minvalue THEN 1 ELSE 0 END)
+            AS BIGINT) AS n_clamped_up,
+       (sum(CASE WHEN qty >= maxvalue THEN 1 ELSE 0 END)
+        + sum(CASE WHEN NOT coalesce(qty >= maxvalue, false) AND qty <= minvalue THEN 1 ELSE 0 END))
+       / count(*) AS clamped_share
+FROM ({REFINED_SERIES_DETAIL_SQL}) d
+GROUP BY regionid, product
+"""
+
 GROUP_SEASONALITY_SQL = f"""
 WITH typed AS (
   SELECT regionid, productgroup, yearweek,
