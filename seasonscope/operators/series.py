@@ -31,7 +31,7 @@ from seasonscope.functions import (
     week_part,
 )
 
-ROUNDING = ("reference", "none")
+ROUNDING = ("whole", "none")
 
 
 @dataclass(frozen=True)
@@ -212,8 +212,8 @@ def ratio_to_trend(
 def _position_rounding(x: Column, pos: str, half: int, rounding: str) -> Column:
     """Whole-number rounding (halves up) from row ``half`` of each series on.
 
-    This is the reference rule: the first ``half`` rows of a series keep their
-    unrounded value.  ``rounding="none"`` treats every row alike.
+    The first ``half`` rows of a series keep their unrounded value, as the
+    original seasonality method does.  ``rounding="none"`` treats every row alike.
     """
     if rounding not in ROUNDING:
         raise ValueError(f"rounding must be one of {ROUNDING}, not {rounding!r}")
@@ -226,7 +226,7 @@ def rolling_stddev(
     df: DataFrame,
     value: str = "ma",
     order: int = 5,
-    rounding: str = "reference",
+    rounding: str = "whole",
     spec: SeriesSpec | None = None,
     pos: str = "pos",
     out: str = "stdev_ma",
@@ -272,7 +272,7 @@ def smooth_series(
     df: DataFrame,
     value: str = "refined_qty",
     order: int = 5,
-    rounding: str = "reference",
+    rounding: str = "whole",
     spec: SeriesSpec | None = None,
     pos: str = "pos",
     out: str = "smoothing",
@@ -296,7 +296,7 @@ def refine_series(
     df: DataFrame,
     order: int = 17,
     band_order: int = 5,
-    rounding: str = "reference",
+    rounding: str = "whole",
     spec: SeriesSpec | None = None,
     with_ratio: bool = True,
     min_rows: int | None = None,

@@ -1,4 +1,4 @@
-"""Reference SQL stating what each job returns, in the DuckDB dialect over
+"""SQL stating what each job returns, in the DuckDB dialect over
 views named like the input tables.  The tests run it on small table folders
 and compare it with the Spark jobs; jobs whose result SQL cannot state
 exactly (tree and forest models, streams, exports' side effects) have none.
@@ -30,15 +30,15 @@ _SEASONALITY = {
 }
 
 
-def reference_sql(name: str) -> str:
-    """The reference SQL of job ``name``."""
+def result_sql(name: str) -> str:
+    """The result SQL of job ``name``."""
     if name in _SEASONALITY:
         return _SEASONALITY[name]
     return (SQL_DIR / f"{name}.sql").read_text()
 
 
-def all_reference_sql() -> dict[str, str]:
-    """Every job name with reference SQL, mapped to that SQL."""
+def all_result_sql() -> dict[str, str]:
+    """Every job name with result SQL, mapped to that SQL."""
     out = {p.stem: p.read_text() for p in sorted(SQL_DIR.glob("*.sql"))}
     out.update(_SEASONALITY)
     return out

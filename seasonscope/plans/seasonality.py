@@ -111,7 +111,7 @@ def refined_rows(
     order: int = 17,
     band_order: int = 5,
     cap: float = 700000,
-    rounding: str = "reference",
+    rounding: str = "whole",
     on_short: str = "drop",
     spec: SeriesSpec = SALES,
     layout: SeriesLayout = DEFAULT_LAYOUT,
@@ -133,7 +133,7 @@ def seasonality_refined(
     order: int = 17,
     band_order: int = 5,
     cap: float = 700000,
-    rounding: str = "reference",
+    rounding: str = "whole",
     digits: int = 6,
     on_short: str = "drop",
     spec: SeriesSpec = SALES,
@@ -145,7 +145,7 @@ def seasonality_refined(
     Sales are clamped into a band of one trend deviation around the 17-row
     trend, smoothed over five rows, and the index is the refined value over
     its smoothing.  The nine per-row values are averaged per week across
-    years and rounded to ``digits``.  ``rounding="reference"`` rounds the
+    years and rounded to ``digits``.  ``rounding="whole"`` rounds the
     deviation and smoothing to whole numbers from the third row of a series
     on; ``"none"`` never rounds them.
     """
@@ -270,7 +270,7 @@ def group_seasonality(
     )
 
 
-# Reference SQL (DuckDB dialect, over views named like the tables) for tests.
+# SQL stating each result (DuckDB dialect, over views named like the tables) for tests.
 
 _VALID_WEEK = (
     "regexp_full_match(yearweek, '[0-9]{6}') AND TRY_CAST(substr(yearweek, 5, 2) AS INTEGER) <= 52"

@@ -1,4 +1,4 @@
-"""Every job with reference SQL returns the same rows as that SQL, on the
+"""Every job with result SQL returns the same rows as that SQL, on the
 smallest table folder and on the folder of odd rows (NULLs, repeated rows,
 repeated keys)."""
 
@@ -7,11 +7,11 @@ import os
 import pytest
 
 from seasonscope.plans import jobs
-from seasonscope.plans.reference_sql import all_reference_sql
+from seasonscope.plans.result_sql import all_result_sql
 from tests.compare import assert_same_rows, duck_rows
 from tests.conftest import duck_views
 
-REFERENCE = all_reference_sql()
+RESULT_SQL = all_result_sql()
 # Results rounded to 6 digits may differ by one unit in the last digit between
 # engines' rounding of binary doubles.
 ROUNDED = {"seasonality_refined", "seasonality_refined_unrounded"}
@@ -30,10 +30,10 @@ def duck(folder):
     return duck_views(folder)
 
 
-@pytest.mark.parametrize("name", sorted(REFERENCE))
-def test_job_matches_reference_sql(spark, folder, duck, name):
+@pytest.mark.parametrize("name", sorted(RESULT_SQL))
+def test_job_matches_result_sql(spark, folder, duck, name):
     result = getattr(jobs, name)(spark, folder)
-    cols, expected = duck_rows(duck, REFERENCE[name])
+    cols, expected = duck_rows(duck, RESULT_SQL[name])
     assert result.columns == cols
     tol = {"rel": 1e-9, "abs_": 1e-9}
     if name in ROUNDED:
