@@ -173,7 +173,9 @@ def evaluate_series(
     Ordinary series use one window partitioned by series; series above
     ``layout.hot_rows`` (or the session setting ``seasonscope.series.hotRows``)
     are evaluated in blocks, and with more than ``layout.max_hot_series`` of
-    them every series is.
+    them every series is.  Inputs with columns beyond the keys, time and
+    value always take the plain path, since block evaluation rebuilds rows
+    from those columns alone.
     """
     cols = [*spec.keys, spec.time, spec.value]
     hot_rows = _hot_rows(df, layout)
