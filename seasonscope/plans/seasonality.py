@@ -153,7 +153,12 @@ def seasonality_refined(
     out = week_profile(
         rows, {m: (spec.value if m == "qty" else m) for m in REFINED_MEASURES}, digits, spec.keys, spec.time
     )
-    return out.orderBy(*spec.keys, "week") if sort else out
+    if not sort:
+        return out
+    # A global sort samples its input to pick range boundaries.  Shuffling the
+    # small weekly result first gives the sampler a materialized stage to
+    # read, instead of running the window chain a second time.
+    return out.repartition(*spec.keys, "week").orderBy(*spec.keys, "week")
 
 
 def seasonality_rounded_mean(

@@ -56,8 +56,9 @@ def test_flagship_shuffles_once(spark, small):
 
 def test_refined_chain_shares_the_series_shuffle(spark, small):
     plan = plan_text(jobs.seasonality_refined(spark, small))
-    # one exchange for the series windows, one for the final sort
-    assert count_nodes(plan, "Exchange") == 2
+    # one exchange for the series windows; the small weekly result is then
+    # shuffled once more so the final sort samples it without rerunning windows
+    assert count_nodes(plan, "Exchange") == 3
     assert count_nodes(plan, "Window") == 3
 
 
