@@ -103,3 +103,25 @@ def test_tree_rules_cover_every_leaf(spark, planted):
     preds = {round(r[0], 6) for r in forecast.score_forecast(model, test).select("prediction").collect()}
     assert preds <= {round(r["prediction"], 6) for r in rules}
     assert any("week" in r["rule"] for r in rules)
+
+
+def test_laws_on_item_sales_table(spark, data_root):
+    import os
+
+    from pyspark.sql import functions as F
+
+    from seasonscope.plans import jobs
+
+    tables = os.path.join(data_root, "sf0.01")
+    rows = {r["model"]: r for r in jobs.forecast_model_comparison(spark, tables).collect()}
+    assert set(rows) == {"decision_tree", "linear_regression", "random_forest"}
+    assert all(r["rmse"] >= r["mae"] >= 0 for r in rows.values())
+    usable = forecast.usable_rows(jobs.forecast_split(spark, tables))
+    train, test = forecast.split_by_time(usable)
+    mean = train.agg(F.avg("qty")).collect()[0][0]
+    baseline = test.agg(F.sqrt(F.avg((F.col("qty") - F.lit(mean)) ** 2))).collect()[0][0]
+    assert rows["decision_tree"]["rmse"] < baseline
+    assert rows["random_forest"]["rmse"] < baseline
+    long = jobs.demand_forecast_tree(spark, tables)
+    assert long.count() == 2 * test.count()
+    assert long.where("measure = 'PREDICTION-QTY'").select("sales").distinct().count() <= 32
