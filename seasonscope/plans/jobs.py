@@ -20,6 +20,7 @@ from seasonscope.operators import cleaning, filters, forecast, joins, reports, s
 from seasonscope.operators.series_blocks import DEFAULT_LAYOUT, SeriesLayout, evaluate_series
 from seasonscope.plans import exports, quality
 from seasonscope.plans import seasonality as sz
+from seasonscope.sources.jdbc import read_jdbc_ranges
 from seasonscope.sources.tables import read_table, write_and_reload, write_table
 from seasonscope.sources.workspace import fresh_folder
 from seasonscope.streaming import ingest as stream_ingest
@@ -481,6 +482,22 @@ def sales_source_load(spark: SparkSession, tables: str, view: str = "weekly_sale
     return exports.load_sales_view(spark, _sales(spark, tables), view)
 
 
+def sales_database_load(
+    spark: SparkSession,
+    url: str,
+    table: str,
+    properties: dict[str, str],
+    partition_column: str = "qty",
+    partitions: int = 64,
+    view: str = "weekly_sales",
+) -> DataFrame:
+    """Load the sales table from a database in ``partitions`` parallel range
+    reads on a numeric column (bounds from the table; NULLs in the first
+    range), type it and name it as a view."""
+    raw = read_jdbc_ranges(spark, url, table, partition_column, partitions, properties)
+    return exports.load_sales_view(spark, raw, view)
+
+
 def uplift_extract(
     spark: SparkSession, tables: str, products: Sequence[str] = TWO_PRODUCTS, output: str | None = None
 ) -> DataFrame:
