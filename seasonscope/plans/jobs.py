@@ -9,6 +9,7 @@ Run one from the command line with ``python -m seasonscope JOB TABLES [OUTPUT]``
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Sequence
 
 from pyspark import StorageLevel
@@ -26,6 +27,8 @@ from seasonscope.sources.workspace import fresh_folder
 from seasonscope.streaming import ingest as stream_ingest
 from seasonscope.streaming import series_stats as stream_stats
 
+LOG = logging.getLogger(__name__)
+
 SLICE_REGION = "A0000003"
 TWO_PRODUCTS = ("P000001", "P000002")
 EXAM_PRODUCTS = ("P000001", "P000002", "OLD_P_0007")
@@ -590,12 +593,20 @@ def forecast_features(spark: SparkSession, tables: str) -> DataFrame:
     return df.select("item", "yearweek", "qty", forecast.feature_array())
 
 
-def demand_forecast_tree(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
-    """Held-out item-weeks forecast by one regression tree, actual and predicted in long form."""
-    long = forecast.demand_forecast(
-        _promo(spark, tables), FORECAST_START, FORECAST_END, FORECAST_CUTOFF, "decision_tree"
-    )
-    return write_and_reload(spark, long, output)
+def demand_forecast_tree(
+    spark: SparkSession, tables: str, output: str | None = None, errors_output: str | None = None
+) -> DataFrame:
+    """Held-out item-weeks forecast by one regression tree, actual and predicted
+    in long form.  The held-out RMSE and MAE are logged (and written to
+    ``errors_output`` when given); the long form overwrites ``output``."""
+    train, test = _train_test(spark, tables)
+    scored = forecast.score_forecast(forecast.fit_decision_tree(train), test)
+    errors = forecast.forecast_errors(scored)
+    if errors_output:
+        write_table(errors, errors_output)
+    e = errors.collect()[0]
+    LOG.info("decision tree held-out rows %s, RMSE %s, MAE %s", e["n_test"], e["rmse"], e["mae"])
+    return write_and_reload(spark, forecast.stack_actual_forecast(scored), output)
 
 
 def demand_forecast_linear(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
