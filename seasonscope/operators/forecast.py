@@ -203,6 +203,10 @@ MODELS = {
 }
 
 
+# Short names accepted for the models.
+MODEL_ALIASES = {"tree": "decision_tree", "linear": "linear_regression", "forest": "random_forest"}
+
+
 def compare_models(train: DataFrame, test: DataFrame, models=MODELS) -> DataFrame:
     """Held-out ``(model, rmse, mae)`` of each model fitted on ``train``.
 
@@ -230,9 +234,10 @@ def demand_forecast(
 ) -> DataFrame:
     """Actual and predicted sales of the held-out weeks in long form, from one
     model fitted over every item's training weeks."""
+    fit = MODELS[MODEL_ALIASES.get(model, model)]
     usable = usable_rows(prepare_forecast_input(df, start, end, cutoff))
     train, test = split_by_time(usable)
-    return stack_actual_forecast(score_forecast(MODELS[model](train), test))
+    return stack_actual_forecast(score_forecast(fit(train), test))
 
 
 _SPLIT = re.compile(r"^(\s*)(If|Else) \(feature (\d+) (<=|>|in|not in) (.+)\)$")
