@@ -74,6 +74,11 @@ def week_profile(
     ``measures`` maps output names to input columns (or lists columns kept
     under their names).  With ``digits`` the averages are rounded half away
     from zero.  The index is a mean of ratios, not a ratio of means.
+
+    Rounded averages are taken over each value's decimal form (12 places), so
+    the sum is exact and a tie such as 14.8821875 rounds the same way however
+    the rows are partitioned or ordered; a double sum could land either side
+    of the tie.
     """
     if not isinstance(measures, Mapping):
         measures = {m: m for m in measures}
@@ -81,8 +86,11 @@ def week_profile(
     if count_col:
         aggs.append(F.count(F.lit(1)).alias(count_col))
     for out, src in measures.items():
-        avg = F.avg(src)
-        aggs.append((F.round(avg, digits) if digits is not None else avg).alias(out))
+        if digits is None:
+            aggs.append(F.avg(src).alias(out))
+        else:
+            exact = F.avg(F.col(src).try_cast("decimal(30,12)"))
+            aggs.append(F.round(exact, digits).cast("double").alias(out))
     return df.groupBy(*keys, week_part(time).alias("week")).agg(*aggs)
 
 

@@ -358,17 +358,22 @@ _REFINED_UNROUNDED_ROWS_SQL = _REFINED_ROWS_SQL.format(
     valid=_VALID_WEEK, round_sd="sd_raw", round_sm="sm_raw"
 )
 
-# Averages are rounded half away from zero on their shortest decimal form, as
-# Spark's ROUND does, so ties such as 1.0015625 become 1.001563.
-_REFINED_PROFILE_SQL = """
-SELECT regionid, product, substr(yearweek, 5, 2) AS week,
-       CAST(round(CAST(CAST(avg(qty) AS VARCHAR) AS DECIMAL(38, 12)), 6) AS DOUBLE) AS qty, CAST(round(CAST(CAST(avg(movingvalue) AS VARCHAR) AS DECIMAL(38, 12)), 6) AS DOUBLE) AS movingvalue,
-       CAST(round(CAST(CAST(avg(ratio) AS VARCHAR) AS DECIMAL(38, 12)), 6) AS DOUBLE) AS ratio, CAST(round(CAST(CAST(avg(stdev_ma) AS VARCHAR) AS DECIMAL(38, 12)), 6) AS DOUBLE) AS stdev_ma,
-       CAST(round(CAST(CAST(avg(maxvalue) AS VARCHAR) AS DECIMAL(38, 12)), 6) AS DOUBLE) AS maxvalue, CAST(round(CAST(CAST(avg(minvalue) AS VARCHAR) AS DECIMAL(38, 12)), 6) AS DOUBLE) AS minvalue,
-       CAST(round(CAST(CAST(avg(refined_qty) AS VARCHAR) AS DECIMAL(38, 12)), 6) AS DOUBLE) AS refined_qty, CAST(round(CAST(CAST(avg(smoothing) AS VARCHAR) AS DECIMAL(38, 12)), 6) AS DOUBLE) AS smoothing,
-       CAST(round(CAST(CAST(avg(seasonality) AS VARCHAR) AS DECIMAL(38, 12)), 6) AS DOUBLE) AS seasonality
-FROM ({rows}) r GROUP BY 1, 2, 3 ORDER BY 1 NULLS FIRST, 2 NULLS FIRST, 3 NULLS FIRST
-"""
+def _exact_round6_avg(col: str) -> str:
+    """DuckDB: the average of the values' 12-place decimal forms, rounded to 6
+    digits half away from zero, in exact integer arithmetic (units of 1e-12)."""
+    total = f"sum(CAST(CAST(CAST({col} AS VARCHAR) AS DECIMAL(30, 12)) * 1000000000000 AS HUGEINT))"
+    n = f"count({col})"
+    return (
+        f"CASE WHEN {n} > 0 THEN sign({total}) * ((2 * abs({total}) + {n} * 1000000) "
+        f"// (2 * {n} * 1000000)) / 1000000.0 END AS {col}"
+    )
+
+
+_REFINED_PROFILE_SQL = (
+    "SELECT regionid, product, substr(yearweek, 5, 2) AS week, "
+    + ", ".join(_exact_round6_avg(m) for m in REFINED_MEASURES)
+    + " FROM ({rows}) r GROUP BY 1, 2, 3 ORDER BY 1 NULLS FIRST, 2 NULLS FIRST, 3 NULLS FIRST"
+)
 
 SEASONALITY_REFINED_SQL = _REFINED_PROFILE_SQL.format(rows=REFINED_SERIES_DETAIL_SQL)
 SEASONALITY_REFINED_UNROUNDED_SQL = _REFINED_PROFILE_SQL.format(rows=_REFINED_UNROUNDED_ROWS_SQL)

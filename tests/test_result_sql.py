@@ -12,8 +12,7 @@ from tests.compare import assert_same_rows, duck_rows
 from tests.conftest import duck_views
 
 RESULT_SQL = all_result_sql()
-# Results rounded to 6 digits may differ by one unit in the last digit between
-# engines' rounding of binary doubles.
+# Averages rounded to 6 digits are computed exactly on both sides.
 ROUNDED = {"seasonality_refined", "seasonality_refined_unrounded"}
 # Least squares solved by different but exact methods.
 LINEAR = {"linear_model_coefficients", "linear_forecast_errors", "demand_forecast_linear"}
@@ -37,7 +36,7 @@ def test_job_matches_result_sql(spark, folder, duck, name):
     assert result.columns == cols
     tol = {"rel": 1e-9, "abs_": 1e-9}
     if name in ROUNDED:
-        tol = {"rel": 0, "abs_": 1.01e-6}
+        tol = {"rel": 0, "abs_": 1e-12}
     if name in LINEAR:
         tol = {"rel": 1e-6, "abs_": 1e-6}
     assert_same_rows(result.collect(), expected, ordered=name in ORDERED, **tol)
