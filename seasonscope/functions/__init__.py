@@ -9,6 +9,7 @@ from seasonscope.functions.numeric import (
     cap_value,
     cast_measure,
     div_round_half_away,
+    exact_mean,
     hundredths,
     is_decimal_text,
     is_unparseable_quantity,
@@ -17,6 +18,7 @@ from seasonscope.functions.numeric import (
     replace_non_positive,
     round_half_away,
     round_half_up,
+    round_mean_half_up,
     safe_ratio,
     scale_exact,
     trim_space,
@@ -39,6 +41,7 @@ __all__ = [
     "cast_measure",
     "digits_to_int",
     "div_round_half_away",
+    "exact_mean",
     "flag_code",
     "hundredths",
     "is_decimal_text",
@@ -53,6 +56,7 @@ __all__ = [
     "replace_non_positive",
     "round_half_away",
     "round_half_up",
+    "round_mean_half_up",
     "safe_ratio",
     "scale_exact",
     "series_key",

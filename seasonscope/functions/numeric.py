@@ -33,6 +33,21 @@ def round_half_up(c, digits: int = 0) -> Column:
     return F.floor(x * F.lit(scale) + F.lit(0.5)).cast("double") / F.lit(scale)
 
 
+def exact_mean(c, scale: int = 12) -> Column:
+    """Mean of the values' decimal forms (``scale`` places), as a decimal.
+
+    Decimal sums are exact, so the mean does not depend on the order in which
+    rows are added up, and rounding it afterwards treats ties the same under
+    any partitioning.  A double value is taken at its shortest decimal form.
+    """
+    return F.avg(as_col(c).try_cast(f"decimal(30,{scale})"))
+
+
+def round_mean_half_up(c) -> Column:
+    """``floor(mean + 0.5)`` of the exact decimal mean, as a long; NULL if no values."""
+    return F.floor(exact_mean(c) + F.lit(Decimal("0.5"))).cast("long")
+
+
 def round_half_away(c, digits: int = 0) -> Column:
     """SQL rounding, halves away from zero: -2.5 gives -3."""
     return F.round(as_col(c), digits)

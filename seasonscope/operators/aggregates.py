@@ -18,7 +18,7 @@ from seasonscope.functions import (
     div_round_half_away,
     hundredths,
     is_valid_week,
-    round_half_up,
+    round_mean_half_up,
     series_key,
     week_part,
 )
@@ -57,8 +57,9 @@ def series_stats_nested(
 def series_rounded_mean(
     df: DataFrame, keys: Sequence[str] = SERIES, value: str = "qty", out: str = "avg_qty"
 ) -> DataFrame:
-    """Whole-number mean per series, halves up: ``floor(mean + 0.5)``."""
-    return df.groupBy(*keys).agg(round_half_up(F.avg(value)).cast("long").alias(out))
+    """Whole-number mean per series, halves up: ``floor(mean + 0.5)`` of the
+    exact decimal mean, so a mean of exactly 2.5 gives 3 under any partitioning."""
+    return df.groupBy(*keys).agg(round_mean_half_up(value).alias(out))
 
 
 def week_profile(
@@ -170,7 +171,7 @@ def ratio_to_rounded_mean(
     """``avg_qty`` = whole-number series mean (halves up, as a double);
     ``ratio = floor(100 * qty / avg_qty + 0.5) / 100``, NULL when ``avg_qty``
     is 0 or NULL or ``qty`` is NULL."""
-    means = df.groupBy(*keys).agg(round_half_up(F.avg(value)).alias("avg_qty"))
+    means = df.groupBy(*keys).agg(round_mean_half_up(value).cast("double").alias("avg_qty"))
     joined = join_series_values(df, means, keys)
     q, a = F.col(value), F.col("avg_qty")
     ratio = F.when(

@@ -21,7 +21,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from seasonscope.functions import div_round_half_away, round_half_up
+from seasonscope.functions import div_round_half_away, round_mean_half_up
 from seasonscope.operators.aggregates import (
     join_series_values,
     ratio_to_mean,
@@ -175,7 +175,7 @@ def seasonality_rounded_mean(
     are averaged per week, unrounded.
     """
     df = cap_values(filter_scope(sales, products, min_year, max_week), cap)
-    means = df.groupBy("regionid", "product").agg(round_half_up(F.avg("qty")).alias("avg_qty"))
+    means = df.groupBy("regionid", "product").agg(round_mean_half_up("qty").cast("double").alias("avg_qty"))
     rows = join_series_values(df, means)
     q, a = F.col("qty"), F.col("avg_qty")
     ratio = F.when(
@@ -387,8 +387,16 @@ WITH kept AS (
     AND TRY_CAST(substr(yearweek, 1, 4) AS INTEGER) >= 2015
     AND TRY_CAST(substr(yearweek, 5, 2) AS INTEGER) <= 52
     AND product IN ('P000001', 'P000002', 'OLD_P_0007')
+), s AS (
+  SELECT *,
+         sum(CAST(CAST(CAST(qty AS VARCHAR) AS DECIMAL(30, 12)) * 1000000000000 AS HUGEINT)) OVER w AS t,
+         count(qty) OVER w AS n
+  FROM kept WINDOW w AS (PARTITION BY regionid, product)
+), f AS (
+  SELECT *, 2 * t + n * 1000000000000 AS a, 2 * n * 1000000000000 AS b FROM s
 ), m AS (
-  SELECT *, floor(avg(qty) OVER (PARTITION BY regionid, product) + 0.5) AS avg_qty FROM kept
+  -- floor(mean + 0.5) of the exact mean: floor division of (2t + n) by 2n, in units of 1e-12
+  SELECT *, CASE WHEN n > 0 THEN (a - (((a % b) + b) % b)) // b END AS avg_qty FROM f
 )
 SELECT regionid, product, substr(yearweek, 5, 2) AS week,
        avg(CASE WHEN qty IS NULL OR avg_qty IS NULL OR avg_qty = 0 THEN NULL
