@@ -89,22 +89,28 @@ def ingest_sales_files(
     root: str,
     max_files_per_trigger: int | None = None,
     wait: bool = True,
+    interval: str | None = None,
 ):
     """Start (or resume, with the same ``root``) ingestion of the sales files
-    under ``source``.  Processes every file available now; with ``wait`` it
-    returns the ``IngestRun`` after the stream stops, otherwise the running
-    ``StreamingQuery`` and the run."""
+    under ``source`` (a folder or a file pattern).
+
+    By default every file available now is processed and the ``IngestRun`` is
+    returned once the stream stops.  With ``interval`` (such as
+    ``"1 minute"``) the stream keeps running and picks up new files on that
+    schedule; with ``wait=False`` the running ``StreamingQuery`` is returned
+    together with the run.
+    """
     run = IngestRun(spark, root.rstrip("/"))
     reader = spark.readStream.schema(WEEKLY_SALES)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    query = (
+    writer = (
         reader.parquet(source)
         .writeStream.foreachBatch(_batch_writer(run))
         .option("checkpointLocation", run.checkpoint_path)
-        .trigger(availableNow=True)
-        .start()
     )
+    writer = writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)
+    query = writer.start()
     if not wait:
         return query, run
     query.awaitTermination()

@@ -28,9 +28,16 @@ def running_series_stats(
     source: str,
     root: str,
     max_files_per_trigger: int | None = None,
-) -> DataFrame:
-    """Process every sales file available under ``source`` (resuming from the
-    checkpoint under ``root``) and return the current result table."""
+    interval: str | None = None,
+):
+    """Keep the per-series statistics of the sales files under ``source``
+    current in ``root/result``, resuming from the checkpoint under ``root``.
+
+    By default every file available now is processed and the result table is
+    returned.  With ``interval`` (such as ``"1 minute"``) the stream keeps
+    running, the result table is replaced after every batch, and the running
+    ``StreamingQuery`` is returned.
+    """
     root = root.rstrip("/")
     result_path = f"{root}/result"
 
@@ -40,14 +47,15 @@ def running_series_stats(
     reader = spark.readStream.schema(WEEKLY_SALES)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    query = (
+    writer = (
         series_stats_query(reader.parquet(source))
         .writeStream.outputMode("complete")
         .foreachBatch(publish)
         .option("checkpointLocation", f"{root}/checkpoint")
-        .trigger(availableNow=True)
-        .start()
     )
+    if interval:
+        return writer.trigger(processingTime=interval).start()
+    query = writer.trigger(availableNow=True).start()
     query.awaitTermination()
     try:
         return spark.read.parquet(result_path)

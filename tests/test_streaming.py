@@ -44,3 +44,18 @@ def test_running_stats_equal_batch_stats(spark, data_root):
     second.write.mode("overwrite").parquet(os.path.join(src, "part2"))
     result = running_series_stats(spark, os.path.join(src, "*"), root)
     assert_same_rows(result.collect(), agg.series_stats(sales).collect())
+
+
+def test_continuous_ingest_picks_up_new_files(spark, data_root):
+    sales, first, second = _parts(spark, data_root)
+    src = tempfile.mkdtemp(prefix="stream-src-")
+    root = tempfile.mkdtemp(prefix="stream-out-")
+    first.write.mode("overwrite").parquet(os.path.join(src, "part1"))
+    query, run = ingest_sales_files(spark, os.path.join(src, "*"), root, wait=False, interval="1 second")
+    try:
+        query.processAllAvailable()
+        second.write.mode("overwrite").parquet(os.path.join(src, "part2"))
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    assert_same_rows(run.clean().collect(), sales.where(valid_sales_row()).collect())
