@@ -179,3 +179,36 @@ def test_results_independent_of_row_order_and_partitions(spark):
     b = sz.seasonality_refined(shuffled, sort=False).orderBy("regionid", "week").collect()
     assert a == b
     assert not math.isnan(a[0]["seasonality"])
+
+
+def test_short_series_rejected_in_blocks_too(spark):
+    from seasonscope.operators.series_blocks import SeriesLayout
+
+    long_and_short = one_series(spark, list(range(1, 40))).unionByName(
+        one_series(spark, [5, 6, 7], product="P2")
+    )
+    split = SeriesLayout(hot_rows=10, block_rows=16, max_hot_series=1)
+    assert sz.seasonality_moving_average(long_and_short, layout=split).where("product = 'P2'").count() == 0
+    with pytest.raises(Exception, match="fewer than 17"):
+        sz.seasonality_moving_average(long_and_short, on_short="error", layout=split).collect()
+
+
+def test_conform_schema_matches_by_name(spark):
+    # Columns arrive in another order and under an old name.
+    df = spark.createDataFrame([("P1", "A1", "201501", 3)], "product STRING, regionid STRING, yearweek STRING, qty INT")
+    out = cleaning.conform_schema(
+        df, "regionid STRING, product STRING, yearweek STRING, volume DOUBLE", rename={"qty": "volume"}
+    )
+    assert out.columns == ["regionid", "product", "yearweek", "volume"]
+    assert tuple(out.collect()[0]) == ("A1", "P1", "201501", 3.0)
+
+
+def test_quantity_text_quarantine_keeps_original_text(spark):
+    # Made-up extract rows covering each kind of quantity text.
+    texts = ["12", " 45 ", "12.0", "-3", "1.234E3", "", None, "1,234", "n/a", "NA", "-", "?"]
+    df = spark.createDataFrame([("A1", "PG01", "201501", t) for t in texts], "regionid STRING, productgroup STRING, yearweek STRING, qty STRING")
+    typed, rejected = cleaning.split_quantity_text(df)
+    assert sorted((r[0] is None, r[0]) for r in typed.select("qty").collect()) == sorted(
+        (v is None, v) for v in [12.0, 45.0, 12.0, -3.0, 1234.0, None, None]
+    )
+    assert sorted(r[0] for r in rejected.select("qty").collect()) == sorted(["1,234", "n/a", "NA", "-", "?"])
