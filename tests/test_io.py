@@ -61,6 +61,7 @@ def test_delimited_text_fails_if_it_exists(spark):
 
 
 def test_jdbc_urls_and_drivers():
+    # Made-up database addresses; nothing is contacted.
     assert jdbc.jdbc_url("oracle", "db:1521/x") == "jdbc:oracle:thin:@db:1521/x"
     assert jdbc.jdbc_url("mysql", "db:3306/x") == "jdbc:mysql://db:3306/x"
     assert jdbc.jdbc_url("postgresql", "db/x") == "jdbc:postgresql://db/x"
