@@ -56,14 +56,27 @@ class SeriesLayout:
 
 DEFAULT_LAYOUT = SeriesLayout()
 
-# Session setting that overrides ``hot_rows``; 0 turns the check off for data
-# whose series are known to be short.
+# Session settings that override the layout: ``hotRows`` (0 turns the check
+# off for data whose series are known to be short), ``blockRows`` and
+# ``maxHotSeries``.
 HOT_ROWS_CONF = "seasonscope.series.hotRows"
+BLOCK_ROWS_CONF = "seasonscope.series.blockRows"
+MAX_HOT_CONF = "seasonscope.series.maxHotSeries"
 
 
-def _hot_rows(df: DataFrame, layout: SeriesLayout) -> int:
-    value = df.sparkSession.conf.get(HOT_ROWS_CONF, None)
-    return layout.hot_rows if value in (None, "") else int(value)
+def session_layout(df: DataFrame, layout: SeriesLayout) -> SeriesLayout:
+    """``layout`` with any values set in the session applied."""
+    conf = df.sparkSession.conf
+
+    def pick(key: str, default: int) -> int:
+        value = conf.get(key, None)
+        return default if value in (None, "") else int(value)
+
+    return SeriesLayout(
+        hot_rows=pick(HOT_ROWS_CONF, layout.hot_rows),
+        block_rows=pick(BLOCK_ROWS_CONF, layout.block_rows),
+        max_hot_series=pick(MAX_HOT_CONF, layout.max_hot_series),
+    )
 
 
 def _null_safe_on(left: DataFrame, right: DataFrame, cols) -> F.Column:
@@ -171,17 +184,18 @@ def evaluate_series(
     rows from the current row and it must take the series from ``spec``
     (which, for split series, adds the block to the partition keys).
     Ordinary series use one window partitioned by series; series above
-    ``layout.hot_rows`` (or the session setting ``seasonscope.series.hotRows``)
-    are evaluated in blocks, and with more than ``layout.max_hot_series`` of
-    them every series is.  Inputs with columns beyond the keys, time and
+    ``layout.hot_rows`` are evaluated in blocks, and with more than
+    ``layout.max_hot_series`` of them every series is.  The session settings
+    ``seasonscope.series.hotRows``, ``.blockRows`` and ``.maxHotSeries``
+    override the layout.  Inputs with columns beyond the keys, time and
     value always take the plain path, since block evaluation rebuilds rows
     from those columns alone.
     """
     cols = [*spec.keys, spec.time, spec.value]
-    hot_rows = _hot_rows(df, layout)
-    if sorted(df.columns) != sorted(cols) or hot_rows <= 0:
+    layout = session_layout(df, layout)
+    if sorted(df.columns) != sorted(cols) or layout.hot_rows <= 0:
         return build(positioned(df, spec), spec)
-    hot = hot_series(df, spec, hot_rows, layout.max_hot_series + 1)
+    hot = hot_series(df, spec, layout.hot_rows, layout.max_hot_series + 1)
     if not hot:
         return build(positioned(df, spec), spec)
     blocked = SeriesSpec(keys=(*spec.keys, BLOCK), time=spec.time, value=spec.value)

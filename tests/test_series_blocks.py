@@ -72,3 +72,16 @@ def test_hot_series_setting_turns_the_check_off(spark, sales):
         assert "__block" not in plan_text(plain)
     finally:
         spark.conf.unset("seasonscope.series.hotRows")
+
+
+def test_session_settings_drive_block_evaluation(spark, sales):
+    plain = sz.seasonality_moving_average(sales)
+    spark.conf.set("seasonscope.series.hotRows", "3")
+    spark.conf.set("seasonscope.series.blockRows", "16")
+    try:
+        split = sz.seasonality_moving_average(sales)
+        assert "__block" in plan_text(split)
+        assert_same_rows(split.collect(), plain.collect())
+    finally:
+        spark.conf.unset("seasonscope.series.hotRows")
+        spark.conf.unset("seasonscope.series.blockRows")
