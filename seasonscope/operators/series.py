@@ -212,8 +212,8 @@ def ratio_to_trend(
 def _position_rounding(x: Column, pos: str, half: int, rounding: str) -> Column:
     """Whole-number rounding (halves up) from row ``half`` of each series on.
 
-    The first ``half`` rows of a series keep their unrounded value, as the
-    original seasonality method does.  ``rounding="none"`` treats every row alike.
+    The first ``half`` rows of a series keep their unrounded value, which is
+    how the refined seasonality method is defined.  ``rounding="none"`` treats every row alike.
     """
     if rounding not in ROUNDING:
         raise ValueError(f"rounding must be one of {ROUNDING}, not {rounding!r}")
