@@ -47,3 +47,12 @@ def test_forecast_errors_written(spark, tables):
     jobs.demand_forecast_tree(spark, tables, errors_output=path)
     e = spark.read.parquet(path).collect()[0]
     assert e["n_test"] > 0 and e["rmse"] >= e["mae"] >= 0
+
+
+def test_command_line_writes_a_job_result(spark, tables):
+    from seasonscope.__main__ import main
+
+    out = os.path.join(tempfile.mkdtemp(prefix="jobs-out-"), "stats")
+    assert main(["series_stats", tables, out]) == 0
+    assert spark.read.parquet(out).count() == jobs.series_stats(spark, tables).count()
+    assert main(["no_such_job", tables]) == 2
