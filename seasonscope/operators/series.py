@@ -79,13 +79,14 @@ SERIES_ROWS = "__series_rows"
 
 
 def positioned(
-    df: DataFrame, spec: SeriesSpec | None = None, pos: str = "pos", n: str = SERIES_ROWS
+    df: DataFrame, spec: SeriesSpec | None = None, pos: str | None = "pos", n: str = SERIES_ROWS
 ) -> DataFrame:
-    """Add each row's position ``pos`` and its series' row count ``n``, unless
-    they are already there (as when positions come from ``series_blocks``)."""
+    """Add each row's position ``pos`` (skipped when ``pos`` is None) and its
+    series' row count ``n``, unless they are already there (as when positions
+    come from ``series_blocks``)."""
     s = _spec(spec)
     cols = {}
-    if pos not in df.columns:
+    if pos is not None and pos not in df.columns:
         cols[pos] = (F.row_number().over(s.ordered()) - F.lit(1)).cast("long")
     if n not in df.columns:
         cols[n] = series_length(s)

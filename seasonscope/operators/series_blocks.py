@@ -176,6 +176,7 @@ def evaluate_series(
     build: Callable[[DataFrame, SeriesSpec], DataFrame],
     halo: int,
     layout: SeriesLayout = DEFAULT_LAYOUT,
+    with_pos: bool = True,
 ) -> DataFrame:
     """Apply ``build`` to every series of ``df``.
 
@@ -193,11 +194,12 @@ def evaluate_series(
     """
     cols = [*spec.keys, spec.time, spec.value]
     layout = session_layout(df, layout)
+    pos = "pos" if with_pos else None
     if sorted(df.columns) != sorted(cols) or layout.hot_rows <= 0:
-        return build(positioned(df, spec), spec)
+        return build(positioned(df, spec, pos), spec)
     hot = hot_series(df, spec, layout.hot_rows, layout.max_hot_series + 1)
     if not hot:
-        return build(positioned(df, spec), spec)
+        return build(positioned(df, spec, pos), spec)
     blocked = SeriesSpec(keys=(*spec.keys, BLOCK), time=spec.time, value=spec.value)
 
     def in_blocks(rows: DataFrame) -> DataFrame:
@@ -211,6 +213,6 @@ def evaluate_series(
     on = _null_safe_on(df, hot_keys, spec.keys)
     ordinary = df.join(F.broadcast(hot_keys), on, "left_anti")
     long_series = df.join(F.broadcast(hot_keys), on, "left_semi")
-    plain = build(positioned(ordinary, spec), spec)
+    plain = build(positioned(ordinary, spec, pos), spec)
     split = in_blocks(long_series)
     return plain.unionByName(split.select(*plain.columns))

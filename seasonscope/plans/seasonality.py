@@ -77,7 +77,7 @@ def moving_average_ratios(
         rows = keep_long_series(rows, order, s, on_short)
         return ratio_to_trend(rows, s, "ma", "ratio", week=None)
 
-    return evaluate_series(df, spec, build, order // 2, layout).drop("pos", SERIES_ROWS)
+    return evaluate_series(df, spec, build, order // 2, layout, with_pos=False).drop(SERIES_ROWS)
 
 
 def seasonality_moving_average(
