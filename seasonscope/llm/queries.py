@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from seasonscope.llm import exact, mixing, packing
+from seasonscope.llm import exact, mixing, packing, quality, sharding, toxicity
 from seasonscope.sources.tables import read_table
 
 
@@ -27,3 +27,37 @@ def packed_sequences(spark: SparkSession, tables: str) -> DataFrame:
     return packing.pack(read_table(spark, tables, "documents")).select(
         "doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset"
     )
+
+
+def quality_verdicts(spark: SparkSession, tables: str) -> DataFrame:
+    """Counts of every text and whether the quality rules keep it."""
+    return quality.judge(read_table(spark, tables, "documents")).select(
+        "doc_id",
+        "n_words",
+        "word_chars",
+        "n_symbols",
+        "n_dup_lines",
+        "n_repeat_words",
+        "base_failed",
+        "kept",
+        *quality.SHARES,
+    )
+
+
+def byte_shards(spark: SparkSession, tables: str) -> DataFrame:
+    """Shard and slot of every document; the shards have near-equal bytes."""
+    return sharding.assign_shards(read_table(spark, tables, "documents")).select(
+        "doc_id",
+        "size",
+        "text_crc32",
+        F.lit("bytes").alias("law"),
+        "shard",
+        "slot",
+        F.lit(None).cast("int").alias("grown_shard"),
+    )
+
+
+def toxicity_scores(spark: SparkSession, tables: str) -> DataFrame:
+    """Toxicity score of every document, learned from the table of labels."""
+    docs, labels = (read_table(spark, tables, name) for name in ("documents", "labels"))
+    return toxicity.score(docs, labels).select("doc_id", "held_out", "score", "predicted")

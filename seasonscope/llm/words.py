@@ -48,13 +48,16 @@ def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(texts.buffers()[2], dtype=np.uint8)[bounds[0] : bounds[-1]], bounds - bounds[0]
 
 
-def find_words(texts: pa.Array, lower: bool = False) -> Words:
-    """Locate the words of every text; ``lower`` turns A-Z into a-z first."""
+def find_words(texts: pa.Array, lower: bool = False, separators: np.ndarray = IS_SPACE) -> Words:
+    """Locate the words of every text; ``lower`` turns A-Z into a-z first.
+
+    ``separators`` flags the bytes that are no part of a word.
+    """
     data, bounds = text_bytes(texts)
     if lower:
         data = LOWER[data]
     inside = np.zeros(len(data) + 1, dtype=bool)
-    inside[:-1] = ~IS_SPACE[data]
+    inside[:-1] = ~separators[data]
     before = np.zeros(len(data) + 1, dtype=bool)
     before[1:] = inside[:-1]
     before[bounds] = False  # a word never spans two texts
@@ -90,3 +93,14 @@ def window_hashes(hashes: np.ndarray, width: int) -> np.ndarray:
     for k in range(width):
         out = out * np.uint64(BASE) + hashes[k : k + n]
     return mix(out)
+
+
+def slices(batch: pa.RecordBatch, column: str, most: int = 2 << 20):
+    """Cut a batch into slices of about ``most`` bytes of text, so that the
+    arrays made for one slice stay small; a longer text stands alone."""
+    _, bounds = text_bytes(batch.column(column))
+    start = 0
+    while start < len(batch):
+        end = max(start + 1, int(np.searchsorted(bounds, bounds[start] + most, side="right")) - 1)
+        yield batch.slice(start, end - start)
+        start = end
