@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from seasonscope.llm import exact, mixing, packing, quality, sharding, toxicity
+from seasonscope.llm import exact, mixing, near, packing, quality, sharding, toxicity
 from seasonscope.sources.tables import read_table
 
 
@@ -61,3 +61,8 @@ def toxicity_scores(spark: SparkSession, tables: str) -> DataFrame:
     """Toxicity score of every document, learned from the table of labels."""
     docs, labels = (read_table(spark, tables, name) for name in ("documents", "labels"))
     return toxicity.score(docs, labels).select("doc_id", "held_out", "score", "predicted")
+
+
+def near_copies(spark: SparkSession, tables: str) -> DataFrame:
+    """Near-duplicate group of every document and whether it stays."""
+    return near.near_groups(read_table(spark, tables, "documents"))
