@@ -12,7 +12,7 @@ from tokenizers import Tokenizer, normalizers, pre_tokenizers
 VOCABULARY = "word_bpe_49k.json"
 #: The vocabulary's split pattern: contractions, letters, single digits, other signs.
 PIECES = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+")
-#: Latin text, whose normal form and pieces are found without the library.
+#: Latin text, whose normal form is its lower case.
 PLAIN = regex.compile(r"[\x21-\x7E¡-ɏ]+")
 
 
@@ -22,8 +22,16 @@ def read_vocabulary(path: str | None = None) -> str:
         return f.read()
 
 
+def _for_pieces(vocabulary: str, steps: list) -> Tokenizer:
+    tokenizer = Tokenizer.from_str(vocabulary)
+    tokenizer.normalizer = normalizers.Sequence([])
+    tokenizer.pre_tokenizer = pre_tokenizers.Sequence([pre_tokenizers.WhitespaceSplit(), *steps])
+    return tokenizer
+
+
 class WordEncoder:
-    """Encodes texts word by word with a tokenizer that drops white space.
+    """Encodes texts word by word with a tokenizer that drops white space and
+    marks the ends of words in its vocabulary.
 
     Such a tokenizer gives a text the ids of its words, one after another, so
     each distinct word is encoded once.  ``capacity`` bounds the words kept;
@@ -32,13 +40,16 @@ class WordEncoder:
 
     def __init__(self, vocabulary: str, capacity: int = 1_000_000):
         self.tokenizer = Tokenizer.from_str(vocabulary)
-        self.pieces = Tokenizer.from_str(vocabulary)
-        self.pieces.normalizer = normalizers.Sequence([])
-        self.pieces.pre_tokenizer = pre_tokenizers.Sequence(
-            [pre_tokenizers.WhitespaceSplit(), pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)]
-        )
+        # For pieces in normal form, joined by spaces.  The vocabulary writes
+        # bytes as letters; for ASCII those are the bytes themselves.
+        to_letters = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
+        self.ascii_pieces = _for_pieces(vocabulary, [])
+        self.pieces = _for_pieces(vocabulary, [to_letters])
         self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
         self.dtype = np.dtype("<u2") if self.tokenizer.get_vocab_size() <= 1 << 16 else np.dtype("<u4")
+        vocab = self.tokenizer.get_vocab()
+        self.closes = np.zeros(max(vocab.values()) + 1, dtype=bool)  # tokens that end a piece
+        self.closes[[i for token, i in vocab.items() if token.endswith("</w>")]] = True
         self.capacity = capacity
         self.known: dict[bytes, bytes] = {}
 
@@ -63,18 +74,23 @@ class WordEncoder:
             else:
                 ids = self.tokenizer.encode(text, add_special_tokens=False).ids
                 self.known[word] = np.array(ids, self.dtype).tobytes()
-        for k in range(0, len(plain), 5000):
-            self._learn_plain(plain[k : k + 5000])
+        for tokenizer, own in (
+            (self.ascii_pieces, [x for x in plain if x[1].isascii()]),
+            (self.pieces, [x for x in plain if not x[1].isascii()]),
+        ):
+            for k in range(0, len(own), 5000):
+                self._learn_plain(tokenizer, own[k : k + 5000])
 
-    def _learn_plain(self, words: list[tuple[bytes, str]]) -> None:
+    def _learn_plain(self, tokenizer: Tokenizer, words: list[tuple[bytes, str]]) -> None:
         """Encode many words in one call: normalised, cut into pieces, joined by spaces."""
-        texts = self.tokenizer.normalizer.normalize_str(" ".join(t for _, t in words)).split(" ")
-        pieces = [PIECES.findall(t) for t in texts]
-        encoded = self.pieces.encode(" ".join([p for own in pieces for p in own]), add_special_tokens=False)
-        ids = np.array(encoded.ids, self.dtype).tobytes()
-        # Ids before each piece, then before each word.
-        before = np.searchsorted(np.array(encoded.word_ids), np.arange(sum(map(len, pieces)) + 1))
-        ends = before[np.cumsum([len(own) for own in pieces])] * self.dtype.itemsize
+        pieces = [[t] if t.isalpha() else PIECES.findall(t) for t in [t.lower() for _, t in words]]
+        joined = " ".join([p for own in pieces for p in own])
+        encoded = tokenizer.encode_batch_fast([joined], add_special_tokens=False)[0]
+        ids = np.array(encoded.ids, self.dtype)
+        # Ids up to the end of each piece, then of each word.
+        after = np.append(0, np.flatnonzero(self.closes[ids]) + 1) * self.dtype.itemsize
+        ends = after[np.cumsum([len(own) for own in pieces])]
+        ids = ids.tobytes()
         start = 0
         for (word, _), end in zip(words, ends.tolist()):
             self.known[word] = ids[start:end]
