@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from seasonscope.llm import exact, mixing, near, packing, quality, sharding, toxicity
+from seasonscope.llm import exact, lines, mixing, near, packing, passages, quality, sharding, toxicity
 from seasonscope.sources.tables import read_table
 
 
@@ -66,3 +66,15 @@ def toxicity_scores(spark: SparkSession, tables: str) -> DataFrame:
 def near_copies(spark: SparkSession, tables: str) -> DataFrame:
     """Near-duplicate group of every document and whether it stays."""
     return near.near_groups(read_table(spark, tables, "documents"))
+
+
+def line_runs_removed(spark: SparkSession, tables: str) -> DataFrame:
+    """Every document without runs of lines that occur earlier."""
+    return lines.remove_repeated_lines(read_table(spark, tables, "documents"))
+
+
+def passages_removed(spark: SparkSession, tables: str) -> DataFrame:
+    """What is left of every document without passages that recur anywhere."""
+    return passages.remove_passages(read_table(spark, tables, "documents")).select(
+        "doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256")
+    )

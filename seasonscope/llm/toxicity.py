@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -89,30 +90,28 @@ def learn_insults(labelled: DataFrame) -> dict[str, float]:
     return {r.word: r.weight for r in found.collect()}
 
 
-def clause_features(docs: DataFrame, insults: dict[str, float], keep: list[str]) -> DataFrame:
-    """The columns ``keep`` and, per mark of the grammar, the log of its weight."""
+def _lexicon(insults: dict[str, float]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Word hashes in order, with their classes and weights."""
     classes = {w: kind for kind, own in grammar.WORDS.items() for w in own.split()} | {w: grammar.INSULT for w in insults}
     names = sorted(classes)
-    lexicon = find_words(pa.array([w.replace(" ", "") for w in names]))
-    keys = word_hashes(lexicon)
+    keys = word_hashes(find_words(pa.array(names)))
     order = np.argsort(keys)
-    table = (
-        keys[order],
-        np.array([classes[w] for w in names], np.int64)[order],
-        np.array([insults.get(w, 0.0) for w in names])[order],
-    )
-    schema = docs.select(*keep).schema
+    kinds = np.array([classes[w] for w in names], np.int64)
+    return keys[order], kinds[order], np.array([insults.get(w, 0.0) for w in names])[order]
+
+
+def clause_features(docs: DataFrame, insults: dict[str, float], keep: str) -> DataFrame:
+    """The column ``keep`` and, per mark of the grammar, the log of its weight."""
+    table = _lexicon(insults)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for whole in batches:
             for batch in slices(whole, "text"):
-                weights = _weigh(batch.column("text"), *table)
-                yield pa.RecordBatch.from_arrays(
-                    [batch.column(c) for c in keep] + [pa.array(w) for w in np.log1p(weights).T], [*keep, *FEATURES]
-                )
+                weights = np.log1p(_weigh(batch.column("text"), *table))
+                yield pa.RecordBatch.from_arrays([batch.column(keep), *map(pa.array, weights.T)], [keep, *FEATURES])
 
-    columns = ", ".join([f"`{f.name}` {f.dataType.simpleString()}" for f in schema] + [f"{c} double" for c in FEATURES])
-    return docs.select("text", *keep).mapInArrow(run, columns)
+    kind = docs.schema[keep].dataType.simpleString()
+    return docs.select("text", keep).mapInArrow(run, ", ".join([f"{keep} {kind}", *[f"{c} double" for c in FEATURES]]))
 
 
 def _weigh(texts: pa.Array, keys: np.ndarray, kinds: np.ndarray, weights: np.ndarray) -> np.ndarray:
@@ -144,15 +143,20 @@ def _add(total: np.ndarray, current: tuple[int, int] | None, clause: list) -> No
         total[current[0], grammar.MARKS.index(mark)] += weight
 
 
-def score(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """Score every document for toxicity.
+@dataclass(frozen=True)
+class Model:
+    """Insults with their weights, and how each mark of the grammar counts."""
+
+    insults: dict[str, float]
+    bias: float
+    factors: list[float]
 
-    Returns ``doc_id``, ``held_out``, ``score`` (0 to 1) and ``predicted`` (1
-    from 0.5).  Insults and the weights of their marks are learned from at
-    most ``LEARNED_ROWS`` labelled documents, chosen by hash, never from held-out
-    ones; only the text enters a score.  Without labels of both kinds every score is
-    their share of toxic ones.  NULL and empty texts score like texts without insults;
-    repeated rows are scored alike.
+
+def learn(docs: DataFrame, labels: DataFrame) -> Model:
+    """Learn from at most about ``LEARNED_ROWS`` labelled documents, chosen by hash.
+
+    Held-out documents are never used.  Without labels of both kinds every
+    score is the share of toxic ones.
     """
     known = labels.where("toxic IS NOT NULL").where(~held_out(F.col("doc_id"))).select("doc_id", "toxic")
     part = min(1.0, LEARNED_ROWS / max(1, known.count()))
@@ -160,7 +164,7 @@ def score(docs: DataFrame, labels: DataFrame) -> DataFrame:
     labelled = stored(docs.select("doc_id", "text").join(chosen, "doc_id").select("text", "toxic"), "toxicity-labelled")
     insults = learn_insults(labelled)
     sample = stored(
-        clause_features(labelled, insults, ["toxic"]).select(
+        clause_features(labelled, insults, "toxic").select(
             array_to_vector(F.array(*FEATURES)).alias("features"), F.col("toxic").cast("double").alias("label")
         ),
         "toxicity-features",
@@ -168,15 +172,38 @@ def score(docs: DataFrame, labels: DataFrame) -> DataFrame:
     rate = sample.agg(F.avg("label")).first()[0] or 0.0
     if 0 < rate < 1:
         model = LogisticRegression(regParam=1e-3).fit(sample)
-        bias, factors = float(model.intercept), [float(x) for x in model.coefficients]
-    else:
-        bias, factors = float(np.log((rate + 1e-6) / (1 - rate + 1e-6))), [0.0] * len(FEATURES)
-    inner = F.lit(bias)
-    for name, factor in zip(FEATURES, factors):
+        return Model(insults, float(model.intercept), [float(x) for x in model.coefficients])
+    return Model(insults, float(np.log((rate + 1e-6) / (1 - rate + 1e-6))), [0.0] * len(FEATURES))
+
+
+def score(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """Score every document for toxicity.
+
+    Returns ``doc_id``, ``held_out``, ``score`` (0 to 1), ``predicted`` (1
+    from 0.5) and the weights by mark.  Only the text enters a score.  NULL
+    and empty texts score like texts without insults; repeated rows are scored
+    alike; an empty table gives no rows.
+    """
+    model = learn(docs, labels)
+    inner = F.lit(model.bias)
+    for name, factor in zip(FEATURES, model.factors):
         inner = inner + F.col(name) * factor
-    value = 1 / (1 + F.exp(-inner))
     return (
-        clause_features(docs, insults, ["doc_id"])
-        .select("doc_id", held_out(F.col("doc_id")).alias("held_out"), value.alias("score"), *FEATURES)
+        clause_features(docs, model.insults, "doc_id")
+        .select("doc_id", held_out(F.col("doc_id")).alias("held_out"), (1 / (1 + F.exp(-inner))).alias("score"), *FEATURES)
         .withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
     )
+
+
+def drop_toxic(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """The documents that score below 0.5, with all their columns, without a shuffle."""
+    model = learn(docs, labels)
+    table = _lexicon(model.insults)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for whole in batches:
+            for batch in slices(whole, "text"):
+                inner = model.bias + np.log1p(_weigh(batch.column("text"), *table)) @ np.array(model.factors)
+                yield batch.filter(pa.array(inner < 0))
+
+    return docs.mapInArrow(run, docs.schema)
