@@ -21,7 +21,7 @@ PASSAGE = 35
 PHRASE = 8
 REACH = PASSAGE - PHRASE + 1
 #: Snippets that share one automaton; those of one anchor stay together.
-SHARD = 20_000
+SHARD = 5_000
 
 
 def _slide(values: np.ndarray, width: int, pick: np.ufunc) -> np.ndarray:
@@ -62,50 +62,65 @@ def _anchor_hashes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
 def locate(snippets: pa.Table) -> pa.Table:
     """Find the recurring passages in snippets around equal anchors.
 
-    Runs of passage length that occur twice confirm a passage.  All passages
-    are compiled into one automaton over words, and every snippet is streamed
-    through it.  Returns the words to remove: ``content, start, end``.
+    A snippet found at two places recurs as a whole.  In the others, runs of
+    passage length that have a second place confirm a passage; all passages
+    are compiled into one automaton over words, and those snippets are
+    streamed through it.  Returns the words to remove: ``content, start, end``.
     """
-    texts = snippets.column("words").combine_chunks()
+    column = snippets.column("words").combine_chunks().dictionary_encode()
+    kind, texts = column.indices.to_numpy(), column.dictionary
+    origin, start = snippets.column("origin").to_numpy(), snippets.column("start").to_numpy()
+    order = np.lexsort((start, origin, kind))
+    moved = (kind[order][1:] == kind[order][:-1]) & (
+        (origin[order][1:] != origin[order][:-1]) | (start[order][1:] != start[order][:-1])
+    )
+    whole = np.zeros(len(texts), dtype=bool)
+    whole[kind[order][1:][moved]] = True
+    example = np.zeros(len(texts), np.int64)
+    example[kind] = np.arange(len(kind))  # any row with the text; it has one place unless the whole recurs
+
     words = find_words(texts)
     hashes = word_hashes(words)
     runs = window_hashes(hashes, PASSAGE)
     row = np.repeat(np.arange(len(texts)), np.diff(words.first))
     inside = np.flatnonzero(row[: len(runs)] == row[PASSAGE - 1 :][: len(runs)])
-    # The same run of one document can stand in two snippets: count its places, not its snippets.
-    place = snippets.column("start").to_numpy()[row[inside]] + inside - words.first[row[inside]]
-    origin = snippets.column("origin").to_numpy()[row[inside]]
-    order = np.lexsort((place, origin, runs[inside]))
-    run, place, origin = runs[inside][order], place[order], origin[order]
-    same = run[1:] == run[:-1]
-    elsewhere = same & ((place[1:] != place[:-1]) | (origin[1:] != origin[:-1]))
-    recurring = np.unique(run[1:][elsewhere])
-    begins = inside[np.isin(runs[inside], recurring)]
-    if not len(begins):
-        return pa.table({"content": pa.array([], pa.int64()), "start": pa.array([], pa.int32()), "end": pa.array([], pa.int32())})
-    owner = row[begins]
-    new = np.flatnonzero(np.append(True, owner[1:] != owner[:-1]))
-    lows, highs = begins[new], np.append(begins[new[1:] - 1], begins[-1]) + PASSAGE
-    _, ids = np.unique(hashes, return_inverse=True)
-    automaton = ahocorasick.Automaton(ahocorasick.STORE_ANY, ahocorasick.KEY_SEQUENCE)
-    for low, high in zip(lows.tolist(), highs.tolist()):
-        automaton.add_word(tuple(ids[low:high].tolist()), high - low)
-    automaton.make_automaton()
-    contents, starts = snippets.column("content").to_numpy(), snippets.column("start").to_numpy()
-    found: dict[str, list] = {"content": [], "start": [], "end": []}
-    for k, (low, high) in enumerate(zip(words.first[:-1].tolist(), words.first[1:].tolist())):
-        matches = [(end + 1 - length, end + 1) for end, length in automaton.iter(tuple(ids[low:high].tolist()))]
-        if matches:  # all of them hold the anchor, so together they are one run of words
-            found["content"].append(contents[k])
-            found["start"].append(starts[k] + min(s for s, _ in matches))
-            found["end"].append(starts[k] + max(e for _, e in matches))
-    return pa.table({"content": pa.array(found["content"], pa.int64()), "start": pa.array(found["start"], pa.int32()), "end": pa.array(found["end"], pa.int32())})
+    owner, run = row[inside], runs[inside]
+    place, source = start[example[owner]] + inside - words.first[owner], origin[example[owner]]
+    order = np.lexsort((place, source, run))
+    elsewhere = (run[order][1:] == run[order][:-1]) & (
+        (place[order][1:] != place[order][:-1]) | (source[order][1:] != source[order][:-1])
+    )
+    recurring = np.unique(np.concatenate([run[order][1:][elsewhere], run[whole[owner]]]))
+    begins = inside[~whole[owner] & np.isin(run, recurring)]
+
+    lows, highs = np.zeros(len(texts), np.int64), np.where(whole, np.diff(words.first), 0)
+    if len(begins):
+        partly, new = np.unique(row[begins], return_index=True)
+        ends = np.append(begins[new[1:] - 1], begins[-1]) + PASSAGE
+        _, ids = np.unique(hashes, return_inverse=True)
+        automaton = ahocorasick.Automaton(ahocorasick.STORE_ANY, ahocorasick.KEY_SEQUENCE)
+        for low, high in zip(begins[new].tolist(), ends.tolist()):
+            automaton.add_word(tuple(ids[low:high].tolist()), high - low)
+        automaton.make_automaton()
+        for k in partly.tolist():
+            own = tuple(ids[words.first[k] : words.first[k + 1]].tolist())
+            # All matches hold the anchor, so together they are one run of words.
+            matches = [(end + 1 - length, end + 1) for end, length in automaton.iter(own)]
+            lows[k], highs[k] = min(s for s, _ in matches), max(e for _, e in matches)
+    found = np.flatnonzero(highs[kind] > 0)
+    return pa.table(
+        {
+            "content": snippets.column("content").combine_chunks().take(pa.array(found)),
+            "start": pa.array((start + lows[kind])[found].astype(np.int32)),
+            "end": pa.array((start + highs[kind])[found].astype(np.int32)),
+        }
+    )
 
 
 def _locate_sorted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Apply ``locate`` to shards of whole anchors; the rows come sorted by anchor."""
     held: list[pa.RecordBatch] = []
-    for batch in batches:
+    for batch in (whole.slice(k, SHARD) for whole in batches for k in range(0, len(whole), SHARD)):
         anchor = batch.column("anchor").to_numpy()
         last = int(np.searchsorted(anchor, anchor[-1])) if len(anchor) else 0
         if sum(map(len, held)) + last >= SHARD and (last or held):
