@@ -44,8 +44,14 @@ def exact_mean(c, scale: int = 12) -> Column:
 
 
 def round_mean_half_up(c) -> Column:
-    """``floor(mean + 0.5)`` of the exact decimal mean, as a long; NULL if no values."""
-    return F.floor(exact_mean(c) + F.lit(Decimal("0.5"))).cast("long")
+    """``floor(mean + 0.5)`` of the exact decimal mean, as a long; NULL if no values.
+
+    If a value is too large for the decimal form, the mean of the doubles is used.
+    """
+    x = as_col(c)
+    fits = F.count(x) == F.count(x.try_cast("decimal(30,12)"))
+    exact = F.floor(exact_mean(c) + F.lit(Decimal("0.5"))).cast("long")
+    return F.when(fits, exact).otherwise(F.floor(F.avg(x.cast("double")) + F.lit(0.5)).try_cast("long"))
 
 
 def round_half_away(c, digits: int = 0) -> Column:
@@ -132,5 +138,5 @@ def div_round_half_away(num, den) -> Column:
     """Integer ``num / den`` rounded half away from zero, exactly (longs in, long out)."""
     n, d = as_col(num).cast("long"), as_col(den).cast("long")
     sign = F.signum(n) * F.signum(d)
-    mag = F.floor((F.abs(n) * 2 + F.abs(d)) / (F.abs(d) * 2))
+    mag = F.call_function("div", F.abs(n) * 2 + F.abs(d), F.abs(d) * 2)
     return (sign * mag).cast("long")

@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 
 from seasonscope.functions._cols import as_col
 
-SIX_DIGITS = r"^[0-9]{6}$"
-DIGITS = r"^[0-9]+$"
+SIX_DIGITS = r"^[0-9]{6}\z"
+DIGITS = r"^[0-9]+\z"
 
 
 def year_part(yearweek) -> Column:

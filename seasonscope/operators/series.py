@@ -41,9 +41,13 @@ class SeriesSpec:
     keys: tuple[str, ...] = ("regionid", "product")
     time: str = "yearweek"
     value: str = "qty"
+    #: A column that numbers the rows already; it then gives their order.
+    position: str | None = None
 
     def ordered(self) -> WindowSpec:
         """Rows of one series in time order, then by value, NULL first."""
+        if self.position:
+            return Window.partitionBy(*self.keys).orderBy(self.position)
         return Window.partitionBy(*self.keys).orderBy(
             F.col(self.time).asc_nulls_first(), F.col(self.value).asc_nulls_first()
         )

@@ -200,7 +200,7 @@ def evaluate_series(
     hot = hot_series(df, spec, layout.hot_rows, layout.max_hot_series + 1)
     if not hot:
         return build(positioned(df, spec, pos), spec)
-    blocked = SeriesSpec(keys=(*spec.keys, BLOCK), time=spec.time, value=spec.value)
+    blocked = SeriesSpec(keys=(*spec.keys, BLOCK), time=spec.time, value=spec.value, position="pos")
 
     def in_blocks(rows: DataFrame) -> DataFrame:
         spans = block_positions(rows, spec, halo, layout.block_rows)

@@ -16,6 +16,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from seasonscope.functions.yearweek import is_six_digits
 from seasonscope.operators import aggregates as agg
 from seasonscope.operators import cleaning, filters, forecast, joins, reports, series
 from seasonscope.operators.series_blocks import DEFAULT_LAYOUT, SeriesLayout, evaluate_series
@@ -310,7 +311,7 @@ def series_rounded_mean(spark: SparkSession, tables: str) -> DataFrame:
 
 def week_profile(spark: SparkSession, tables: str) -> DataFrame:
     """Average sales per store, product and week of year across all years."""
-    df = _sales(spark, tables).where(F.col("yearweek").rlike(r"^[0-9]{6}$"))
+    df = _sales(spark, tables).where(is_six_digits("yearweek"))
     return agg.week_profile(df, {"avg_qty": "qty"}, count_col="n_rows")
 
 

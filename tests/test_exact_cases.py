@@ -10,6 +10,8 @@ from seasonscope.operators import aggregates as agg
 from seasonscope.operators import cleaning, filters, joins, series
 from seasonscope.plans import seasonality as sz
 from seasonscope.sources.files import delimited_lines
+from seasonscope.functions.numeric import round_mean_half_up
+from seasonscope.functions.yearweek import is_six_digits
 
 SALES = "regionid STRING, product STRING, yearweek STRING, qty DOUBLE"
 
@@ -212,3 +214,13 @@ def test_quantity_text_quarantine_keeps_original_text(spark):
         (v is None, v) for v in [12.0, 45.0, 12.0, -3.0, 1234.0, None, None]
     )
     assert sorted(r[0] for r in rejected.select("qty").collect()) == sorted(["1,234", "n/a", "NA", "-", "?"])
+
+
+def test_six_digits_reject_a_line_break(spark):
+    df = spark.createDataFrame([("201612",), ("201612\n",)], "yearweek string")
+    assert [r[0] for r in df.select(is_six_digits("yearweek")).collect()] == [True, False]
+
+
+def test_rounded_mean_counts_very_large_values(spark):
+    df = spark.createDataFrame([(1e18,), (2.0,)], "qty double")
+    assert df.agg(round_mean_half_up("qty")).first()[0] == 500_000_000_000_000_000
