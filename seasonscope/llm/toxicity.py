@@ -155,13 +155,17 @@ class Model:
 def learn(docs: DataFrame, labels: DataFrame) -> Model:
     """Learn from at most about ``LEARNED_ROWS`` labelled documents, chosen by hash.
 
-    Held-out documents are never used.  Without labels of both kinds every
+    Held-out documents are never used; a document labelled both ways is toxic.  Without labels of both kinds every
     score is the share of toxic ones.
     """
     known = labels.where("toxic IS NOT NULL").where(~held_out(F.col("doc_id"))).select("doc_id", "toxic")
     part = min(1.0, LEARNED_ROWS / max(1, known.count()))
-    chosen = known.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < part * 1_000_000).dropDuplicates(["doc_id"])
-    labelled = stored(docs.select("doc_id", "text").join(chosen, "doc_id").select("text", "toxic"), "toxicity-labelled")
+    sampled = known.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < part * 1_000_000)
+    chosen = sampled.groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
+    # At most about LEARNED_ROWS ids and labels, so the texts need not be shuffled.
+    labelled = stored(
+        docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("text", "toxic"), "toxicity-labelled"
+    )
     insults = learn_insults(labelled)
     sample = stored(
         clause_features(labelled, insults, "toxic").select(
