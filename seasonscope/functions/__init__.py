@@ -8,9 +8,9 @@ from seasonscope.functions.keys import flag_code, key_part, series_key, split_se
 from seasonscope.functions.numeric import (
     cap_value,
     cast_measure,
+    decimal_units,
     div_round_half_away,
     exact_mean,
-    hundredths,
     is_decimal_text,
     is_unparseable_quantity,
     null_if_zero_ratio,
@@ -39,11 +39,11 @@ from seasonscope.functions.yearweek import (
 __all__ = [
     "cap_value",
     "cast_measure",
+    "decimal_units",
     "digits_to_int",
     "div_round_half_away",
     "exact_mean",
     "flag_code",
-    "hundredths",
     "is_decimal_text",
     "is_from_year",
     "is_not_week",

@@ -129,14 +129,18 @@ def cast_measure(c, to: str = "double") -> Column:
     return as_col(c).cast(to)
 
 
-def hundredths(c) -> Column:
-    """A quantity as a whole number of hundredths (exact for two-decimal values)."""
-    return F.round(as_col(c) * F.lit(100.0), 0).cast("long")
+def decimal_units(c) -> Column:
+    """The value's decimal form as a whole number of 1e-10 units.
+
+    NULL for values of 1e14 and above, besides NULL itself.
+    """
+    exact = as_col(c).try_cast("decimal(24,10)")
+    return (exact * F.lit(Decimal(10**10))).cast("decimal(24,0)")
 
 
 def div_round_half_away(num, den) -> Column:
-    """Integer ``num / den`` rounded half away from zero, exactly (longs in, long out)."""
-    n, d = as_col(num).cast("long"), as_col(den).cast("long")
-    sign = F.signum(n) * F.signum(d)
-    mag = F.call_function("div", F.abs(n) * 2 + F.abs(d), F.abs(d) * 2)
-    return (sign * mag).cast("long")
+    """Whole ``num / den`` rounded half away from zero, exactly (longs or
+    decimals without places in, long out)."""
+    n, d = as_col(num), as_col(den)
+    sign = (F.signum(n) * F.signum(d)).cast("long")
+    return sign * F.call_function("div", F.abs(n) * 2 + F.abs(d), F.abs(d) * 2)

@@ -9,14 +9,15 @@ A series is one ``(regionid, product)``; NULL is a key value of its own.
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from decimal import Decimal
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from seasonscope.functions import (
+    decimal_units,
     div_round_half_away,
-    hundredths,
     is_valid_week,
     round_mean_half_up,
     series_key,
@@ -185,26 +186,24 @@ def ratio_to_mean(df: DataFrame, keys: Sequence[str] = SERIES, value: str = "qty
     """``avg_qty`` = series mean to 2 digits; ``ratio`` = qty / avg_qty to 2
     digits, 1 when ``avg_qty`` is 0, NULL when ``qty`` is NULL.
 
-    Both roundings are half away from zero on the exact decimal values: the
-    quantities are carried as whole hundredths, so ties such as 1.005 round
-    up to 1.01 instead of depending on binary representation.
+    Both roundings are half away from zero on the exact decimal values, so
+    1.005 gives 1.01 whatever its binary form.  Series that hold a value of
+    1e14 or more are computed in doubles.
     """
-    h = hundredths(value)
+    units, x = decimal_units(value), F.col(value)
+    total, n = F.sum(units), F.count(x)
+    exact_mean = F.when(n > 0, div_round_half_away(total, n.cast("decimal(20,0)") * F.lit(Decimal(10**8))))
     means = df.groupBy(*keys).agg(
-        F.sum(h).alias("__sum_h"), F.count(F.col(value)).alias("__n")
+        F.when(n == F.count(units), exact_mean).alias("__avg_h"), F.round(F.avg(x), 2).alias("__avg")
     )
-    means = means.withColumn(
-        "__avg_h", F.when(F.col("__n") > 0, div_round_half_away(F.col("__sum_h"), F.col("__n")))
-    )
-    joined = join_series_values(df, means.drop("__sum_h", "__n"), keys)
+    joined = join_series_values(df, means, keys)
     a = F.col("__avg_h")
-    ratio_h = F.when(F.col(value).isNull(), F.lit(None).cast("long")).when(
-        a == F.lit(0), F.lit(100).cast("long")
-    ).otherwise(div_round_half_away(h * F.lit(100), a))
-    return joined.withColumns(
-        {
-            "avg_qty": a.cast("double") / F.lit(100.0),
-            "ratio": ratio_h.cast("double") / F.lit(100.0),
-            "__ratio_h": ratio_h,
-        }
-    ).drop("__avg_h")
+    avg = F.when(a.isNotNull(), a / F.lit(100.0)).otherwise(F.col("__avg"))
+    exact_ratio = div_round_half_away(units, a.cast("decimal(20,0)") * F.lit(Decimal(10**6)))
+    ratio_h = (
+        F.when(x.isNull(), F.lit(None).cast("long"))
+        .when(avg == F.lit(0), F.lit(100).cast("long"))
+        .when(a.isNotNull(), exact_ratio)
+        .otherwise(F.round(x / avg * F.lit(100.0)).try_cast("long"))
+    )
+    return joined.withColumns({"avg_qty": avg, "ratio": ratio_h / F.lit(100.0), "__ratio_h": ratio_h}).drop("__avg_h", "__avg")

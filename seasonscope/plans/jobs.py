@@ -1,8 +1,9 @@
 """Table-level jobs: each reads the named tables it needs from ``tables`` (a
 folder of Parquet tables, local or on cluster storage), runs its plan and
-returns the result as a lazy DataFrame.  Jobs with an ``output`` argument
-overwrite that result table when given one, so a rerun after a failure
-replaces the whole result.
+returns the result.  Jobs with an ``output`` argument overwrite that result
+table, or write a new one in the session's checkpoint folder when none is
+given, and return its rows; a rerun after a failure replaces the whole result.
+The other jobs return lazy DataFrames.
 
 Run one from the command line with ``python -m seasonscope JOB TABLES [OUTPUT]``.
 """
@@ -20,7 +21,7 @@ from seasonscope.functions.yearweek import is_six_digits
 from seasonscope.operators import aggregates as agg
 from seasonscope.operators import cleaning, filters, forecast, joins, reports, series
 from seasonscope.operators.series_blocks import DEFAULT_LAYOUT, SeriesLayout, evaluate_series
-from seasonscope.plans import exports, quality
+from seasonscope.plans import exports, outlook, profiles, promotions, quality
 from seasonscope.plans import seasonality as sz
 from seasonscope.sources.jdbc import read_jdbc_ranges
 from seasonscope.sources.tables import read_table, write_and_reload, write_table
@@ -47,6 +48,11 @@ def _promo(spark: SparkSession, tables: str) -> DataFrame:
     return read_table(spark, tables, "promo_item_sales")
 
 
+def _result(spark: SparkSession, df: DataFrame, output: str | None, label: str) -> DataFrame:
+    """Write ``df`` as the job's result table and return the stored rows."""
+    return write_and_reload(spark, df, output or fresh_folder(spark, label))
+
+
 # Seasonality -----------------------------------------------------------------
 
 
@@ -55,21 +61,34 @@ def seasonality_moving_average(
 ) -> DataFrame:
     """Week-of-year seasonality per store and product: sales over a centred
     17-week moving average, averaged across years (the flagship job).
-    Series too short for the trend are left out; with ``short_output`` they
-    are also written there as a report."""
+    Series too short for the trend are left out and reported in the table
+    ``short_output``."""
     sales = _sales(spark, tables)
-    if short_output:
-        write_table(agg.short_series(sales, 17), short_output)
-    return write_and_reload(spark, sz.seasonality_moving_average(sales), output)
+    write_table(agg.short_series(sales, 17), short_output or fresh_folder(spark, "short-series"))
+    return _result(spark, sz.seasonality_moving_average(sales), output, "seasonality")
+
+
+def seasonality_strict(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
+    """The moving-average seasonality, unless a series is too short for it:
+    then the job fails before it writes anything."""
+    return seasonality_strict_of(spark, _sales(spark, tables), output)
+
+
+def seasonality_strict_of(spark: SparkSession, sales: DataFrame, output: str | None = None) -> DataFrame:
+    """``seasonality_strict`` over already loaded sales."""
+    short = agg.short_series(sales, 17).take(1)
+    if short:
+        row = short[0]
+        raise ValueError(f"series {row.regionid}, {row.product} has {row.n_rows} rows; the trend needs 17")
+    return _result(spark, sz.seasonality_moving_average(sales), output, "seasonality-strict")
 
 
 def seasonality_two_products(
     spark: SparkSession, tables: str, products: Sequence[str] = TWO_PRODUCTS, output: str | None = None
 ) -> DataFrame:
     """The moving-average seasonality restricted to a list of products."""
-    return write_and_reload(
-        spark, sz.seasonality_moving_average(_sales(spark, tables), products=products), output
-    )
+    index = sz.seasonality_moving_average(_sales(spark, tables), products=products)
+    return _result(spark, index, output, "seasonality-products")
 
 
 def seasonality_with_region_names(spark: SparkSession, tables: str) -> DataFrame:
@@ -98,10 +117,28 @@ def group_seasonality_of(
     return sz.group_seasonality(typed, groups)
 
 
+def refined_group_seasonality(spark: SparkSession, tables: str, quarantine: str | None = None, output: str | None = None) -> DataFrame:
+    """Outlier-refined seasonality per store and product group from the text
+    group extract; rows whose quantity is not a number go to ``quarantine``."""
+    raw = read_table(spark, tables, "group_sales_raw")
+    return refined_group_seasonality_of(spark, raw, read_table(spark, tables, "group_master"), quarantine, output)
+
+
+def refined_group_seasonality_of(
+    spark: SparkSession, raw: DataFrame, groups: DataFrame, quarantine: str | None = None, output: str | None = None
+) -> DataFrame:
+    """``refined_group_seasonality`` over already loaded text extracts."""
+    typed, rejected = exports.group_sales_typed(raw)
+    write_table(rejected, quarantine or fresh_folder(spark, "group-quarantine"))
+    return _result(spark, sz.refined_group_seasonality(typed, groups), output, "refined-group-seasonality")
+
+
 def seasonality_refined(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
     """Outlier-refined seasonality: sales clamped into a band around the trend,
     smoothed, and the index averaged per week of year (sorted)."""
-    return write_and_reload(spark, sz.seasonality_refined(_sales(spark, tables)), output)
+    # Files keep no order between them, so the stored rows are sorted when read.
+    index = _result(spark, sz.seasonality_refined(_sales(spark, tables), sort=False), output, "seasonality-refined")
+    return index.orderBy("regionid", "product", "week")
 
 
 def seasonality_refined_unrounded(spark: SparkSession, tables: str) -> DataFrame:
@@ -121,16 +158,14 @@ def seasonality_rounded_mean(
     spark: SparkSession, tables: str, products: Sequence[str] = EXAM_PRODUCTS, output: str | None = None
 ) -> DataFrame:
     """Seasonality as sales over the series' whole-number mean, per week of year."""
-    return write_and_reload(
-        spark, sz.seasonality_rounded_mean(_sales(spark, tables), products), output
-    )
+    return _result(spark, sz.seasonality_rounded_mean(_sales(spark, tables), products), output, "seasonality-rounded-mean")
 
 
 def seasonality_mean(
     spark: SparkSession, tables: str, products: Sequence[str] = EXAM_PRODUCTS, output: str | None = None
 ) -> DataFrame:
     """Seasonality as sales over the series mean in hundredths, week 53 excluded."""
-    return write_and_reload(spark, sz.seasonality_mean(_sales(spark, tables), products), output)
+    return _result(spark, sz.seasonality_mean(_sales(spark, tables), products), output, "seasonality-mean")
 
 
 def seasonality_named_report(spark: SparkSession, tables: str) -> DataFrame:
@@ -378,8 +413,8 @@ def duplicate_master_keys(spark: SparkSession, tables: str) -> DataFrame:
 
 def invalid_yearweek_quarantine(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
     """Sales rows with a missing, malformed or out-of-range year-week, with the
-    reason; written to their own table when ``output`` is given."""
-    return write_and_reload(spark, quality.invalid_yearweek_quarantine(_sales(spark, tables)), output)
+    reason, written to their own table."""
+    return _result(spark, quality.invalid_yearweek_quarantine(_sales(spark, tables)), output, "invalid-yearweeks")
 
 
 def series_key_roundtrip(spark: SparkSession, tables: str) -> DataFrame:
@@ -392,6 +427,53 @@ def yearweek_parts(spark: SparkSession, tables: str) -> DataFrame:
     return quality.yearweek_parts(_sales(spark, tables))
 
 
+def sales_week_consolidation(spark: SparkSession, tables: str, target: str | None = None) -> DataFrame:
+    """One clean sales row per store, product and week.
+
+    Writes the tables ``quarantine`` (invalid rows), ``review`` (rows with
+    conflicting quantities) and ``clean`` under ``target`` and returns the last.
+    """
+    root = target or fresh_folder(spark, "consolidated")
+    clean, invalid, review = quality.consolidate_weeks(_sales(spark, tables))
+    write_table(invalid, f"{root}/quarantine")
+    write_table(review, f"{root}/review")
+    return write_and_reload(spark, clean, f"{root}/clean")
+
+
+# Outlook ------------------------------------------------------------------------------
+
+
+def _index_until(spark: SparkSession, sales: DataFrame, last_week: str) -> DataFrame:
+    index = sz.seasonality_moving_average(outlook.sales_until(sales, last_week))
+    return _result(spark, index, None, "index-until")
+
+
+def seasonal_sales_forecast(
+    spark: SparkSession, tables: str, last_week: str = "201752", output: str | None = None
+) -> DataFrame:
+    """Weekly sales of the year after ``last_week``, from level and seasonality."""
+    sales = _sales(spark, tables)
+    made = outlook.seasonal_sales_forecast(sales, _index_until(spark, sales, last_week), last_week)
+    return _result(spark, made, output, "sales-forecast")
+
+
+def seasonal_forecast_backtest(spark: SparkSession, tables: str) -> DataFrame:
+    """Errors of the seasonal and of a flat forecast on 22 held-out weeks."""
+    sales = _sales(spark, tables)
+    return outlook.seasonal_forecast_backtest(sales, _index_until(spark, sales, FORECAST_CUTOFF), FORECAST_CUTOFF, FORECAST_END)
+
+
+def seasonal_profile_groups(spark: SparkSession, tables: str, k: int = 4) -> DataFrame:
+    """Cluster code of every series by the shape of its year."""
+    refined = sz.seasonality_refined(_sales(spark, tables), sort=False)
+    return profiles.group_profiles(_result(spark, profiles.year_profiles(refined), None, "year-profiles"), k)
+
+
+def promotion_payoff(spark: SparkSession, tables: str) -> DataFrame:
+    """Per item, quantity and discounted revenue with and without promotion."""
+    return promotions.promotion_payoff(_promo(spark, tables), read_table(spark, tables, "item_prices"))
+
+
 # Cleaning and filters -----------------------------------------------------------------
 
 
@@ -505,9 +587,8 @@ def sales_database_load(
 def uplift_extract(
     spark: SparkSession, tables: str, products: Sequence[str] = TWO_PRODUCTS, output: str | None = None
 ) -> DataFrame:
-    """Recent sales of listed products with a 20% uplift, skipping week 52;
-    overwrites ``output`` when given."""
-    return write_and_reload(spark, exports.uplift_extract(_sales(spark, tables), products), output)
+    """Recent sales of listed products with a 20% uplift, skipping week 52."""
+    return _result(spark, exports.uplift_extract(_sales(spark, tables), products), output, "uplift")
 
 
 def group_volume_uplift(spark: SparkSession, tables: str) -> DataFrame:
@@ -531,11 +612,8 @@ def region_export(spark: SparkSession, tables: str, target: str | None = None) -
 
 def cleaning_audit(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
     """Each valid sales row before and after the 700000 cap, after the name join."""
-    return write_and_reload(
-        spark,
-        exports.cleaning_audit(_sales(spark, tables), read_table(spark, tables, "product_master")),
-        output,
-    )
+    audit = exports.cleaning_audit(_sales(spark, tables), read_table(spark, tables, "product_master"))
+    return _result(spark, audit, output, "cleaning-audit")
 
 
 def memo_to_csv(spark: SparkSession, tables: str, target: str | None = None) -> DataFrame:
@@ -598,16 +676,15 @@ def demand_forecast_tree(
     spark: SparkSession, tables: str, output: str | None = None, errors_output: str | None = None
 ) -> DataFrame:
     """Held-out item-weeks forecast by one regression tree, actual and predicted
-    in long form.  The held-out RMSE and MAE are logged (and written to
-    ``errors_output`` when given); the long form overwrites ``output``."""
+    in long form.  The held-out RMSE and MAE are written to the table
+    ``errors_output`` and logged."""
     train, test = _train_test(spark, tables)
-    scored = forecast.score_forecast(forecast.fit_decision_tree(train), test)
-    errors = forecast.forecast_errors(scored)
-    if errors_output:
-        write_table(errors, errors_output)
-    e = errors.collect()[0]
+    predicted = forecast.score_forecast(forecast.fit_decision_tree(train), test)
+    scored = _result(spark, predicted, None, "tree-scored")
+    errors = _result(spark, forecast.forecast_errors(scored), errors_output, "tree-errors")
+    e = errors.first()
     LOG.info("decision tree held-out rows %s, RMSE %s, MAE %s", e["n_test"], e["rmse"], e["mae"])
-    return write_and_reload(spark, forecast.stack_actual_forecast(scored), output)
+    return _result(spark, forecast.stack_actual_forecast(scored), output, "tree-forecast")
 
 
 def demand_forecast_linear(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
@@ -615,7 +692,7 @@ def demand_forecast_linear(spark: SparkSession, tables: str, output: str | None
     long = forecast.demand_forecast(
         _promo(spark, tables), FORECAST_START, FORECAST_END, FORECAST_CUTOFF, "linear_regression"
     )
-    return write_and_reload(spark, long, output)
+    return _result(spark, long, output, "linear-forecast")
 
 
 def linear_model_coefficients(spark: SparkSession, tables: str) -> DataFrame:

@@ -69,3 +69,22 @@ def yearweek_parts(sales: DataFrame, time: str = "yearweek", max_week: int = 52)
         digits_to_int(week).alias("week_no"),
         is_valid_week(time, max_week).alias("valid"),
     )
+
+
+def consolidate_weeks(sales: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """``(clean, quarantined, review)``: one row per store, product and week.
+
+    Rows without a product or with a year-week outside weeks 01 to 53 are
+    quarantined.  Of the others, rows of one store, product and week merge
+    when they hold at most one distinct quantity (NULLs give way to it).  With
+    several, nothing tells a correction from the value it corrects, so all of
+    them go to review.  Repeats merge before the shuffle.
+    """
+    keys = ("regionid", "product", "yearweek")
+    valid = F.col("product").isNotNull() & F.coalesce(week_number("yearweek").between(1, 53), F.lit(False))
+    kept = sales.where(valid)
+    weeks = kept.groupBy(*keys).agg(F.min("qty").alias("qty"), F.max("qty").alias("most"))
+    clean = weeks.where(F.col("qty").eqNullSafe(F.col("most"))).select(*keys, "qty")
+    mixed = weeks.where("qty < most").select(*[F.col(k).alias(f"mixed_{k}") for k in keys])
+    same = [F.col(k).eqNullSafe(F.col(f"mixed_{k}")) for k in keys]
+    return clean, sales.where(~valid), kept.join(mixed, same, "left_semi")

@@ -4,14 +4,14 @@ and compare it with the Spark jobs; jobs whose result SQL cannot state
 exactly (tree and forest models, streams, exports' side effects) have none.
 
 Most statements are ``sql/<job>.sql`` files beside this module; the
-seasonality ones are constants in ``seasonality``.
+seasonality and forecast ones are constants in ``seasonality`` and ``outlook``.
 """
 
 from __future__ import annotations
 
 from pathlib import Path
 
-from seasonscope.plans import seasonality
+from seasonscope.plans import outlook, seasonality
 
 SQL_DIR = Path(__file__).parent / "sql"
 
@@ -27,6 +27,9 @@ _SEASONALITY = {
     "group_seasonality": seasonality.GROUP_SEASONALITY_SQL,
     "seasonality_named_report": seasonality.SEASONALITY_NAMED_REPORT_SQL,
     "band_clamp_report": seasonality.BAND_CLAMP_REPORT_SQL,
+    "refined_group_seasonality": seasonality.REFINED_GROUP_SEASONALITY_SQL,
+    "seasonal_sales_forecast": outlook.SEASONAL_SALES_FORECAST_SQL,
+    "seasonal_forecast_backtest": outlook.SEASONAL_FORECAST_BACKTEST_SQL,
 }
 
 

@@ -240,16 +240,16 @@ def seasonality_named_report(
 def band_clamp_report(sales: DataFrame, **kwargs) -> DataFrame:
     """Per series, how often the refined method pulled a week into its band.
 
-    ``n_rows`` kept rows, ``n_clamped_down`` weeks lowered to the upper limit
-    (sales at or above it), ``n_clamped_up`` weeks raised to the lower limit,
-    and ``clamped_share`` of all rows, from the per-row trace of
+    ``n_rows`` kept rows, ``n_clamped_down`` weeks lowered to the upper limit,
+    ``n_clamped_up`` weeks raised to the lower limit (sales on a limit are
+    not changed and do not count), and ``clamped_share`` of all rows, from the per-row trace of
     ``refined_rows``.  It shows how much of a series the index is built from
     the band rather than from sales.
     """
     rows = refined_rows(sales, **kwargs)
     q, hi, lo = F.col("qty"), F.col("maxvalue"), F.col("minvalue")
-    down = F.when(q >= hi, 1).otherwise(0)
-    up = F.when(~(q >= hi) & (q <= lo), 1).otherwise(0)
+    down = F.when(q > hi, 1).otherwise(0)
+    up = F.when(q < lo, 1).otherwise(0)
     out = rows.groupBy("regionid", "product").agg(
         F.count(F.lit(1)).alias("n_rows"),
         F.sum(down).cast("long").alias("n_clamped_down"),
@@ -275,6 +275,15 @@ def group_seasonality(
     )
 
 
+def refined_group_seasonality(
+    group_sales: DataFrame, groups: DataFrame, layout: SeriesLayout = DEFAULT_LAYOUT
+) -> DataFrame:
+    """The outlier-refined index per store and product group, with group names."""
+    index = seasonality_refined(group_sales, spec=GROUP_SALES, sort=False, layout=layout)
+    named = lookup_names(index, groups, "productgroup", "productid", "productname")
+    return named.select("regionid", "productgroup", "productname", "week", *REFINED_MEASURES)
+
+
 # SQL stating each result (DuckDB dialect, over views named like the tables) for tests.
 
 _VALID_WEEK = (
@@ -442,24 +451,23 @@ LEFT JOIN product_master p ON s.product = p.product_id
 
 BAND_CLAMP_REPORT_SQL = f"""
 SELECT regionid, product, count(*) AS n_rows,
-       CAST(sum(CASE WHEN qty >= maxvalue THEN 1 ELSE 0 END) AS BIGINT) AS n_clamped_down,
-       CAST(sum(CASE WHEN NOT coalesce(qty >= maxvalue, false) AND qty <= minvalue THEN 1 ELSE 0 END)
-            AS BIGINT) AS n_clamped_up,
-       (sum(CASE WHEN qty >= maxvalue THEN 1 ELSE 0 END)
-        + sum(CASE WHEN NOT coalesce(qty >= maxvalue, false) AND qty <= minvalue THEN 1 ELSE 0 END))
-       / count(*) AS clamped_share
+       count(*) FILTER (qty > maxvalue) AS n_clamped_down,
+       count(*) FILTER (qty < minvalue) AS n_clamped_up,
+       (count(*) FILTER (qty > maxvalue) + count(*) FILTER (qty < minvalue)) / count(*) AS clamped_share
 FROM ({REFINED_SERIES_DETAIL_SQL}) d
 GROUP BY regionid, product
 """
 
-GROUP_SEASONALITY_SQL = f"""
-WITH typed AS (
+_TYPED_GROUP_SALES_SQL = """
   SELECT regionid, productgroup, yearweek,
          CASE WHEN trim(qty) = '' THEN NULL ELSE TRY_CAST(trim(qty) AS DOUBLE) END AS qty
   FROM group_sales_raw
   WHERE qty IS NULL OR trim(qty) = ''
      OR regexp_full_match(trim(qty), '[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)([eE][+-]?[0-9]+)?')
-), kept AS (
+"""
+
+GROUP_SEASONALITY_SQL = f"""
+WITH typed AS ({_TYPED_GROUP_SALES_SQL}), kept AS (
   SELECT regionid, productgroup, yearweek,
          CASE WHEN qty > 700000 THEN 700000.0 ELSE qty END AS qty
   FROM typed WHERE {_VALID_WEEK}
@@ -479,3 +487,10 @@ WITH typed AS (
 SELECT i.regionid, i.productgroup, g.productname, i.week, i.avg_volume, i.avg_ma, i.avg_ratio
 FROM idx i LEFT JOIN group_master g ON i.productgroup = g.productid
 """
+
+REFINED_GROUP_SEASONALITY_SQL = f"""
+WITH sales AS (SELECT regionid, productgroup AS product, yearweek, qty FROM ({_TYPED_GROUP_SALES_SQL}) t)
+SELECT i.regionid, i.product AS productgroup, g.productname, i.week, {", ".join(f"i.{m}" for m in REFINED_MEASURES)}
+FROM ({SEASONALITY_REFINED_SQL.replace("FROM weekly_sales", "FROM sales")}) i
+LEFT JOIN group_master g ON i.product = g.productid
+"""

@@ -7,7 +7,8 @@ import os
 
 import pytest
 
-from seasonscope.plans import jobs
+from seasonscope.plans import jobs, seasonality
+from seasonscope.sources.tables import read_table
 
 
 def plan_text(df) -> str:
@@ -26,6 +27,12 @@ def small(data_root):
     return os.path.join(data_root, "sf0.001")
 
 
+@pytest.fixture(autouse=True)
+def unwritten(monkeypatch):
+    """Jobs return the plan of their result instead of the stored table."""
+    monkeypatch.setattr(jobs, "_result", lambda spark, df, output, label: df)
+
+
 JOBS = [
     "seasonality_moving_average",
     "seasonality_refined",
@@ -55,7 +62,7 @@ def test_flagship_shuffles_once(spark, small):
 
 
 def test_refined_chain_shares_the_series_shuffle(spark, small):
-    plan = plan_text(jobs.seasonality_refined(spark, small))
+    plan = plan_text(seasonality.seasonality_refined(read_table(spark, small, "weekly_sales")))
     # one exchange for the series windows; the small weekly result is then
     # shuffled once more so the final sort samples it without rerunning windows
     assert count_nodes(plan, "Exchange") == 3
