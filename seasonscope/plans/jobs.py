@@ -740,8 +740,9 @@ def forecast_model_comparison(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def _arriving_sales(tables: str) -> str:
-    """Sales files as they arrive in the table folder: ``weekly_sales*.parquet``."""
-    return f"{tables.rstrip('/')}/weekly_sales*.parquet"
+    """The sales table as a stream source, which must be a pattern where the
+    table is a single file; this one matches nothing else."""
+    return f"{tables.rstrip('/')}/{{weekly_sales}}.parquet"
 
 
 def weekly_sales_stream_ingest(spark: SparkSession, tables: str, target: str | None = None) -> DataFrame:

@@ -4,6 +4,7 @@ directory, which on a cluster is shared storage every executor can reach."""
 
 from __future__ import annotations
 
+import re
 import tempfile
 import uuid
 
@@ -14,20 +15,18 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The session's checkpoint directory.
 
     It is read from ``spark.checkpoint.dir`` or the context.  Only when
-    neither is set (a local session, as in tests) is a new local folder
-    created and registered.
+    neither is set in a local session is a new local folder created and
+    registered; on a cluster, executors could not share one, so it is an error.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     context = _context(spark)
     if not root and context is not None:
         root = context.getCheckpointDir()
     if not root:
-        root = tempfile.mkdtemp(prefix="seasonscope-checkpoints-")
-        if context is not None:
-            context.setCheckpointDir(root)
-            root = context.getCheckpointDir() or root
-        else:
-            spark.conf.set("spark.checkpoint.dir", root)
+        if context is None or not re.fullmatch(r"local(\[.*\])?", context.master):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="seasonscope-checkpoints-"))
+        root = context.getCheckpointDir()
     return root.rstrip("/")
 
 

@@ -20,6 +20,10 @@ from seasonscope.functions import is_six_digits, week_number
 from seasonscope.schemas import WEEKLY_SALES
 
 
+#: Most files of one micro-batch, so that a long backlog is taken in parts.
+FILES_PER_BATCH = 1000
+
+
 def valid_sales_row() -> Column:
     """A row is valid with a product, a quantity and a six-digit year-week
     whose week is 01 to 53."""
@@ -87,7 +91,7 @@ def ingest_sales_files(
     spark: SparkSession,
     source: str,
     root: str,
-    max_files_per_trigger: int | None = None,
+    max_files_per_trigger: int = FILES_PER_BATCH,
     wait: bool = True,
     interval: str | None = None,
 ):
@@ -101,9 +105,7 @@ def ingest_sales_files(
     together with the run.
     """
     run = IngestRun(spark, root.rstrip("/"))
-    reader = spark.readStream.schema(WEEKLY_SALES)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    reader = spark.readStream.schema(WEEKLY_SALES).option("maxFilesPerTrigger", max_files_per_trigger)
     writer = (
         reader.parquet(source)
         .writeStream.foreachBatch(_batch_writer(run))

@@ -2,6 +2,7 @@
 
 import os
 import tempfile
+from types import SimpleNamespace
 
 import pytest
 
@@ -9,6 +10,7 @@ from seasonscope.plans import exports
 from seasonscope.sources import jdbc
 from seasonscope.sources.files import read_csv, read_text, write_csv, write_delimited
 from seasonscope.sources.views import sql_over_views
+from seasonscope.sources.workspace import checkpoint_root
 
 # Made-up note lines with every character class that breaks naive CSV.
 TRICKY = [
@@ -74,3 +76,10 @@ def test_sql_over_views(spark):
     a = spark.createDataFrame([(1, "x"), (2, "y")], "k INT, v STRING")
     out = sql_over_views(spark, "SELECT v FROM (SELECT * FROM t WHERE k > 1) s", t=a)
     assert [r[0] for r in out.collect()] == ["y"]
+
+
+def test_cluster_needs_a_shared_folder():
+    context = SimpleNamespace(master="spark://host:7077", getCheckpointDir=lambda: None)
+    session = SimpleNamespace(conf={}, sparkContext=context)
+    with pytest.raises(ValueError, match="spark.checkpoint.dir"):
+        checkpoint_root(session)
