@@ -8,12 +8,13 @@ from itertools import compress
 import ahocorasick
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from seasonscope.llm.bloom import repeated_hashes
 from seasonscope.llm.store import stored
-from seasonscope.llm.words import Words, find_words, slices, window_hashes, word_hashes
+from seasonscope.llm.words import Words, find_words, mix, slices, window_hashes, word_hashes
 
 #: Words of the shortest passage that is removed.
 PASSAGE = 35
@@ -59,6 +60,24 @@ def _anchor_hashes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
             yield pa.RecordBatch.from_arrays([pa.array(values.view(np.int64)), pa.array(counts > 1)], ["hash", "more"])
 
 
+def examples(texts: pa.Array, anchor: np.ndarray, place: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Rows of distinct snippets, and which of them are settled.
+
+    The first two places of a text under one anchor stand for all: with them
+    sent on, any further place is known to recur as a whole.
+    """
+    kind = texts.dictionary_encode().indices.to_numpy()
+    order = np.lexsort((place, anchor, kind))
+    kind, anchor, place = kind[order], anchor[order], place[order]
+    first = np.ones(len(order), dtype=bool)
+    first[1:] = (kind[1:] != kind[:-1]) | (anchor[1:] != anchor[:-1])
+    new = first.copy()
+    new[1:] |= place[1:] != place[:-1]
+    count = np.cumsum(new)
+    earlier = count - np.maximum.accumulate(np.where(first, count, 0))
+    return order[new], earlier[new] >= 2
+
+
 def locate(snippets: pa.Table) -> pa.Table:
     """Find the recurring passages in snippets around equal anchors.
 
@@ -118,9 +137,15 @@ def locate(snippets: pa.Table) -> pa.Table:
 
 
 def _locate_sorted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Apply ``locate`` to shards of whole anchors; the rows come sorted by anchor."""
+    """Apply ``locate`` to shards of whole anchors; the rows come sorted by anchor.
+
+    Settled snippets have no words and pass as they are.
+    """
     held: list[pa.RecordBatch] = []
     for batch in (whole.slice(k, SHARD) for whole in batches for k in range(0, len(whole), SHARD)):
+        settled = pc.is_null(batch.column("words"))
+        yield batch.filter(settled).select(["content", "start", "end"])
+        batch = batch.filter(pc.invert(settled))
         anchor = batch.column("anchor").to_numpy()
         last = int(np.searchsorted(anchor, anchor[-1])) if len(anchor) else 0
         if sum(map(len, held)) + last >= SHARD and (last or held):
@@ -154,20 +179,27 @@ def recurring_words(docs: DataFrame) -> DataFrame:
                 low = np.maximum(at - REACH + 1, words.first[doc])
                 high = np.minimum(at + PASSAGE, words.first[doc + 1])
                 data = words.data.tobytes()
+                texts = pa.array([data[s:e] for s, e in zip(words.starts[low], words.ends[high - 1])], pa.binary())
+                rows, settled = examples(texts, values, low)
+                doc, start, end = doc[rows], (low - words.first[doc])[rows], (high - words.first[doc])[rows]
+                origin = batch.column("origin").to_numpy()[doc]
+                # Settled snippets are dealt out evenly, not by their anchor.
+                spread = mix(origin.astype(np.uint64) * np.uint64(PASSAGE) + start.astype(np.uint64))
                 yield pa.RecordBatch.from_arrays(
                     [
-                        pa.array(values.view(np.int64)),
+                        pa.array(np.where(settled, spread, values[rows]).view(np.int64)),
                         batch.column("content").take(pa.array(doc)),
-                        batch.column("origin").take(pa.array(doc)),
-                        pa.array((low - words.first[doc]).astype(np.int32)),
-                        pa.array([data[s:e] for s, e in zip(words.starts[low], words.ends[high - 1])], pa.binary()).cast(pa.string()),
+                        pa.array(origin),
+                        pa.array(start.astype(np.int32)),
+                        pa.array(end.astype(np.int32)),
+                        pc.if_else(pa.array(settled), None, texts.take(pa.array(rows)).cast(pa.string())),
                     ],
-                    ["anchor", "content", "origin", "start", "words"],
+                    ["anchor", "content", "origin", "start", "end", "words"],
                 )
 
     return (
         docs.select("text", F.xxhash64("text").alias("content"), F.monotonically_increasing_id().alias("origin"))
-        .mapInArrow(snippets, "anchor long, content long, origin long, start int, words string")
+        .mapInArrow(snippets, "anchor long, content long, origin long, start int, end int, words string")
         .repartition("anchor")
         .sortWithinPartitions("anchor")
         .mapInArrow(_locate_sorted, "content long, start int, end int")

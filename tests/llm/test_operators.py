@@ -5,6 +5,8 @@ import random
 import re
 from collections import Counter
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -111,6 +113,20 @@ def test_passages_go_everywhere(docs, texts):
         assert r.kept == " ".join(w for i, w in enumerate(own) if i not in gone)
 
 
+def test_snippets_beyond_two_places_are_settled():
+    texts = pa.array([b"x", b"x", b"y", b"x", b"x", b"x"])
+    rows, settled = passages.examples(texts, np.array([1, 1, 1, 1, 1, 2]), np.array([5, 5, 6, 7, 9, 9]))
+    assert dict(zip(rows.tolist(), settled.tolist())) == {0: False, 3: False, 4: True, 5: False, 2: False}
+
+
+def test_very_common_passages_go(spark):
+    common, tail = " ".join(f"c{k}" for k in range(9)), " ".join(f"t{k}" for k in range(40))
+    rows = [(k, " ".join([f"own{k}", *[common] * 12, f"{k}end"])) for k in range(30)] + [(30, tail), (31, f"{tail} {common}")]
+    found = passages.remove_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    kept = {r.doc_id: r.kept for r in found}
+    assert kept == {**{k: f"own{k} {k}end" for k in range(30)}, 30: "", 31: common}
+
+
 def test_later_line_runs_go(docs):
     kept = {r.doc_id: r.text for r in lines.remove_repeated_lines(docs).collect()}
     assert kept[73] == "one two\nthree four\nfive"
