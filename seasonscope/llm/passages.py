@@ -56,7 +56,8 @@ def _anchor_hashes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
     for whole in batches:
         for batch in slices(whole, "text"):
             words = find_words(batch.column("text"))
-            values, counts = np.unique(anchors(words, word_hashes(words))[1], return_counts=True)
+            # Anchors are minima; mixed again, their leading bits are even.
+            values, counts = np.unique(mix(anchors(words, word_hashes(words))[1]), return_counts=True)
             yield pa.RecordBatch.from_arrays([pa.array(values.view(np.int64)), pa.array(counts > 1)], ["hash", "more"])
 
 
@@ -173,7 +174,7 @@ def recurring_words(docs: DataFrame) -> DataFrame:
             for batch in slices(whole, "text"):
                 words = find_words(batch.column("text"))
                 at, values = anchors(words, word_hashes(words))
-                again = shared.value.may_repeat(values)
+                again = shared.value.may_repeat(mix(values))
                 at, values = at[again], values[again]
                 doc = np.searchsorted(words.first, at, side="right") - 1
                 low = np.maximum(at - REACH + 1, words.first[doc])
