@@ -86,10 +86,11 @@ def _sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 class _Forest:
-    """Union-find over the documents of one comparison."""
+    """Union-find over the documents of one comparison; equal codes start joined."""
 
-    def __init__(self, n: int):
-        self.parent = np.arange(n)
+    def __init__(self, codes: np.ndarray):
+        _, first, own = np.unique(codes, return_index=True, return_inverse=True)
+        self.parent = first[own]
 
     def root(self, i: int) -> int:
         while self.parent[i] != i:
@@ -116,7 +117,8 @@ def link_block(docs: pa.Table) -> pa.Table:
 
     Bit counts of the packed signatures, corrected for equal bits by chance,
     pick the pairs to compare; a pair that is joined already is passed over.
-    A comparison of two blocks leaves out the pairs inside each.
+    Documents of one ``part`` are joined from the start.  A comparison of two
+    blocks leaves out the pairs inside each.
     """
     docs = docs.combine_chunks()
     sets = [s for batch in docs.select(["text"]).to_batches() for part in slices(batch, "text") for s in shingle_sets(part.column("text"))]
@@ -125,7 +127,7 @@ def link_block(docs: pa.Table) -> pa.Table:
     block = docs.column("block").to_numpy()
     across = docs.column("i")[0].as_py() != docs.column("j")[0].as_py()
     ids = docs.column("rep").to_pylist()
-    joined, found = _Forest(len(sets)), []
+    joined, found = _Forest(docs.column("part").combine_chunks().dictionary_encode().indices.to_numpy()), []
     for k in range(1, len(sets)):
         differ = np.unpackbits(packed[:k] ^ packed[k], axis=1).reshape(k, MINIMA, BITS).any(axis=2)
         equal = 1 - differ.mean(axis=1)
@@ -155,7 +157,9 @@ def near_groups(docs: DataFrame) -> DataFrame:
     doc_id stands for it from then on, so copies make no pairs.  Classes that
     share a bucket are linked to the bucket's smallest; what hangs together
     is a cluster, and within clusters the links are confirmed on full
-    shingle sets, in blocks of bounded size.
+    shingle sets, in blocks of bounded size: first inside each block and with
+    the cluster's smallest document, which joins most of a group of near
+    copies, then between what is still apart.
 
     NULL and empty texts have no shingles and link with nothing.  Rows that
     repeat a doc_id are one document.  An empty table gives no rows.
@@ -179,8 +183,7 @@ def near_groups(docs: DataFrame) -> DataFrame:
         "near-buckets",
     )
     clusters = connected_components(places.join(shared, "bucket").select("a", F.col("rep").alias("b")))
-    links = stored(_confirm(docs, classes, clusters), "near-links")
-    linked = connected_components(links).withColumnRenamed("node", "rep")
+    linked = _confirm(docs, classes, clusters).withColumnRenamed("node", "rep")
     groups = stored(
         classes.select("shingles", "rep")
         .join(linked, "rep", "left")
@@ -197,19 +200,74 @@ def near_groups(docs: DataFrame) -> DataFrame:
 
 
 def _confirm(docs: DataFrame, classes: DataFrame, clusters: DataFrame) -> DataFrame:
-    """Exact links within each cluster, from comparisons of two blocks at most."""
+    """Rows ``(node, component)`` of what exact links join within the clusters."""
     members = clusters.select(F.col("node").alias("rep"), F.col("component").alias("cluster"))
     members = stored(members.unionByName(members.select(F.col("cluster").alias("rep"), "cluster").distinct()), "near-members")
-    sizes = members.groupBy("cluster").agg(F.ceil(F.count(F.lit(1)) / BLOCK).cast("int").alias("blocks"))
-    other = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other")
+    blocks = F.ceil(F.count(F.lit(1)) / BLOCK).cast("int").alias("blocks")
+    sizes = stored(members.groupBy("cluster").agg(blocks), "near-sizes")
+    inside = _inside_blocks(members.join(sizes, "cluster"))
+    joined = connected_components(stored(_compare(docs, classes, inside), "near-links"))
+    apart = stored(_between_parts(members.join(sizes.where("blocks > 1"), "cluster"), joined), "near-apart")
+    if apart.isEmpty():
+        return joined
+    links = stored(_compare(docs, classes, apart), "near-links")
+    return connected_components(links.unionByName(joined.select(F.col("component").alias("a"), F.col("node").alias("b"))))
+
+
+def _inside_blocks(members: DataFrame) -> DataFrame:
+    """Each document meets its own block; the cluster's smallest meets all blocks."""
+    block = F.pmod(F.xxhash64("rep"), F.col("blocks")).cast("int")
+    met = F.when(F.col("rep") == F.col("cluster"), F.sequence(F.lit(0), F.col("blocks") - 1)).otherwise(F.array(block))
+    pairs = F.transform(met, lambda k: F.struct(k.alias("i"), k.alias("j")))
+    return members.select("rep", "cluster", F.col("rep").alias("part"), block.alias("block"), pairs.alias("pairs"))
+
+
+def _between_parts(members: DataFrame, joined: DataFrame) -> DataFrame:
+    """Comparisons left in clusters that are not one part yet.
+
+    The documents of a cluster's largest part need not meet each other again.
+    They have the first blocks and meet the blocks of all other documents,
+    which also meet among themselves.  So the work grows with the size of the
+    cluster times the number of documents outside its largest part.
+    """
+    parts = stored(
+        members.join(joined.withColumnRenamed("node", "rep"), "rep", "left").select(
+            "rep", "cluster", F.coalesce("component", "rep").alias("part")
+        ),
+        "near-parts",
+    )
+    counts = parts.groupBy("cluster", "part").agg(F.count(F.lit(1)).alias("rows"))
+    largest = (
+        counts.groupBy("cluster")
+        .agg(F.max(F.struct("rows", "part")).alias("most"), F.sum("rows").alias("rows"))
+        .where("rows > most.rows")
+        .select(
+            "cluster",
+            F.col("most.part").alias("main"),
+            F.ceil(F.col("most.rows") / BLOCK).cast("int").alias("first"),
+            F.ceil((F.col("rows") - F.col("most.rows")) / BLOCK).cast("int").alias("others"),
+        )
+    )
+    outside = F.col("part") != F.col("main")
+    spread = F.xxhash64("rep")
+    block = F.when(outside, F.col("first") + F.pmod(spread, F.col("others"))).otherwise(F.pmod(spread, F.col("first")))
+    met = F.sequence(F.when(outside, 0).otherwise(F.col("first")), F.col("first") + F.col("others") - 1)
+    pairs = F.transform("met", lambda k: F.struct(F.least("block", k).alias("i"), F.greatest("block", k).alias("j")))
+    return (
+        parts.join(stored(largest, "near-largest"), "cluster")
+        .select("rep", "cluster", "part", block.cast("int").alias("block"), met.alias("met"))
+        .select("rep", "cluster", "part", "block", pairs.alias("pairs"))
+    )
+
+
+def _compare(docs: DataFrame, classes: DataFrame, members: DataFrame) -> DataFrame:
+    """Exact links between ``members`` that meet in a pair ``(i, j)`` of blocks."""
     texts = docs.select(F.col("doc_id").alias("rep"), "text").join(members, "rep").dropDuplicates(["rep"])
     compared = (
-        texts.join(stored(sizes, "near-sizes"), "cluster")
-        .join(classes.select("rep", "packed"), "rep")
-        .withColumn("block", F.pmod(F.xxhash64("rep"), F.col("blocks")).cast("int"))
-        .select("cluster", "rep", "text", "packed", "block", other)
-        .withColumns({"i": F.least("block", "other"), "j": F.greatest("block", "other")})
-        .drop("other")
+        texts.join(classes.select("rep", "packed"), "rep")
+        .select("cluster", "rep", "text", "packed", "part", "block", F.explode("pairs").alias("pair"))
+        .select("*", "pair.i", "pair.j")
+        .drop("pair")
     )
     kind = docs.schema["doc_id"].dataType.simpleString()
     return compared.groupBy("cluster", "i", "j").applyInArrow(link_block, f"a {kind}, b {kind}")

@@ -67,6 +67,31 @@ def test_near_groups_follow_every_link(docs, texts):
     assert {r.doc_id for r in near.drop_near_copies(docs).collect()} == {k for k in sets if group[k] == k}
 
 
+def test_near_groups_of_many_blocks(spark, monkeypatch):
+    """Chains of ever further edits: large clusters whose documents are only partly linked."""
+    monkeypatch.setattr(near, "BLOCK", 4)
+    rng = random.Random(11)
+    rows = []
+    for family in range(4):
+        words = [f"f{family}w{k}" for k in range(80)]
+        for k in range(40):
+            rows.append((len(rows), " ".join(words)))
+            for _ in range((0, 1, 2, 6)[family]):
+                words[rng.randrange(80)] = f"n{len(rows)}x{rng.randrange(99)}"
+            if k % 13 == 5:  # a stray version, near none or few of the others
+                rows.append((len(rows), " ".join(w if j % 9 else f"s{k}{j}" for j, w in enumerate(words))))
+    sets = {k: _shingles(t) for k, t in rows}
+    group = {k: k for k in sets}
+    for a in sets:
+        for b in range(a):
+            if 100 * len(sets[a] & sets[b]) >= 75 * len(sets[a] | sets[b]) and group[a] != group[b]:
+                low, high = sorted((group[a], group[b]))
+                group |= {k: low for k, g in group.items() if g == high}
+    found = near.near_groups(spark.createDataFrame(rows, "doc_id long, text string").repartition(3)).collect()
+    assert len(set(group.values())) > 10
+    assert {r.doc_id: r.component_id for r in found} == group
+
+
 def test_exact_groups(docs, texts):
     groups: dict[str, list[int]] = {}
     for k, t in texts.items():
