@@ -9,6 +9,7 @@ import ahocorasick
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -23,6 +24,11 @@ PHRASE = 8
 REACH = PASSAGE - PHRASE + 1
 #: Snippets that share one automaton; those of one anchor stay together.
 SHARD = 5_000
+#: An anchor at more places than this is common: its passages are counted one
+#: by one, so that no task holds all its snippets.  The number rises with the
+#: corpus where needed to keep the list of common anchors to MOST_COMMON.
+COMMON = 2 * SHARD
+MOST_COMMON = 1_000_000
 
 
 def _slide(values: np.ndarray, width: int, pick: np.ufunc) -> np.ndarray:
@@ -161,20 +167,73 @@ def _locate_sorted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
         yield from locate(pa.Table.from_batches(held)).to_batches()
 
 
+def common_anchors(docs: DataFrame, found: Broadcast, most: int) -> np.ndarray:
+    """Hashes of the anchors at more than ``most`` places, of those that may repeat."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for whole in batches:
+            for batch in slices(whole, "text"):
+                words = find_words(batch.column("text"))
+                values, counts = np.unique(mix(anchors(words, word_hashes(words))[1]), return_counts=True)
+                again = found.value.may_repeat(values)
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(values[again].view(np.int64)), pa.array(counts[again])], ["hash", "places"]
+                )
+
+    counted = docs.select("text").mapInArrow(count, "hash long, places long").groupBy("hash").agg(F.sum("places").alias("places"))
+    return np.array([r.hash for r in counted.where(F.col("places") > most).collect()], np.int64).view(np.uint64)
+
+
+def common_passages(docs: DataFrame, common: np.ndarray) -> DataFrame:
+    """Recurring passages around common anchors: rows ``(content, start, end)``.
+
+    Each run of passage length whose smallest phrase is a common anchor is one
+    row.  Equal runs have equal anchors, so a run that is counted twice here
+    recurs, and no other can.
+    """
+    shared = docs.sparkSession.sparkContext.broadcast(common)
+
+    def runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for whole in batches:
+            for batch in slices(whole, "text"):
+                words = find_words(batch.column("text"))
+                hashes = word_hashes(words)
+                least = mix(_slide(window_hashes(hashes, PHRASE), REACH, np.minimum))
+                doc = np.repeat(np.arange(len(batch)), np.diff(words.first))
+                inside = doc[: len(least)] == doc[PASSAGE - 1 :][: len(least)]
+                at = np.flatnonzero(inside & np.isin(least, shared.value))
+                yield pa.RecordBatch.from_arrays(
+                    [
+                        pa.array(window_hashes(hashes, PASSAGE)[at].view(np.int64)),
+                        batch.column("content").take(pa.array(doc[at])),
+                        pa.array((at - words.first[doc[at]]).astype(np.int32)),
+                    ],
+                    ["run", "content", "start"],
+                )
+
+    found = stored(
+        docs.select("text", F.xxhash64("text").alias("content")).mapInArrow(runs, "run long, content long, start int"),
+        "passage-runs",
+    )
+    recurring = stored(found.groupBy("run").count().where("count > 1").select("run"), "passage-recurring")
+    return found.join(recurring, "run", "left_semi").select("content", "start", (F.col("start") + PASSAGE).alias("end"))
+
+
 def recurring_words(docs: DataFrame) -> DataFrame:
     """Rows ``(content, removed)``: by text hash, the runs of words to remove."""
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    found = repeated_hashes(
-        docs.select("text").mapInArrow(_anchor_hashes, "hash long, more boolean"), size // (3 * REACH)
-    )
+    expected = size // (3 * REACH)
+    found = repeated_hashes(docs.select("text").mapInArrow(_anchor_hashes, "hash long, more boolean"), expected)
     shared = docs.sparkSession.sparkContext.broadcast(found)
+    # A text has fewer anchors than bytes, so the list has at most MOST_COMMON entries.
+    common = common_anchors(docs, shared, max(COMMON, size // MOST_COMMON))
 
     def snippets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for whole in batches:
             for batch in slices(whole, "text"):
                 words = find_words(batch.column("text"))
                 at, values = anchors(words, word_hashes(words))
-                again = shared.value.may_repeat(mix(values))
+                again = shared.value.may_repeat(mix(values)) & ~np.isin(mix(values), common)
                 at, values = at[again], values[again]
                 doc = np.searchsorted(words.first, at, side="right") - 1
                 low = np.maximum(at - REACH + 1, words.first[doc])
@@ -198,15 +257,16 @@ def recurring_words(docs: DataFrame) -> DataFrame:
                     ["anchor", "content", "origin", "start", "end", "words"],
                 )
 
-    return (
+    removed = (
         docs.select("text", F.xxhash64("text").alias("content"), F.monotonically_increasing_id().alias("origin"))
         .mapInArrow(snippets, "anchor long, content long, origin long, start int, end int, words string")
         .repartition("anchor")
         .sortWithinPartitions("anchor")
         .mapInArrow(_locate_sorted, "content long, start int, end int")
-        .groupBy("content")
-        .agg(F.collect_set(F.struct("start", "end")).alias("removed"))
     )
+    if len(common):
+        removed = removed.unionByName(common_passages(docs, common))
+    return removed.groupBy("content").agg(F.collect_set(F.struct("start", "end")).alias("removed"))
 
 
 def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

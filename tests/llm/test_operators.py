@@ -128,7 +128,9 @@ def test_packing_round_trip(docs, texts):
     assert sorted(filled.values())[1:] == [64] * (len(filled) - 1)
 
 
-def test_passages_go_everywhere(docs, texts):
+@pytest.mark.parametrize("common", [passages.COMMON, 1, 2])
+def test_passages_go_everywhere(docs, texts, monkeypatch, common):
+    monkeypatch.setattr(passages, "COMMON", common)
     words = {k: WORD.findall(t or "") for k, t in texts.items()}
     runs = Counter(tuple(w[i : i + 35]) for w in words.values() for i in range(len(w) - 34))
     for r in passages.remove_passages(docs).collect():
