@@ -187,9 +187,10 @@ def common_anchors(docs: DataFrame, found: Broadcast, most: int) -> np.ndarray:
 def common_passages(docs: DataFrame, common: np.ndarray) -> DataFrame:
     """Recurring passages around common anchors: rows ``(content, start, end)``.
 
-    Each run of passage length whose smallest phrase is a common anchor is one
-    row.  Equal runs have equal anchors, so a run that is counted twice here
-    recurs, and no other can.
+    Runs of passage length whose smallest phrase is a common anchor are counted
+    by their hash.  Equal runs have equal anchors, so a run that is counted
+    twice here recurs, and no other can.  Runs that a task meets twice are
+    settled there; only one of them is sent on, for the other tasks.
     """
     shared = docs.sparkSession.sparkContext.broadcast(common)
 
@@ -202,21 +203,38 @@ def common_passages(docs: DataFrame, common: np.ndarray) -> DataFrame:
                 doc = np.repeat(np.arange(len(batch)), np.diff(words.first))
                 inside = doc[: len(least)] == doc[PASSAGE - 1 :][: len(least)]
                 at = np.flatnonzero(inside & np.isin(least, shared.value))
+                run, first, own, places = np.unique(
+                    window_hashes(hashes, PASSAGE)[at], return_index=True, return_inverse=True, return_counts=True
+                )
+                settled = at[places[own] > 1]
+                # Settled runs that begin at neighbouring words are one row.
+                new = np.ones(len(settled), dtype=bool)
+                new[1:] = (np.diff(settled) > 1) | (np.diff(doc[settled]) > 0)
+                start = np.concatenate([settled[new], at[first]])
+                last = np.concatenate([settled[np.append(new[1:], True)] if len(new) else settled, at[first]])
+                none = np.arange(len(start)) < new.sum()
                 yield pa.RecordBatch.from_arrays(
                     [
-                        pa.array(window_hashes(hashes, PASSAGE)[at].view(np.int64)),
-                        batch.column("content").take(pa.array(doc[at])),
-                        pa.array((at - words.first[doc[at]]).astype(np.int32)),
+                        pa.array(np.concatenate([np.zeros(new.sum(), np.int64), run.view(np.int64)]), mask=none),
+                        pa.array(np.concatenate([np.zeros(new.sum(), np.int64), places])),
+                        batch.column("content").take(pa.array(doc[start])),
+                        pa.array((start - words.first[doc[start]]).astype(np.int32)),
+                        pa.array((last - words.first[doc[start]] + PASSAGE).astype(np.int32)),
                     ],
-                    ["run", "content", "start"],
+                    ["run", "places", "content", "start", "end"],
                 )
 
     found = stored(
-        docs.select("text", F.xxhash64("text").alias("content")).mapInArrow(runs, "run long, content long, start int"),
+        docs.select("text", F.xxhash64("text").alias("content")).mapInArrow(
+            runs, "run long, places long, content long, start int, end int"
+        ),
         "passage-runs",
     )
-    recurring = stored(found.groupBy("run").count().where("count > 1").select("run"), "passage-recurring")
-    return found.join(recurring, "run", "left_semi").select("content", "start", (F.col("start") + PASSAGE).alias("end"))
+    sent, settled = found.where("run IS NOT NULL"), found.where("run IS NULL")
+    recurring = stored(sent.groupBy("run").agg(F.sum("places").alias("n")).where("n > 1").select("run"), "passage-recurring")
+    # What a task met twice is settled already.
+    single = sent.where("places = 1").join(recurring, "run", "left_semi")
+    return settled.unionByName(single.select(found.columns)).select("content", "start", "end")
 
 
 def recurring_words(docs: DataFrame) -> DataFrame:
