@@ -10,11 +10,14 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from seasonscope.llm.bloom import repeated_hashes
 from seasonscope.llm.store import stored
 from seasonscope.llm.words import window_hashes
 
-#: Lines of the shortest run that is deleted.
+#: Lines of the shortest run that is deleted whatever its words.
 RUN = 2
+#: Words from which a single line is a run of its own.
+LONG = 35
 
 
 def _lines(text: bytes) -> tuple[list[bytes], list[int]]:
@@ -24,35 +27,43 @@ def _lines(text: bytes) -> tuple[list[bytes], list[int]]:
 
 
 def _windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Each window of RUN lines with its fingerprint, the smallest line hash."""
+    """The hash of each single line and of each window of RUN lines.
+
+    ``own`` flags what is deleted if it occurs earlier: windows, long lines,
+    and lines of texts too short for a window.  Other lines only show where
+    such a line occurs first.
+    """
     for batch in batches:
-        docs, starts, prints, runs = [], [], [], []
+        docs, starts, sizes, owns, runs = [], [], [], [], []
         for k, text in enumerate(batch.column("text").cast(pa.binary())):
             lines, spoken = _lines(text.as_py() or b"")
             hashes = np.array([xxhash.xxh64_intdigest(lines[i].strip()) for i in spoken], np.uint64)
-            whole = window_hashes(hashes, RUN)
-            docs.append(np.full(len(whole), k))
-            starts.append(np.arange(len(whole), dtype=np.int32))
-            prints.append(np.min([hashes[i : len(whole) + i] for i in range(RUN)], axis=0))
-            runs.append(whole)
+            single = [len(spoken) < RUN or (len(lines[i]) >= 2 * LONG - 1 and len(lines[i].split()) >= LONG) for i in spoken]
+            for size, own in ((1, single), (RUN, [True] * max(0, len(spoken) - RUN + 1))):
+                docs.append(np.full(len(own), k))
+                starts.append(np.arange(len(own), dtype=np.int32))
+                sizes.append(np.full(len(own), size, np.int32))
+                owns.append(np.array(own, dtype=bool))
+                runs.append(window_hashes(hashes, size))
         if docs:
             yield pa.RecordBatch.from_arrays(
                 [
                     batch.column("doc_id").take(pa.array(np.concatenate(docs))),
                     pa.array(np.concatenate(starts)),
-                    pa.array(np.concatenate(prints).view(np.int64)),
+                    pa.array(np.concatenate(sizes)),
+                    pa.array(np.concatenate(owns)),
                     pa.array(np.concatenate(runs).view(np.int64)),
                 ],
-                ["doc_id", "start", "fingerprint", "run"],
+                ["doc_id", "start", "size", "own", "run"],
             )
 
 
 def _delete(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         counts, removed, kept = [], [], []
-        for text, starts in zip(batch.column("text").cast(pa.binary()), batch.column("starts")):
+        for text, runs in zip(batch.column("text").cast(pa.binary()), batch.column("runs")):
             lines, spoken = _lines(text.as_py() or b"")
-            gone = {spoken[s + i] for s in (starts.as_py() or ()) for i in range(RUN)}
+            gone = {spoken[r["start"] + i] for r in (runs.as_py() or ()) for i in range(r["size"])}
             counts.append(len(spoken))
             removed.append(len(gone))
             kept.append(b"\n".join(line for k, line in enumerate(lines) if k not in gone))
@@ -65,36 +76,44 @@ def _delete(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def remove_repeated_lines(docs: DataFrame) -> DataFrame:
     """Every document without the runs of lines that occur earlier.
 
-    Lines without words do not count and stay.  Each window of two lines
-    selects its smallest line hash as fingerprint, so equal runs share one.
-    Windows whose fingerprint has one position are done.  Around the others
-    the match is extended over the window, and each run is held against its
-    first occurrence, by doc_id and place; later ones are deleted, longer runs
-    window by window.  The first occurrence of a line always stays.
+    Lines without words do not count and stay.  A run has two lines or more,
+    or is one line of at least 35 words, or the only line of a text.  Each is
+    held against its first occurrence, by doc_id and place, anywhere in the
+    corpus; later ones are deleted, longer runs window by window.  The first
+    occurrence of a line always stays.
 
     Returns ``doc_id``, ``n_lines`` (with a word), ``n_removed`` and ``text``.
     NULL texts are empty.  Rows that repeat a doc_id are one document.
     """
     kind = docs.schema["doc_id"].dataType.simpleString()
     windows = stored(
-        docs.select("doc_id", "text").mapInArrow(_windows, f"doc_id {kind}, start int, fingerprint long, run long"),
+        docs.select("doc_id", "text").mapInArrow(_windows, f"doc_id {kind}, start int, size int, own boolean, run long"),
         "line-windows",
     )
     place = F.struct("doc_id", "start")
-    shared = stored(
-        windows.groupBy("fingerprint").agg(F.min(place).alias("a"), F.max(place).alias("b")).where("a < b").select("fingerprint"),
-        "line-fingerprints",
-    )
-    candidates = stored(windows.join(shared, "fingerprint", "left_semi").drop("fingerprint"), "line-candidates")
     first = stored(
-        candidates.groupBy("run").agg(F.min(place).alias("first"), F.max(place).alias("last")).where("first < last").drop("last"),
+        windows.groupBy("run")
+        .agg(F.min(place).alias("first"), F.max(F.when(F.col("own"), place)).alias("last"))
+        .where("first < last")
+        .drop("last"),
         "line-runs",
     )
-    later = candidates.join(first, "run").where(place > F.col("first"))
-    deleted = stored(later.groupBy("doc_id").agg(F.collect_set("start").alias("starts")), "line-deleted")
-    return (
-        docs.select(F.col("doc_id").alias("id"), "text")
-        .join(deleted, F.col("id").eqNullSafe(F.col("doc_id")), "left")
-        .select(F.col("id").alias("doc_id"), "text", "starts")
-        .mapInArrow(_delete, f"doc_id {kind}, n_lines long, n_removed long, text string")
-    )
+    later = windows.where("own").join(first, "run").where(place > F.col("first"))
+    deleted = stored(later.groupBy("doc_id").agg(F.collect_set(F.struct("start", "size")).alias("runs")), "line-deleted")
+    # Texts are joined with the list only if it may name them; the others need no shuffle.
+    listed = repeated_hashes(deleted.select(F.xxhash64("doc_id").alias("hash"), F.lit(True).alias("more")), deleted.count())
+    shared = docs.sparkSession.sparkContext.broadcast(listed)
+
+    def split(named: bool):
+        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                found = shared.value.may_repeat(batch.column("hash").to_numpy())
+                yield batch.filter(pa.array(found == named)).select(["id", "text"])
+
+        return docs.select(F.col("doc_id").alias("id"), "text", F.xxhash64("doc_id").alias("hash")).mapInArrow(run, f"id {kind}, text string")
+
+    runs = deleted.schema["runs"].dataType
+    changed = split(True).join(deleted, F.col("id").eqNullSafe(F.col("doc_id")), "left").select("id", "text", "runs")
+    rest = split(False).select("id", "text", F.lit(None).cast(runs).alias("runs"))
+    result = f"doc_id {kind}, n_lines long, n_removed long, text string"
+    return changed.unionByName(rest).withColumnRenamed("id", "doc_id").mapInArrow(_delete, result)

@@ -162,6 +162,16 @@ def test_later_line_runs_go(docs):
     assert kept[64] == ""
 
 
+def test_later_single_lines_go(spark):
+    """A long line between other neighbours and a text of one line are runs of their own."""
+    long, short = " ".join(f"l{k}" for k in range(35)), " ".join(f"s{k}" for k in range(34))
+    texts = [f"a\n{long}\nb", f"c\n{long} \nd", "only line", "only line", f"e\n{short}\nf", f"g\n{short}\nh", "e", "new", "new\ni"]
+    kept = ["c\nd", "", ""]
+    found = lines.remove_repeated_lines(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    assert {r.doc_id: r.text for r in found} == {**dict(enumerate(texts)), **dict(zip((1, 3, 6), kept))}
+    assert {r.doc_id: r.n_removed for r in found if r.n_removed} == {1: 1, 3: 1, 6: 1}
+
+
 def test_quality_counts(docs, texts):
     for r in quality.judge(docs).collect():
         own = WORD.findall(texts[r.doc_id] or "")
