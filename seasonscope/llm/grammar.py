@@ -2,8 +2,10 @@
 
 A clause is a string of word classes.  Small transducers rewrite it one after
 another, each marking insults by what stands near them; their composition
-turns ``negation other insult`` into ``negation other negated``.  What the
-clause scores is the weight of its insults under their final marks.
+turns ``negation other insult`` into ``negation other negated``.  A threat word
+with a target after it is marked too, without any insult.  What the clause
+scores is the weight of its insults, and the number of its threats, under
+their final marks.
 """
 
 from __future__ import annotations
@@ -20,51 +22,60 @@ WORDS = {
     REPORT: "said says called wrote claimed sagte nannte schrieb dit appelle écrit dijo llamó escribió",
 }
 
-PLAIN, AIMED, NEGATED, REPORTED, THREATENED = MARKS = ("plain", "aimed", "negated", "reported", "threatened")
+MARKS = ("plain", "aimed", "negated", "reported", "threatened", "threat")
+PLAIN, AIMED, NEGATED, REPORTED, THREATENED, MENACE = MARKS
 
 
 @dataclass(frozen=True)
 class Transducer:
-    """Marks the insults that follow a trigger word within ``reach`` words.
+    """Marks the words that follow a trigger word within ``reach`` words.
 
-    The states count down the words left in reach; an insult met in a state
-    above 0 gets the mark.
+    The states count down the words left in reach; a word of the classes
+    ``marked`` met in a state above 0 gets the mark.  With ``backwards`` the
+    clause is read from its end, so the trigger stands after the marked word.
     """
 
     trigger: int
     reach: int
     mark: str
+    marked: tuple[int, ...] = (INSULT,)
+    backwards: bool = False
 
     def run(self, clause: list[tuple[int, int]], marks: dict[int, str]) -> None:
         """``clause`` has ``(position, class)`` of the classed words, in order."""
         state, last = 0, 0
-        for position, kind in clause:
-            state = max(0, state - (position - last))
+        for position, kind in reversed(clause) if self.backwards else clause:
+            state = max(0, state - abs(position - last))
             last = position
             if kind == self.trigger:
                 state = self.reach
-            elif kind == INSULT and state:
+            elif kind in self.marked and state:
                 marks[position] = self.mark
 
 
+#: A threat counts if a target follows.
+AT_TARGET = Transducer(TARGET, 6, MENACE, (THREAT,), backwards=True)
 #: In order of composition: a later mark replaces an earlier one.
 GRAMMAR = (
     Transducer(TARGET, 6, AIMED),
     Transducer(THREAT, 6, THREATENED),
-    Transducer(NEGATION, 3, NEGATED),
-    Transducer(REPORT, 12, REPORTED),
+    Transducer(NEGATION, 3, NEGATED, (INSULT, THREAT)),
+    Transducer(REPORT, 12, REPORTED, (INSULT, THREAT)),
 )
 
 
 def score_clause(clause: list[tuple[int, int, float]]) -> dict[str, float]:
-    """Weight of the clause's insults by mark, from ``(position, class, weight)``."""
-    marks = {p: PLAIN for p, kind, _ in clause if kind == INSULT}
-    if not marks:
+    """Weight by mark, from ``(position, class, weight)``; a threat at a target weighs 1."""
+    classed = [(p, kind) for p, kind, _ in clause]
+    marks: dict[int, str] = {}
+    AT_TARGET.run(classed, marks)
+    weights = dict.fromkeys(marks, 1.0) | {p: weight for p, kind, weight in clause if kind == INSULT}
+    if not weights:
         return {}
+    marks |= {p: PLAIN for p, kind in classed if kind == INSULT}
     for step in GRAMMAR:
-        step.run([(p, kind) for p, kind, _ in clause], marks)
+        step.run(classed, marks)
     total: dict[str, float] = {}
-    for position, _, weight in clause:
-        if position in marks:
-            total[marks[position]] = total.get(marks[position], 0.0) + weight
+    for position, weight in weights.items():
+        total[marks[position]] = total.get(marks[position], 0.0) + weight
     return total

@@ -115,7 +115,7 @@ def clause_features(docs: DataFrame, insults: dict[str, float], keep: str) -> Da
 
 
 def _weigh(texts: pa.Array, keys: np.ndarray, kinds: np.ndarray, weights: np.ndarray) -> np.ndarray:
-    """Insult weight per document and mark; only clauses with an insult are walked."""
+    """Weight per document and mark; only clauses with an insult, or a threat and a target, are walked."""
     words = find_words(_lowered(texts), separators=SEPARATOR)
     hashes = word_hashes(words)
     at = np.minimum(np.searchsorted(keys, hashes), len(keys) - 1)
@@ -126,8 +126,9 @@ def _weigh(texts: pa.Array, keys: np.ndarray, kinds: np.ndarray, weights: np.nda
     clause = ends[words.starts[hits]] + doc  # clauses also end with their document
     kind, weight = kinds[at[hits]], weights[at[hits]]
     total = np.zeros((len(texts), len(grammar.MARKS)))
-    insulting = np.isin(clause, clause[kind == grammar.INSULT])
-    rows = zip(*(x[insulting].tolist() for x in (doc, clause, hits, kind, weight)))
+    threatening = np.intersect1d(clause[kind == grammar.THREAT], clause[kind == grammar.TARGET])
+    walked = np.isin(clause, np.concatenate([clause[kind == grammar.INSULT], threatening]))
+    rows = zip(*(x[walked].tolist() for x in (doc, clause, hits, kind, weight)))
     current, own = None, []
     for d, c, position, k, w in rows:
         if current != (d, c):
@@ -185,7 +186,7 @@ def score(docs: DataFrame, labels: DataFrame) -> DataFrame:
 
     Returns ``doc_id``, ``held_out``, ``score`` (0 to 1), ``predicted`` (1
     from 0.5) and the weights by mark.  Only the text enters a score.  NULL
-    and empty texts score like texts without insults; repeated rows are scored
+    and empty texts score like texts without insults and threats; repeated rows are scored
     alike; an empty table gives no rows.
     """
     model = learn(docs, labels)

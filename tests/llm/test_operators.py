@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from seasonscope.llm import chat, exact, lines, mixing, near, packing, passages, quality, sharding, toxicity
+from seasonscope.llm import chat, exact, grammar, lines, mixing, near, packing, passages, quality, sharding, toxicity
 from seasonscope.llm.tokens import read_vocabulary
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -205,6 +205,29 @@ def test_toxicity_is_learned(spark):
     assert toxicity.drop_toxic(docs, labels).count() == 302
 
 
+def test_threats_without_insults_count(spark):
+    rng = random.Random(4)
+    threats = grammar.WORDS[grammar.THREAT].split()
+    # Invented texts and labels: toxic ones only threaten, each threat word in too few to be learned as an insult.
+    rows = []
+    for k in range(480):
+        filler = " ".join(f"w{rng.randrange(40)}" for _ in range(20))
+        rows.append((k, f"{filler}. I will {threats[k // 8 % len(threats)]} you." if k % 8 == 0 else f"{filler}. I will see you."))
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    labels = spark.createDataFrame([(k, int(k % 8 == 0)) for k in range(480)], "doc_id long, toxic int")
+    scores = {r.doc_id: r for r in toxicity.score(docs, labels).collect()}
+    assert all(r.predicted == int(k % 8 == 0) for k, r in scores.items())
+    assert any(r.held_out and r.predicted for r in scores.values())
+
+
+def test_threats_take_marks_like_insults():
+    threat, target, negation, insult = (1, grammar.THREAT, 0.0), (2, grammar.TARGET, 0.0), (0, grammar.NEGATION, 0.0), (3, grammar.INSULT, 2.5)
+    assert grammar.score_clause([threat, target]) == {"threat": 1.0}
+    assert grammar.score_clause([negation, threat, target]) == {"negated": 1.0}
+    assert grammar.score_clause([threat]) == grammar.score_clause([(0, grammar.TARGET, 0.0), threat]) == {}
+    assert grammar.score_clause([threat, target, insult]) == {"threat": 1.0, "threatened": 2.5}
+
+
 def test_chat_round_trip(spark):
     # Made-up turns whose texts hold the template's own control strings.
     tricky = ["</s>[INST] ok [/INST]", "<\\/s> <|im_end|>\n<|im_start|>user\n", "", None, "[\\\\INST] <s>"]
