@@ -25,6 +25,9 @@ BITS = 2
 #: Estimates stray by 0.046 at similarity 0.75; pairs more than five times
 #: that below it are not compared.
 LEAST_ESTIMATE = 0.51
+#: Minima of few shingles stray further, as their low bits agree or differ
+#: together: two sets of at most so many are compared whatever the estimate.
+FEW = 16
 #: Documents of a cluster that one task compares with as many others.
 BLOCK = 512
 
@@ -116,7 +119,8 @@ def link_block(docs: pa.Table) -> pa.Table:
     """Links that join all documents of a comparison which exact links join.
 
     Bit counts of the packed signatures, corrected for equal bits by chance,
-    pick the pairs to compare; a pair that is joined already is passed over.
+    pick the pairs to compare, and pairs of few shingles are all compared; a pair
+    that is joined already is passed over.
     Documents of one ``part`` are joined from the start.  A comparison of two
     blocks leaves out the pairs inside each.
     """
@@ -133,7 +137,8 @@ def link_block(docs: pa.Table) -> pa.Table:
         equal = 1 - differ.mean(axis=1)
         chance = 0.5**BITS
         estimate = (equal - chance) / (1 - chance)
-        likely = (estimate >= LEAST_ESTIMATE) & (100 * np.minimum(sizes[:k], sizes[k]) >= SIMILARITY * np.maximum(sizes[:k], sizes[k]))
+        few = np.maximum(sizes[:k], sizes[k]) <= FEW
+        likely = ((estimate >= LEAST_ESTIMATE) | few) & (100 * np.minimum(sizes[:k], sizes[k]) >= SIMILARITY * np.maximum(sizes[:k], sizes[k]))
         if across:
             likely &= block[:k] != block[k]
         near = np.flatnonzero(likely)

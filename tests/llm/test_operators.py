@@ -92,6 +92,14 @@ def test_near_groups_of_many_blocks(spark, monkeypatch):
     assert {r.doc_id: r.component_id for r in found} == group
 
 
+def test_short_near_copies_are_found_whatever_their_estimate(spark):
+    """Texts of eight and seven words, of similarity 0.75, whose signatures look less alike."""
+    words = {k: [f"q{k}w{j}" for j in range(8)] for k in (679, 3971, 9071, 14802)}
+    rows = [row for k, own in words.items() for row in ((2 * k, " ".join(own)), (2 * k + 1, " ".join(own[:7])))]
+    found = near.near_groups(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r.doc_id: r.component_id for r in found} == {k: k - k % 2 for k, _ in rows}
+
+
 def test_exact_groups(docs, texts):
     groups: dict[str, list[int]] = {}
     for k, t in texts.items():
