@@ -1,4 +1,4 @@
-"""Remove passages that recur anywhere in the corpus, with phrase automata."""
+"""Remove passages that recur anywhere in the corpus, found by hashes around anchor phrases."""
 
 from __future__ import annotations
 
