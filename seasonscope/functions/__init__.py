@@ -22,6 +22,7 @@ from seasonscope.functions.numeric import (
     safe_ratio,
     scale_exact,
     trim_space,
+    whole_hundredths,
 )
 from seasonscope.functions.yearweek import (
     digits_to_int,
@@ -64,6 +65,7 @@ __all__ = [
     "trim_space",
     "week_number",
     "week_part",
+    "whole_hundredths",
     "year_lower_bound",
     "year_number",
     "year_part",

@@ -138,6 +138,15 @@ def decimal_units(c) -> Column:
     return (exact * F.lit(Decimal(10**10))).cast("decimal(24,0)")
 
 
+def whole_hundredths(c) -> Column:
+    """The value in hundredths as a long, if it is a whole number of them and
+    below ten million either way; else NULL.  Billions of such values add up
+    without overflow."""
+    x = as_col(c)
+    cents = F.rint(x * F.lit(100.0))
+    return F.when((F.abs(x) < F.lit(1e7)) & (cents / F.lit(100.0) == x), cents.cast("long"))
+
+
 def div_round_half_away(num, den) -> Column:
     """Whole ``num / den`` rounded half away from zero, exactly (longs or
     decimals without places in, long out)."""

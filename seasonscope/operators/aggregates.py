@@ -22,6 +22,7 @@ from seasonscope.functions import (
     round_mean_half_up,
     series_key,
     week_part,
+    whole_hundredths,
 )
 
 SERIES = ("regionid", "product")
@@ -170,14 +171,15 @@ def ratio_to_rounded_mean(
     df: DataFrame, keys: Sequence[str] = SERIES, value: str = "qty"
 ) -> DataFrame:
     """``avg_qty`` = whole-number series mean (halves up, as a double);
-    ``ratio = floor(100 * qty / avg_qty + 0.5) / 100``, NULL when ``avg_qty``
-    is 0 or NULL or ``qty`` is NULL."""
+    ``ratio = floor(100 * (qty / avg_qty) + 0.5) / 100``, NULL when ``avg_qty``
+    is 0 or NULL or ``qty`` is NULL.  The division comes first, so 57 over a
+    mean of 200 gives 0.28."""
     means = df.groupBy(*keys).agg(round_mean_half_up(value).cast("double").alias("avg_qty"))
     joined = join_series_values(df, means, keys)
     q, a = F.col(value), F.col("avg_qty")
     ratio = F.when(
         q.isNotNull() & a.isNotNull() & (a != F.lit(0)),
-        F.floor(F.lit(100.0) * q / a + F.lit(0.5)).cast("double") / F.lit(100.0),
+        F.floor(F.lit(100.0) * (q / a) + F.lit(0.5)).cast("double") / F.lit(100.0),
     )
     return joined.withColumn("ratio", ratio)
 
@@ -187,22 +189,29 @@ def ratio_to_mean(df: DataFrame, keys: Sequence[str] = SERIES, value: str = "qty
     digits, 1 when ``avg_qty`` is 0, NULL when ``qty`` is NULL.
 
     Both roundings are half away from zero on the exact decimal values, so
-    1.005 gives 1.01 whatever its binary form.  Series that hold a value of
-    1e14 or more are computed in doubles.
+    1.005 gives 1.01 whatever its binary form.  Quantities in whole hundredths
+    are added and divided as longs, only finer or very large ones as decimals.
+    Series that hold a value of 1e14 or more are computed in doubles.
     """
-    units, x = decimal_units(value), F.col(value)
-    total, n = F.sum(units), F.count(x)
+    x = F.col(value)
+    cents = whole_hundredths(value)
+    finer = F.when(cents.isNull(), decimal_units(value))
+    n, zero = F.count(x), F.lit(Decimal(0))
+    total = (
+        F.coalesce(F.sum(cents).cast("decimal(20,0)"), zero) * F.lit(Decimal(10**8)) + F.coalesce(F.sum(finer), zero)
+    ).cast("decimal(36,0)")
     exact_mean = F.when(n > 0, div_round_half_away(total, n.cast("decimal(20,0)") * F.lit(Decimal(10**8))))
     means = df.groupBy(*keys).agg(
-        F.when(n == F.count(units), exact_mean).alias("__avg_h"), F.round(F.avg(x), 2).alias("__avg")
+        F.when(n == F.count(cents) + F.count(finer), exact_mean).alias("__avg_h"), F.round(F.avg(x), 2).alias("__avg")
     )
     joined = join_series_values(df, means, keys)
     a = F.col("__avg_h")
     avg = F.when(a.isNotNull(), a / F.lit(100.0)).otherwise(F.col("__avg"))
-    exact_ratio = div_round_half_away(units, a.cast("decimal(20,0)") * F.lit(Decimal(10**6)))
+    exact_ratio = div_round_half_away(decimal_units(value), a.cast("decimal(20,0)") * F.lit(Decimal(10**6)))
     ratio_h = (
         F.when(x.isNull(), F.lit(None).cast("long"))
         .when(avg == F.lit(0), F.lit(100).cast("long"))
+        .when(a.isNotNull() & cents.isNotNull(), div_round_half_away(cents * 100, a))
         .when(a.isNotNull(), exact_ratio)
         .otherwise(F.round(x / avg * F.lit(100.0)).try_cast("long"))
     )

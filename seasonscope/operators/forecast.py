@@ -72,11 +72,6 @@ def split_by_time(df: DataFrame, split: str = "split") -> tuple[DataFrame, DataF
     return df.where(F.col(split) == "train"), df.where(F.col(split) == "test")
 
 
-def split_at_cutoff(df: DataFrame, cutoff: str, time: str = "yearweek") -> tuple[DataFrame, DataFrame]:
-    """``(train, test)``: year-weeks up to ``cutoff`` as text, and after it."""
-    return df.where(F.col(time) <= F.lit(cutoff)), df.where(F.col(time) > F.lit(cutoff))
-
-
 def feature_array(features: Sequence[str] = FEATURES, out: str = "features"):
     """The features as an ``array<double>`` in model order."""
     return F.array(*[F.col(c).cast("double") for c in features]).alias(out)
@@ -263,11 +258,14 @@ def tree_rules(
             path.append(cond)
             continue
         m = _LEAF.match(line)
-        if m:
-            level = _indent_level(m.group(1))
-            del path[level:]
-            rule = " AND ".join(path) if path else "TRUE"
-            rows.append((len(rows) + 1, len(path), rule, float(m.group(2))))
+        if not m:
+            if line.strip():
+                raise ValueError(f"cannot read this line of the fitted tree: {line!r}")
+            continue
+        level = _indent_level(m.group(1))
+        del path[level:]
+        rule = " AND ".join(path) if path else "TRUE"
+        rows.append((len(rows) + 1, len(path), rule, float(m.group(2))))
     return spark.createDataFrame(rows, "leaf INT, depth INT, rule STRING, prediction DOUBLE")
 
 

@@ -1,4 +1,4 @@
-"""Sorted reports and top-n extracts."""
+"""Top-n extracts."""
 
 from __future__ import annotations
 
@@ -8,16 +8,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def sort_report(df: DataFrame, by: Sequence[str | Column]) -> DataFrame:
-    """Global ascending sort on one or more columns (a range-partitioned sort)."""
-    return df.orderBy(*by)
-
-
-def first_rows(df: DataFrame, n: int = 20, by: Sequence[str | Column] | None = None) -> DataFrame:
-    """The first ``n`` rows, sorted by ``by`` when given (a distributed top-n)."""
-    return (df.orderBy(*by) if by else df).limit(n)
-
-
 def top_rows(
     df: DataFrame,
     n: int,

@@ -19,9 +19,22 @@ from pyspark.sql import functions as F
 
 from seasonscope.functions.yearweek import is_six_digits
 from seasonscope.operators import aggregates as agg
-from seasonscope.operators import cleaning, filters, forecast, joins, reports, series
+from seasonscope.operators import cleaning, filters, forecast, id_repair, joins, reports, series
 from seasonscope.operators.series_blocks import DEFAULT_LAYOUT, SeriesLayout, evaluate_series
-from seasonscope.plans import exports, outlook, profiles, promotions, quality
+from seasonscope.plans import (
+    borrowed,
+    discounts,
+    evenly_spaced,
+    exports,
+    hierarchy,
+    outlook,
+    profiles,
+    promotions,
+    quality,
+    refresh,
+    sql_reports,
+)
+from seasonscope.plans import level_shifts as shifts
 from seasonscope.plans import seasonality as sz
 from seasonscope.sources.jdbc import read_jdbc_ranges
 from seasonscope.sources.tables import read_table, write_and_reload, write_table
@@ -474,9 +487,109 @@ def promotion_payoff(spark: SparkSession, tables: str) -> DataFrame:
     return promotions.promotion_payoff(_promo(spark, tables), read_table(spark, tables, "item_prices"))
 
 
+def promoted_together(spark: SparkSession, tables: str, min_support: float = 0.0002) -> DataFrame:
+    """Sets of products that stores promote in the same week, with support and lift."""
+    baskets = _result(spark, promotions.promotion_baskets(_promo(spark, tables)), None, "promotion-baskets")
+    return promotions.promoted_together(baskets, min_support)
+
+
+def discount_response(spark: SparkSession, tables: str) -> DataFrame:
+    """Per product group, how strongly sales respond to the size of a discount."""
+    return discounts.discount_response(_promo(spark, tables))
+
+
+def _stored_index(spark: SparkSession, sales: DataFrame) -> DataFrame:
+    return _result(spark, sz.seasonality_moving_average(sales), None, "index")
+
+
+def level_shifts(spark: SparkSession, tables: str) -> DataFrame:
+    """Weeks in which a series' sales moved lastingly to another level."""
+    sales = _sales(spark, tables)
+    return shifts.level_shifts(shifts.deseasonalised(sales, _stored_index(spark, sales)))
+
+
+def short_series_seasonality(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
+    """The typical index of the product group for series too short for their own."""
+    sales, groups = _sales(spark, tables), borrowed.product_groups(_promo(spark, tables))
+    groups = _result(spark, groups, None, "product-groups")
+    donors = borrowed.donor_weeks(sz.seasonality_moving_average(sales), groups)
+    donors = _result(spark, donors, None, "donor-weeks")
+    return _result(spark, borrowed.short_series_seasonality(sales, groups, donors), output, "short-series-index")
+
+
+def fill_missing_weeks(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
+    """Every series with a row for each calendar week, gaps interpolated."""
+    clean, _, _ = quality.consolidate_weeks(_sales(spark, tables))
+    return _result(spark, evenly_spaced.fill_missing_weeks(clean), output, "filled-weeks")
+
+
+def trend_season_forecast(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
+    """The next 52 weeks of every series with two years of sales, by exponential smoothing."""
+    clean, _, _ = quality.consolidate_weeks(_sales(spark, tables))
+    return _result(spark, evenly_spaced.trend_season_forecast(clean), output, "trend-season-forecast")
+
+
+def reconciled_forecast(
+    spark: SparkSession, tables: str, last_week: str = FORECAST_CUTOFF, output: str | None = None
+) -> DataFrame:
+    """Next year's weekly sales of items, groups, stores and the chain, which add up."""
+    sales = _result(spark, hierarchy.node_sales(_promo(spark, tables), last_week), None, "node-sales")
+    index = _result(spark, hierarchy.node_index(sales), None, "node-index")
+    base = _result(spark, hierarchy.base_forecasts(sales, index, last_week), None, "node-forecasts")
+    fitted = _result(spark, hierarchy.fit_subtrees(base), None, "node-fits")
+    return _result(spark, hierarchy.share_differences(fitted), output, "reconciled-forecast")
+
+
+def seasonality_refresh(
+    spark: SparkSession, tables: str, stores: str = "0", first_week: str = "201701", folder: str | None = None
+) -> DataFrame:
+    """The stored seasonality index after a delivery of further sales.
+
+    The delivery holds the sales from ``first_week`` on of the stores whose id
+    ends in ``stores``; the index of all other sales is stored first.
+    ``refreshed`` marks the series that the delivery touched; only they are
+    computed again.
+    """
+    sales, folder = _sales(spark, tables), folder or fresh_folder(spark, "seasonality-layers")
+    delivered = F.coalesce(F.col("regionid").endswith(stores) & (F.col("yearweek") >= first_week), F.lit(False))
+    known = sales.where(~delivered)
+    refresh.start_index(folder, known)
+    refresh.add_delivery(spark, folder, 1, sales.where(delivered), known)
+    index = refresh.current_index(spark, folder)
+    return index.withColumn("refreshed", F.col("delivery") == 1).drop("delivery")
+
+
+def sales_sql_report(
+    spark: SparkSession, tables: str, query: str = sql_reports.YEARLY_GROWTH, output: str | None = None
+) -> DataFrame:
+    """What an SQL text selects from ``selloutTable`` (sales) and ``mstTable`` (stores);
+    by default each store's yearly sales against the year before."""
+    stores = read_table(spark, tables, "region_master")
+    return _result(spark, sql_reports.sales_sql_report(spark, _sales(spark, tables), stores, query), output, "sql-report")
+
+
 # Cleaning and filters -----------------------------------------------------------------
 
 
+def product_id_repair(spark: SparkSession, tables: str, target: str | None = None) -> DataFrame:
+    """Sales with mistyped product ids repaired against the product master.
+
+    Writes the table ``repaired`` (each such id with its replacement) and
+    ``review`` (ids that stay unclear or unknown) under ``target``.
+    """
+    root = target or fresh_folder(spark, "product-ids")
+    sales, master = _sales(spark, tables), read_table(spark, tables, "product_master")
+    matches = id_repair.match_ids(
+        sales.select(F.col("product").alias("id")), master.select(F.col("product_id").alias("id"))
+    )
+    matches = write_and_reload(spark, matches, f"{root}/matches")
+    write_table(matches.where("status = 'repaired'").select("id", "match"), f"{root}/repaired")
+    write_table(matches.where("status IN ('unclear', 'unknown')").select("id", "status"), f"{root}/review")
+    return id_repair.apply_matches(sales, "product", matches).select(
+        "regionid", "product", "yearweek", "qty", "product_sold", "status"
+    )
+
+
 def project_sales(spark: SparkSession, tables: str, label: str = "test") -> DataFrame:
     """Raw sales in the working shape with a series key and a constant label."""
     return cleaning.project_sales(_sales(spark, tables), label)

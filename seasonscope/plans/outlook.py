@@ -7,6 +7,8 @@ they read it twice; callers store it first so that its windows run once.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -25,7 +27,12 @@ def sales_until(sales: DataFrame, last_week: str) -> DataFrame:
 
 
 def series_levels(
-    sales: DataFrame, index: DataFrame, last_week: str, recent: int = 17, cap: float = 700000
+    sales: DataFrame,
+    index: DataFrame,
+    last_week: str,
+    recent: int = 17,
+    cap: float = 700000,
+    keys: Sequence[str] = SERIES,
 ) -> DataFrame:
     """Per series, its deseasonalised ``level`` and plain ``flat`` mean over the
     last ``recent`` kept rows.
@@ -35,43 +42,52 @@ def series_levels(
     anything is shuffled, so a very long series is no burden.
     """
     kept = cap_values(filter_valid_weeks(sales_until(sales, last_week)), cap)
-    newest = Window.partitionBy(*SERIES).orderBy(F.desc_nulls_last("yearweek"), F.desc_nulls_last("qty"))
+    newest = Window.partitionBy(*keys).orderBy(F.desc_nulls_last("yearweek"), F.desc_nulls_last("qty"))
     last_rows = (
-        kept.select(*SERIES, "yearweek", "qty", F.row_number().over(newest).alias("rank"))
+        kept.select(*keys, "yearweek", "qty", F.row_number().over(newest).alias("rank"))
         .where(F.col("rank") <= recent)
         .withColumn("week", week_part("yearweek"))
     )
-    rows = join_series_values(last_rows, index.select(*SERIES, "week", "avg_ratio"), (*SERIES, "week"))
+    rows = join_series_values(last_rows, index.select(*keys, "week", "avg_ratio"), (*keys, "week"))
     counted = F.col("qty").isNotNull() & F.col("avg_ratio").isNotNull()
     qty, ratio = F.when(counted, F.col("qty")), F.when(counted, F.col("avg_ratio"))
     year_before = f"{int(last_week[:4]) - 1:04d}{last_week[4:]}"
     return (
-        rows.groupBy(*SERIES)
+        rows.groupBy(*keys)
         .agg(F.max("yearweek").alias("newest"), F.try_divide(F.sum(qty), F.sum(ratio)).alias("level"), F.avg(qty).alias("flat"))
         .where(F.col("newest") > year_before)
         .drop("newest")
     )
 
 
-def _forecast(sales: DataFrame, index: DataFrame, last_week: str) -> DataFrame:
+def _forecast(
+    sales: DataFrame, index: DataFrame, last_week: str, cap: float = 700000, keys: Sequence[str] = SERIES
+) -> DataFrame:
     year, week = int(last_week[:4]), last_week[4:]
     coming = F.when(F.col("week") > week, F.lit(f"{year:04d}")).otherwise(F.lit(f"{year + 1:04d}"))
     weeks = index.where(F.col("week").between("01", "52")).select(
-        *SERIES, F.concat(coming, "week").alias("yearweek"), F.col("avg_ratio").alias("seasonal_index")
+        *keys, F.concat(coming, "week").alias("yearweek"), F.col("avg_ratio").alias("seasonal_index")
     )
-    rows = join_series_values(weeks, series_levels(sales, index, last_week))
+    rows = join_series_values(weeks, series_levels(sales, index, last_week, cap=cap, keys=keys), keys)
     return rows.withColumn("forecast", F.col("level") * F.col("seasonal_index"))
 
 
-def seasonal_sales_forecast(sales: DataFrame, index: DataFrame, last_week: str = "201752") -> DataFrame:
+def seasonal_sales_forecast(
+    sales: DataFrame,
+    index: DataFrame,
+    last_week: str = "201752",
+    cap: float = 700000,
+    keys: Sequence[str] = SERIES,
+) -> DataFrame:
     """Forecast per series and week 01 to 52 of its index: level times index.
 
     ``index`` is the moving-average seasonality of ``sales_until(sales,
     last_week)``.  Each week stands for its first occurrence after
     ``last_week``; missing weeks are not filled and negative forecasts stay.
+    ``keys`` are the columns that make a series.
     """
-    return _forecast(sales, index, last_week).select(
-        *SERIES, "yearweek", "seasonal_index", "level", "forecast"
+    return _forecast(sales, index, last_week, cap, keys).select(
+        *keys, "yearweek", "seasonal_index", "level", "forecast"
     )
 
 

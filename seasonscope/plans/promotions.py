@@ -1,7 +1,8 @@
-"""Whether promotions paid: sales and revenue of promotion weeks against others."""
+"""Whether promotions paid, and which products stores promote together."""
 
 from __future__ import annotations
 
+from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -31,3 +32,37 @@ def promotion_payoff(promo: DataFrame, prices: DataFrame) -> DataFrame:
         F.avg(F.when(plain, F.col("revenue"))).alias("plain_revenue"),
     )
     return out.withColumn("revenue_gain", F.col("promo_rows") * (F.col("promo_revenue") - F.col("plain_revenue")))
+
+
+def promotion_baskets(promo: DataFrame) -> DataFrame:
+    """The distinct ``products`` with promotion flag ``Y`` of each store and year-week."""
+    promoted = promo.where("promotion = 'Y' AND yearweek IS NOT NULL AND product IS NOT NULL")
+    return promoted.groupBy("regionid", "yearweek").agg(F.collect_set("product").alias("products")).select("products")
+
+
+def promoted_together(baskets: DataFrame, min_support: float = 0.0002) -> DataFrame:
+    """Sets of two or more products that stand together in many baskets.
+
+    Returns every set, of any size, in at least ``min_support`` of all baskets:
+    its ``products`` in order, ``n_baskets``, their share ``support``, and
+    ``lift``, the support over what independent products would have.  The search
+    deals the baskets out by product and grows a prefix tree per task.
+    ``baskets`` is read several times; callers store it first.
+    """
+    n = baskets.count()
+    found = FPGrowth(itemsCol="products", minSupport=min_support).fit(baskets).freqItemsets
+    sets = found.select(F.array_sort("items").alias("products"), F.col("freq").alias("n_baskets"))
+    single = sets.where(F.size("products") == 1).select(
+        F.element_at("products", 1).alias("product"), (F.col("n_baskets") / n).alias("own_support")
+    )
+    # Every product of a frequent set is frequent itself, so each has a support.
+    expected = (
+        sets.where(F.size("products") > 1)
+        .select("products", "n_baskets", F.explode("products").alias("product"))
+        .join(single, "product")
+        .groupBy("products", "n_baskets")
+        .agg(F.sort_array(F.collect_list("own_support")).alias("supports"))
+    )
+    support = F.col("n_baskets") / n
+    chance = F.aggregate("supports", F.lit(1.0), lambda product, x: product * x)
+    return expected.select("products", "n_baskets", support.alias("support"), (support / chance).alias("lift"))

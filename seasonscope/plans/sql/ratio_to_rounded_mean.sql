@@ -10,5 +10,5 @@ WITH s AS (
 )
 SELECT regionid, product, yearweek, qty, avg_qty,
        CASE WHEN qty IS NULL OR avg_qty IS NULL OR avg_qty = 0 THEN NULL
-            ELSE floor(100.0 * qty / avg_qty + 0.5) / 100.0 END AS ratio
+            ELSE floor(100.0 * (qty / avg_qty) + 0.5) / 100.0 END AS ratio
 FROM m

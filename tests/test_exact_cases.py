@@ -108,6 +108,18 @@ def test_ratios_to_means(spark):
     assert [r["ratio"] for r in w3z] == [1.0, 1.0]
 
 
+def test_ratio_to_rounded_mean_divides_first(spark):
+    rows = agg.ratio_to_rounded_mean(one_series(spark, [57, 343])).collect()
+    assert sorted((r["avg_qty"], r["ratio"]) for r in rows) == [(200.0, 0.28), (200.0, 1.72)]
+
+
+def test_mean_of_coarse_and_fine_quantities(spark):
+    # 0.01 is a whole hundredth; 0.00001 and 20,000,000 are added as decimals
+    rows = agg.ratio_to_mean(one_series(spark, [0.01, 0.00001, 20_000_000.0, -7.25])).collect()
+    assert {r["avg_qty"] for r in rows} == {4999998.19}
+    assert sorted(r["ratio"] for r in rows) == [0.0, 0.0, 0.0, 4.0]
+
+
 def test_decimal_ties_round_up(spark):
     # mean 1.005 exactly: rounds to 1.01 in decimal arithmetic
     r = agg.ratio_to_mean(one_series(spark, [1.00, 1.01])).collect()
