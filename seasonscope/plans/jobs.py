@@ -31,7 +31,6 @@ from seasonscope.plans import (
     profiles,
     promotions,
     quality,
-    refresh,
     sql_reports,
 )
 from seasonscope.plans import level_shifts as shifts
@@ -540,25 +539,6 @@ def reconciled_forecast(
     return _result(spark, hierarchy.share_differences(fitted), output, "reconciled-forecast")
 
 
-def seasonality_refresh(
-    spark: SparkSession, tables: str, stores: str = "0", first_week: str = "201701", folder: str | None = None
-) -> DataFrame:
-    """The stored seasonality index after a delivery of further sales.
-
-    The delivery holds the sales from ``first_week`` on of the stores whose id
-    ends in ``stores``; the index of all other sales is stored first.
-    ``refreshed`` marks the series that the delivery touched; only they are
-    computed again.
-    """
-    sales, folder = _sales(spark, tables), folder or fresh_folder(spark, "seasonality-layers")
-    delivered = F.coalesce(F.col("regionid").endswith(stores) & (F.col("yearweek") >= first_week), F.lit(False))
-    known = sales.where(~delivered)
-    refresh.start_index(folder, known)
-    refresh.add_delivery(spark, folder, 1, sales.where(delivered), known)
-    index = refresh.current_index(spark, folder)
-    return index.withColumn("refreshed", F.col("delivery") == 1).drop("delivery")
-
-
 def sales_sql_report(
     spark: SparkSession, tables: str, query: str = sql_reports.YEARLY_GROWTH, output: str | None = None
 ) -> DataFrame:

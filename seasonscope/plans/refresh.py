@@ -49,3 +49,11 @@ def current_index(spark: SparkSession, folder: str) -> DataFrame:
     layers = spark.read.schema(f"{INDEX}, delivery INT").parquet(f"{folder}/index")
     latest = layers.groupBy(*SERIES).agg(F.max("delivery").alias("latest"))
     return join_series_values(layers, latest).where("delivery = latest").drop("latest")
+
+
+def refresh_index(spark: SparkSession, known: DataFrame, delivery: DataFrame, folder: str) -> DataFrame:
+    """Store the index of the ``known`` sales, take in one delivery, and return the
+    index, with ``refreshed`` for the series that the delivery touched."""
+    start_index(folder, known)
+    add_delivery(spark, folder, 1, delivery, known)
+    return current_index(spark, folder).withColumn("refreshed", F.col("delivery") == 1).drop("delivery")

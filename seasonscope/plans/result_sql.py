@@ -29,7 +29,6 @@ _SEASONALITY = {
     "band_clamp_report": seasonality.BAND_CLAMP_REPORT_SQL,
     "refined_group_seasonality": seasonality.REFINED_GROUP_SEASONALITY_SQL,
     "seasonal_sales_forecast": outlook.SEASONAL_SALES_FORECAST_SQL,
-    "seasonality_refresh": seasonality.SEASONALITY_REFRESH_SQL,
     "seasonal_forecast_backtest": outlook.SEASONAL_FORECAST_BACKTEST_SQL,
 }
 

@@ -310,14 +310,6 @@ FROM trend WHERE n >= 17
 GROUP BY 1, 2, 3
 """
 
-SEASONALITY_REFRESH_SQL = f"""
-SELECT s.*, EXISTS (
-  SELECT 1 FROM weekly_sales d WHERE d.regionid = s.regionid AND d.product IS NOT DISTINCT FROM s.product
-    AND d.regionid LIKE '%0' AND d.yearweek >= '201701'
-) AS refreshed
-FROM ({SEASONALITY_MOVING_AVERAGE_SQL}) s
-"""
-
 SEASONALITY_TWO_PRODUCTS_SQL = SEASONALITY_MOVING_AVERAGE_SQL.replace(
     f"FROM weekly_sales WHERE {_VALID_WEEK}",
     f"FROM weekly_sales WHERE product IN ('P000001', 'P000002') AND {_VALID_WEEK}",
