@@ -6,7 +6,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from seasonscope.llm import exact, lines, mixing, near, packing, passages, quality, sharding, toxicity
+from seasonscope.llm import (
+    compression,
+    exact,
+    lines,
+    mixing,
+    near,
+    packing,
+    passages,
+    quality,
+    sharding,
+    toxicity,
+    whitening,
+)
 from seasonscope.sources.tables import read_table
 
 
@@ -78,3 +90,15 @@ def passages_removed(spark: SparkSession, tables: str) -> DataFrame:
     return passages.remove_passages(read_table(spark, tables, "documents")).select(
         "doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256")
     )
+
+
+def quality_scores(spark: SparkSession, tables: str) -> DataFrame:
+    """Quality score of every document, learned from the table of labels."""
+    return compression.score(read_table(spark, tables, "documents"), read_table(spark, tables, "labels"))
+
+
+def whitened_embeddings(spark: SparkSession, tables: str) -> DataFrame:
+    """The four leading whitened components of every usable embedding."""
+    rows = whitening.whiten(read_table(spark, tables, "embeddings"))
+    # Past some 100 million vectors an exact deviation can exceed a long; it is NULL then.
+    return rows.withColumn("deviation", F.col("deviation").try_cast("long"))
