@@ -10,8 +10,9 @@ from seasonscope.llm.store import stored
 
 def _star(links: DataFrame, every: DataFrame) -> DataFrame:
     """Link the ends ``v`` of ``links`` to the smallest neighbour that ``every`` has of ``u``."""
-    least = every.groupBy("u").agg(F.min("v").alias("least"))
-    return links.join(least.withColumn("least", F.least("u", "least")), "u")
+    least = every.groupBy("u").agg(F.least("u", F.min("v")).alias("least"))
+    # Joined with a stored table, a node with very many neighbours is split over tasks.
+    return links.join(stored(least, "least-neighbours"), "u")
 
 
 def connected_components(links: DataFrame) -> DataFrame:

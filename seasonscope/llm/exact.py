@@ -49,6 +49,8 @@ def copy_groups(docs: DataFrame) -> DataFrame:
         .groupBy("digest")
         .agg(F.min("doc_id").alias("keep_id"), F.count(F.lit(1)).alias("group_size"))
     )
+    # Joined with a stored table, a text with very many copies is split over tasks.
+    groups = stored(groups, "exact-groups")
     single = rows.where("NOT repeated").select(
         "doc_id", F.col("doc_id").alias("keep_id"), F.lit(1).cast("long").alias("group_size"), "digest"
     )

@@ -30,6 +30,10 @@ LEAST_ESTIMATE = 0.51
 FEW = 16
 #: Documents of a cluster that one task compares with as many others.
 BLOCK = 512
+#: Shingles of the documents that one task compares with as many others.
+BLOCK_SHINGLES = 4_000_000
+#: Signatures of a bucket that one task compares with as many others.
+SIGNED_BLOCK = 4096
 
 _random = np.random.default_rng(20240229)
 _FACTORS = _random.integers(0, 1 << 32, MINIMA, dtype=np.uint32) | np.uint32(1)
@@ -115,6 +119,81 @@ def _similar(a: np.ndarray, b: np.ndarray) -> bool:
     return 100 * shared >= SIMILARITY * (len(both) - shared)
 
 
+def _likely(packed: np.ndarray, sizes: np.ndarray, one: np.ndarray, others: np.ndarray) -> np.ndarray:
+    """Whether rows ``one`` and ``others`` may be similar, by their signatures and numbers of shingles."""
+    differ = packed[one] ^ packed[others]
+    differ = (differ | (differ >> np.uint64(1))) & np.uint64(0x5555555555555555)  # the bits are kept in pairs
+    equal = 1 - np.bitwise_count(differ).sum(axis=1) / MINIMA
+    chance = 0.5**BITS
+    few, many = np.minimum(sizes[one], sizes[others]), np.maximum(sizes[one], sizes[others])
+    return (((equal - chance) / (1 - chance) >= LEAST_ESTIMATE) | (many <= FEW)) & (100 * few >= SIMILARITY * many)
+
+
+def _links_of_buckets(rows: pa.RecordBatch, starts: np.ndarray) -> pa.RecordBatch:
+    """Links that join all rows of a bucket which likely pairs join."""
+    packed = np.frombuffer(b"".join(rows.column("packed").to_pylist()), np.uint64).reshape(len(rows), -1)
+    sizes = rows.column("n_shingles").to_numpy()
+    bucket = np.repeat(np.arange(len(starts)), np.diff([*starts, len(rows)]))
+    first = starts[bucket]
+    with_first = _likely(packed, sizes, np.arange(len(rows)), first)
+    found = [(first[with_first], np.flatnonzero(with_first))]
+    # Mostly all are like the first.  In other buckets, follow the likely pairs from row to row.
+    for b in np.unique(bucket[~with_first]).tolist():
+        own = np.arange(starts[b], starts[b + 1] if b + 1 < len(starts) else len(rows))
+        apart, reached = own[~with_first[own]], own[with_first[own]].tolist()
+        while len(apart):
+            if not reached:
+                reached, apart = [int(apart[0])], apart[1:]
+            at = reached.pop()
+            near = _likely(packed, sizes, np.full(len(apart), at), apart)
+            found.append((np.full(int(near.sum()), at), apart[near]))
+            reached += apart[near].tolist()
+            apart = apart[~near]
+    a, b = (np.concatenate(x) for x in zip(*found))
+    ids = rows.column("rep")
+    return pa.RecordBatch.from_arrays([ids.take(pa.array(a[a != b])), ids.take(pa.array(b[a != b]))], ["a", "b"])
+
+
+def _link_buckets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """``_links_of_buckets`` for rows sorted by bucket; a batch may end inside one."""
+    rest = None
+    for batch in batches:
+        rows = batch if rest is None else pa.concat_batches([rest, batch])
+        keys = np.stack([rows.column(c).to_numpy() for c in ("bucket", "i", "j")])
+        starts = np.concatenate([[0], np.flatnonzero((keys[:, 1:] != keys[:, :-1]).any(axis=0)) + 1])
+        if len(starts) > 1:
+            yield _links_of_buckets(rows.slice(0, starts[-1]), starts[:-1])
+        rest = rows.slice(starts[-1])
+    if rest is not None and len(rest):
+        yield _links_of_buckets(rest, np.zeros(1, np.int64))
+
+
+def _candidates(classes: DataFrame) -> DataFrame:
+    """Links ``(a, b)`` that join all classes which likely pairs in one bucket join.
+
+    Documents that share a bucket only through common boilerplate are told
+    apart here by their signatures, so that no texts are fetched for them.  A
+    large bucket is compared in pairs of blocks.
+    """
+    kind = classes.schema["rep"].dataType.simpleString()
+    places = classes.select("rep", F.explode("buckets").alias("bucket"))
+    blocks = F.ceil(F.count(F.lit(1)) / SIGNED_BLOCK).cast("int").alias("blocks")
+    shared = stored(places.groupBy("bucket").agg(F.count(F.lit(1)).alias("n"), blocks).where("n > 1").drop("n"), "near-buckets")
+    block = F.pmod(F.xxhash64("rep"), F.col("blocks")).cast("int")
+    meets = F.transform(
+        F.sequence(F.lit(0), F.col("blocks") - 1), lambda k: F.struct(F.least(block, k).alias("i"), F.greatest(block, k).alias("j"))
+    )
+    return (
+        places.join(shared, "bucket")
+        .select("rep", "bucket", F.explode(meets).alias("pair"))
+        .join(stored(classes.select("rep", "n_shingles", "packed"), "near-packed"), "rep")
+        .select("bucket", "pair.i", "pair.j", "rep", "n_shingles", "packed")
+        .repartition("bucket", "i", "j")
+        .sortWithinPartitions("bucket", "i", "j")
+        .mapInArrow(_link_buckets, f"a {kind}, b {kind}")
+    )
+
+
 def link_block(docs: pa.Table) -> pa.Table:
     """Links that join all documents of a comparison which exact links join.
 
@@ -160,7 +239,7 @@ def near_groups(docs: DataFrame) -> DataFrame:
     that links lead to, its own included) and ``kept`` (the document is that
     one).  Documents with equal shingle sets are one class, whose smallest
     doc_id stands for it from then on, so copies make no pairs.  Classes that
-    share a bucket are linked to the bucket's smallest; what hangs together
+    share a bucket and have like signatures are candidates; what they join
     is a cluster, and within clusters the links are confirmed on full
     shingle sets, in blocks of bounded size: first inside each block and with
     the cluster's smallest document, which joins most of a group of near
@@ -179,15 +258,10 @@ def near_groups(docs: DataFrame) -> DataFrame:
     classes = stored(
         signed.where("n_shingles > 0")
         .groupBy("shingles")
-        .agg(F.min("doc_id").alias("rep"), F.first("buckets").alias("buckets"), F.first("packed").alias("packed")),
+        .agg(F.min("doc_id").alias("rep"), *[F.first(c).alias(c) for c in ("n_shingles", "buckets", "packed")]),
         "near-classes",
     )
-    places = classes.select("rep", F.explode("buckets").alias("bucket"))
-    shared = stored(
-        places.groupBy("bucket").agg(F.min("rep").alias("a"), F.max("rep").alias("last")).where("a < last").drop("last"),
-        "near-buckets",
-    )
-    clusters = connected_components(places.join(shared, "bucket").select("a", F.col("rep").alias("b")))
+    clusters = connected_components(_candidates(classes))
     linked = _confirm(docs, classes, clusters).withColumnRenamed("node", "rep")
     groups = stored(
         classes.select("shingles", "rep")
@@ -204,11 +278,17 @@ def near_groups(docs: DataFrame) -> DataFrame:
     )
 
 
+def _blocks(rows, shingles):
+    """Number of blocks for so many documents with so many shingles in total."""
+    return F.ceil(F.greatest(rows / BLOCK, shingles / BLOCK_SHINGLES)).cast("int")
+
+
 def _confirm(docs: DataFrame, classes: DataFrame, clusters: DataFrame) -> DataFrame:
     """Rows ``(node, component)`` of what exact links join within the clusters."""
     members = clusters.select(F.col("node").alias("rep"), F.col("component").alias("cluster"))
-    members = stored(members.unionByName(members.select(F.col("cluster").alias("rep"), "cluster").distinct()), "near-members")
-    blocks = F.ceil(F.count(F.lit(1)) / BLOCK).cast("int").alias("blocks")
+    members = members.unionByName(members.select(F.col("cluster").alias("rep"), "cluster").distinct())
+    members = stored(members.join(classes.select("rep", "n_shingles"), "rep"), "near-members")
+    blocks = _blocks(F.count(F.lit(1)), F.sum("n_shingles")).alias("blocks")
     sizes = stored(members.groupBy("cluster").agg(blocks), "near-sizes")
     inside = _inside_blocks(members.join(sizes, "cluster"))
     joined = connected_components(stored(_compare(docs, classes, inside), "near-links"))
@@ -237,20 +317,24 @@ def _between_parts(members: DataFrame, joined: DataFrame) -> DataFrame:
     """
     parts = stored(
         members.join(joined.withColumnRenamed("node", "rep"), "rep", "left").select(
-            "rep", "cluster", F.coalesce("component", "rep").alias("part")
+            "rep", "cluster", "n_shingles", F.coalesce("component", "rep").alias("part")
         ),
         "near-parts",
     )
-    counts = parts.groupBy("cluster", "part").agg(F.count(F.lit(1)).alias("rows"))
+    counts = parts.groupBy("cluster", "part").agg(F.count(F.lit(1)).alias("rows"), F.sum("n_shingles").alias("shingles"))
     largest = (
         counts.groupBy("cluster")
-        .agg(F.max(F.struct("rows", "part")).alias("most"), F.sum("rows").alias("rows"))
+        .agg(
+            F.max(F.struct("rows", "part", "shingles")).alias("most"),
+            F.sum("rows").alias("rows"),
+            F.sum("shingles").alias("shingles"),
+        )
         .where("rows > most.rows")
         .select(
             "cluster",
             F.col("most.part").alias("main"),
-            F.ceil(F.col("most.rows") / BLOCK).cast("int").alias("first"),
-            F.ceil((F.col("rows") - F.col("most.rows")) / BLOCK).cast("int").alias("others"),
+            _blocks(F.col("most.rows"), F.col("most.shingles")).alias("first"),
+            _blocks(F.col("rows") - F.col("most.rows"), F.col("shingles") - F.col("most.shingles")).alias("others"),
         )
     )
     outside = F.col("part") != F.col("main")
