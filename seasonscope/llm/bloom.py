@@ -129,6 +129,7 @@ def repeated_hashes(hashes: DataFrame, expected: int) -> RepeatedHashes:
             ["segment", "data"],
         )
 
-    dealt = found.repartition(1 << SEGMENT_BITS, F.shiftrightunsigned("hash", 64 - SEGMENT_BITS))
+    # All parts together are small, so a task may build many.
+    dealt = found.repartition(F.shiftrightunsigned("hash", 64 - SEGMENT_BITS))
     rows = dealt.mapInArrow(build, "segment int, data binary").collect()
     return RepeatedHashes({r.segment: bytes(r.data) for r in rows}, bits)
