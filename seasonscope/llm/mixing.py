@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from functools import reduce
+from math import ceil
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -68,7 +71,13 @@ def plan_mix(
     )
 
 
-def mix_sources(docs: DataFrame, **options) -> DataFrame:
-    """The mixed corpus: every document as many times as ``plan_mix`` takes it."""
-    plan = plan_mix(docs, **options)
-    return plan.where("copies > 0").select("doc", F.explode(F.sequence(F.lit(1), "copies"))).select("doc.*")
+def mix_sources(docs: DataFrame, most: float = 2.0, **options) -> DataFrame:
+    """The mixed corpus: every document as many times as ``plan_mix`` takes it.
+
+    All first copies come before all second ones, so that a text taken twice
+    does not stand beside itself in a training sequence.  Each pass reads the
+    documents again, which is cheaper than shuffling them.
+    """
+    plan = plan_mix(docs, most=most, **options)
+    passes = [plan.where(F.col("copies") >= n).select("doc.*") for n in range(1, ceil(most) + 1)]
+    return reduce(DataFrame.unionAll, passes)

@@ -119,6 +119,23 @@ def test_mix_meets_targets_and_limits(docs, texts):
     assert all(t <= 2 * s for t, s in targets.values()) and all(r.copies <= 2 for r in rows)
     again = {(r.doc_id, r.copies) for r in mixing.plan_mix(docs.repartition(2)).select("doc.doc_id", "copies").collect()}
     assert again == {(r.doc_id, r.copies) for r in rows}
+    mix = [r.doc_id for r in mixing.mix_sources(docs).collect()]
+    assert Counter(mix) == Counter({r.doc_id: r.copies for r in rows if r.copies})
+    assert all(a != b for a, b in zip(mix, mix[1:]))
+
+
+def test_mix_equals_a_plain_water_level(spark):
+    # Sources b and NULL are too small for their weights, so their surplus goes to a and c.
+    words = {"a": 400, "b": 10, "c": 300, None: 20}
+    docs = spark.createDataFrame([(k, "w " * n, s) for k, (s, n) in enumerate(words.items())] * 2, "doc_id long, text string, source string")
+    found = {r.source: r.target for r in mixing.plan_mix(docs).select("doc.source", "target").collect()}
+    weights = dict(zip(["a", "b", "c", None], (3, 1, 2, 3)))
+    left, full = 1.5 * 2 * sum(words.values()), {}
+    while over := [s for s in words if s not in full and left * weights[s] / sum(weights[x] for x in words if x not in full) > 4 * words[s]]:
+        full |= {s: 4 * words[s] for s in over}
+        left = 1.5 * 2 * sum(words.values()) - sum(full.values())
+    rest = sum(weights[s] for s in words if s not in full)
+    assert found == pytest.approx({s: full.get(s, left * weights[s] / (rest or 1)) for s in words})
 
 
 def test_packing_round_trip(docs, texts):
@@ -201,6 +218,30 @@ def test_shards_are_even_and_gapless(spark):
         assert sorted(r.slot for r in found if r.shard == s) == list(range(sum(r.shard == s for r in found)))
 
 
+def test_copies_share_a_shard_while_one_has_room(spark):
+    rng = random.Random(8)
+    sizes = {"a": 90, "b": 60, "c": 400}  # copies of 1,000 bytes; a shard holds about 180,000
+    rows = [(text * 992, None, None) for text, n in sizes.items() for _ in range(n)]
+    rows += [("".join(rng.choices("xyz ", k=rng.randrange(400))), rng.choice(["en", "de", None]), f"s{rng.randrange(9)}") for _ in range(2500)]
+    rows += [(None, "en", "s1"), ("", "de", "s2"), ("same", "en", "s3"), ("same", "de", "s4")]
+    docs = spark.createDataFrame([(k, *r) for k, r in enumerate(rows)], "doc_id long, text string, lang string, source string")
+    found = sharding.assign_shards(docs.union(docs.where("doc_id = 2000")), 6).collect()
+    total, homes = Counter(), {}
+    for r in found:
+        total[r.shard] += r["size"]
+        homes.setdefault(rows[r.doc_id][0] or "", set()).add(r.shard)
+    assert len(found) == len(rows) + 1 and len(total) == 6
+    assert max(total.values()) < 1.1 * min(total.values())
+    assert {text[:1] for text, own in homes.items() if len(own) > 1} == {"c"}
+
+
+def test_heavy_texts_go_where_room_is_left():
+    pieces = sharding.place_heavy([(7, 150, 3), (8, 60, 2), (9, 30, 1)], 3, 100.0)
+    assert [(p.content, p.placed) for p in pieces] == [(7, 0), (7, 1), (8, 2), (9, 0)]
+    assert pieces[0].high == pieces[1].low and pieces[1].high == 1
+    assert sharding.place_heavy([(1, 500, 1)], 2, 250.0) == [sharding.Piece(1, 0.0, 1.0, 0)]
+
+
 def test_toxicity_is_learned(spark):
     rng = random.Random(3)
     # Invented labels: documents with the made-up insult "grobnik" are toxic.
