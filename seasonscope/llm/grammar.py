@@ -4,8 +4,8 @@ A clause is a string of word classes.  Small transducers rewrite it one after
 another, each marking insults by what stands near them; their composition
 turns ``negation other insult`` into ``negation other negated``.  A threat word
 with a target after it is marked too, without any insult.  What the clause
-scores is the weight of its insults, and the number of its threats, under
-their final marks.
+scores is the weight of its insults, and the number of its threats, each times
+the factor of its final mark.
 """
 
 from __future__ import annotations
@@ -14,16 +14,43 @@ from dataclasses import dataclass
 
 OTHER, INSULT, THREAT, TARGET, NEGATION, REPORT = range(6)
 
-#: Function words of the grammar, in English, German, French and Spanish.
-WORDS = {
-    THREAT: "kill hurt destroy beat töte schlage zerstöre tuer frapper détruire matar golpear destruir",
-    TARGET: "you your he she they du dein ihr er sie tu toi vous il elle ils tú usted él ella ellos",
-    NEGATION: "not no never without nicht kein keine nie ohne ne pas jamais sans nunca jamás sin",
-    REPORT: "said says called wrote claimed sagte nannte schrieb dit appelle écrit dijo llamó escribió",
+#: Words that count in a text of any language.
+WORDS = {THREAT: "kill hurt destroy beat töte schlage zerstöre tuer frapper détruire matar golpear destruir"}
+
+#: Words that count in texts of their own language only: "sin" is no negation
+#: in English, nor "du" a target in French.  Those under ``OTHER`` have no
+#: part in the grammar; they help to tell the language.
+CONTEXT = {
+    "English": {
+        TARGET: "you your yours he him his she her they them their",
+        NEGATION: "not no never without neither nor isn't aren't wasn't don't doesn't didn't",
+        REPORT: "said says called calls wrote writes claimed claims quoted",
+        OTHER: "the a an and of to in is are was it that for on with this i will be have",
+    },
+    "German": {
+        TARGET: "du dich dir dein deine ihr euch euer er ihn ihm sie ihnen",
+        NEGATION: "nicht kein keine keinen nie niemals ohne weder noch",
+        REPORT: "sagte sagt nannte nennt schrieb schreibt behauptete behauptet zitierte",
+        OTHER: "der die das und ein eine einen zu den mit von ist im für auf ich wird hat",
+    },
+    "French": {
+        TARGET: "tu toi te ton ta vous votre il lui elle ils elles leur",
+        NEGATION: "ne pas jamais sans aucun aucune ni",
+        REPORT: "dit disait appelle appelait écrit écrivait prétend affirme cite",
+        OTHER: "le la les de des du et un une à en est que pour dans je sur avec",
+    },
+    "Spanish": {
+        TARGET: "tú tu te ti usted ustedes él ella ellos ellas vosotros",
+        NEGATION: "no nunca jamás sin ningún ninguna ni tampoco",
+        REPORT: "dijo dice llamó llama escribió escribe afirmó afirma citó",
+        OTHER: "el la los las de del y un una en es que por para con yo se al",
+    },
 }
 
 MARKS = ("plain", "aimed", "negated", "reported", "threatened", "threat")
 PLAIN, AIMED, NEGATED, REPORTED, THREATENED, MENACE = MARKS
+#: An insult or threat counts so many times its own weight under each mark.
+FACTORS = {PLAIN: 1.0, AIMED: 2.0, NEGATED: 0.25, REPORTED: 0.5, THREATENED: 3.0, MENACE: 1.0}
 
 
 @dataclass(frozen=True)

@@ -10,6 +10,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
+from pyspark.ml.linalg import DenseMatrix
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -28,6 +29,10 @@ SEPARATOR[[c for c in range(0x21, 0x7F) if not chr(c).isalnum() and c != 0x27]]
 CLAUSE_END = np.zeros(256, dtype=bool)
 CLAUSE_END[list(b".!?;:\n")] = True
 FEATURES = [f"{mark}_weight" for mark in grammar.MARKS]
+#: How the marks add up to what a document's insults and its threats score.
+COMBINED = np.zeros((len(grammar.MARKS), 2))
+for _row, _mark in enumerate(grammar.MARKS):
+    COMBINED[_row, int(_mark == grammar.MENACE)] = grammar.FACTORS[_mark]
 
 
 def held_out(doc_id: Column) -> Column:
@@ -90,41 +95,58 @@ def learn_insults(labelled: DataFrame) -> dict[str, float]:
     return {r.word: r.weight for r in found.collect()}
 
 
-def _lexicon(insults: dict[str, float]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Word hashes in order, with their classes and weights."""
-    classes = {w: kind for kind, own in grammar.WORDS.items() for w in own.split()} | {w: grammar.INSULT for w in insults}
-    names = sorted(classes)
+@dataclass(frozen=True)
+class Lexicon:
+    """Hashes of the known words in order; what each means in every language of the grammar."""
+
+    keys: np.ndarray
+    kinds: np.ndarray  # class per word and language
+    votes: np.ndarray  # whether the word speaks for the language
+    weights: np.ndarray
+
+
+def _lexicon(insults: dict[str, float]) -> Lexicon:
+    everywhere = {w: kind for kind, own in grammar.WORDS.items() for w in own.split()} | {w: grammar.INSULT for w in insults}
+    context = [{w: kind for kind, words in own.items() for w in words.split()} for own in grammar.CONTEXT.values()]
+    names = sorted(everywhere.keys() | {w for own in context for w in own})
     keys = word_hashes(find_words(pa.array(names)))
     order = np.argsort(keys)
-    kinds = np.array([classes[w] for w in names], np.int64)
-    return keys[order], kinds[order], np.array([insults.get(w, 0.0) for w in names])[order]
+    kinds = np.array([[everywhere.get(w, own.get(w, grammar.OTHER)) for own in context] for w in names])
+    votes = np.array([[w in own for own in context] for w in names])
+    return Lexicon(keys[order], kinds[order], votes[order], np.array([insults.get(w, 0.0) for w in names])[order])
 
 
 def clause_features(docs: DataFrame, insults: dict[str, float], keep: str) -> DataFrame:
-    """The column ``keep`` and, per mark of the grammar, the log of its weight."""
+    """The column ``keep`` and the weight under each mark of the grammar."""
     table = _lexicon(insults)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for whole in batches:
             for batch in slices(whole, "text"):
-                weights = np.log1p(_weigh(batch.column("text"), *table))
+                weights = _weigh(batch.column("text"), table)
                 yield pa.RecordBatch.from_arrays([batch.column(keep), *map(pa.array, weights.T)], [keep, *FEATURES])
 
     kind = docs.schema[keep].dataType.simpleString()
     return docs.select("text", keep).mapInArrow(run, ", ".join([f"{keep} {kind}", *[f"{c} double" for c in FEATURES]]))
 
 
-def _weigh(texts: pa.Array, keys: np.ndarray, kinds: np.ndarray, weights: np.ndarray) -> np.ndarray:
-    """Weight per document and mark; only clauses with an insult, or a threat and a target, are walked."""
+def _weigh(texts: pa.Array, known: Lexicon) -> np.ndarray:
+    """Weight per document and mark; only clauses with an insult, or a threat and a target, are walked.
+
+    A document is read in the language that most of its known words speak for.
+    """
     words = find_words(_lowered(texts), separators=SEPARATOR)
     hashes = word_hashes(words)
-    at = np.minimum(np.searchsorted(keys, hashes), len(keys) - 1)
-    hits = np.flatnonzero(keys[at] == hashes)
+    at = np.minimum(np.searchsorted(known.keys, hashes), len(known.keys) - 1)
+    hits = np.flatnonzero(known.keys[at] == hashes)
+    doc = np.searchsorted(words.first, hits, side="right") - 1
+    votes = [np.bincount(doc, weights=own, minlength=len(texts)) for own in known.votes[at[hits]].T]
+    kind = known.kinds[at[hits], np.argmax(votes, axis=0)[doc]]
+    hits, doc, kind = (x[kind != grammar.OTHER] for x in (hits, doc, kind))
     ends = np.zeros(len(words.data) + 1, np.int64)
     np.cumsum(CLAUSE_END[words.data], out=ends[1:])
-    doc = np.searchsorted(words.first, hits, side="right") - 1
     clause = ends[words.starts[hits]] + doc  # clauses also end with their document
-    kind, weight = kinds[at[hits]], weights[at[hits]]
+    weight = known.weights[at[hits]]
     total = np.zeros((len(texts), len(grammar.MARKS)))
     threatening = np.intersect1d(clause[kind == grammar.THREAT], clause[kind == grammar.TARGET])
     walked = np.isin(clause, np.concatenate([clause[kind == grammar.INSULT], threatening]))
@@ -146,18 +168,25 @@ def _add(total: np.ndarray, current: tuple[int, int] | None, clause: list) -> No
 
 @dataclass(frozen=True)
 class Model:
-    """Insults with their weights, and how each mark of the grammar counts."""
+    """Insults with their weights, and how a document's insults and threats count."""
 
     insults: dict[str, float]
     bias: float
     factors: list[float]
 
 
+def _combined() -> list[Column]:
+    """The logs of what a document's insults and its threats score."""
+    return [F.log1p(sum(F.col(c) * float(x) for c, x in zip(FEATURES, own) if x)) for own in COMBINED.T]
+
+
 def learn(docs: DataFrame, labels: DataFrame) -> Model:
     """Learn from at most about ``LEARNED_ROWS`` labelled documents, chosen by hash.
 
-    Held-out documents are never used; a document labelled both ways is toxic.  Without labels of both kinds every
-    score is the share of toxic ones.
+    Held-out documents are never used; a document labelled both ways is toxic.
+    The grammar fixes how context changes an insult; only the scale of insults
+    and of threats is fitted, and neither can lower a score.  Without labels of both
+    kinds every score is the share of toxic ones.
     """
     known = labels.where("toxic IS NOT NULL").where(~held_out(F.col("doc_id"))).select("doc_id", "toxic")
     part = min(1.0, LEARNED_ROWS / max(1, known.count()))
@@ -170,15 +199,16 @@ def learn(docs: DataFrame, labels: DataFrame) -> Model:
     insults = learn_insults(labelled)
     sample = stored(
         clause_features(labelled, insults, "toxic").select(
-            array_to_vector(F.array(*FEATURES)).alias("features"), F.col("toxic").cast("double").alias("label")
+            array_to_vector(F.array(*_combined())).alias("features"), F.col("toxic").cast("double").alias("label")
         ),
         "toxicity-features",
     )
     rate = sample.agg(F.avg("label")).first()[0] or 0.0
     if 0 < rate < 1:
-        model = LogisticRegression(regParam=1e-3).fit(sample)
+        bounds = DenseMatrix(1, 2, [0.0, 0.0])
+        model = LogisticRegression(regParam=1e-3, lowerBoundsOnCoefficients=bounds).fit(sample)
         return Model(insults, float(model.intercept), [float(x) for x in model.coefficients])
-    return Model(insults, float(np.log((rate + 1e-6) / (1 - rate + 1e-6))), [0.0] * len(FEATURES))
+    return Model(insults, float(np.log((rate + 1e-6) / (1 - rate + 1e-6))), [0.0, 0.0])
 
 
 def score(docs: DataFrame, labels: DataFrame) -> DataFrame:
@@ -191,8 +221,8 @@ def score(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """
     model = learn(docs, labels)
     inner = F.lit(model.bias)
-    for name, factor in zip(FEATURES, model.factors):
-        inner = inner + F.col(name) * factor
+    for value, factor in zip(_combined(), model.factors):
+        inner = inner + value * factor
     return (
         clause_features(docs, model.insults, "doc_id")
         .select("doc_id", held_out(F.col("doc_id")).alias("held_out"), (1 / (1 + F.exp(-inner))).alias("score"), *FEATURES)
@@ -208,7 +238,7 @@ def drop_toxic(docs: DataFrame, labels: DataFrame) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for whole in batches:
             for batch in slices(whole, "text"):
-                inner = model.bias + np.log1p(_weigh(batch.column("text"), *table)) @ np.array(model.factors)
+                inner = model.bias + np.log1p(_weigh(batch.column("text"), table) @ COMBINED) @ np.array(model.factors)
                 yield batch.filter(pa.array(inner < 0))
 
     return docs.mapInArrow(run, docs.schema)

@@ -269,6 +269,32 @@ def test_threats_without_insults_count(spark):
     assert any(r.held_out and r.predicted for r in scores.values())
 
 
+def test_context_changes_what_an_insult_scores(spark):
+    # Invented texts and labels: the made-up insult "grobnik" marks toxic documents, in no context at all.
+    rng = random.Random(6)
+    filler = lambda: " ".join(f"w{rng.randrange(40)}" for _ in range(20))
+    rows = [(k, f"{filler()}. Grobnik {filler()}" if k % 4 == 0 else filler()) for k in range(400)]
+    texts = {
+        "plain": "the grobnik of the house",
+        "aimed": "and you are a grobnik of the house",
+        "negated": "he is not a grobnik of the house",
+        "reported": "the man said it is a grobnik of the house",
+        "clean": "the man of the house",
+        "sin": "the sin grobnik of the house",
+        "Spanish": "el hombre de la casa sin grobnik",
+        "French": "le chat du grobnik est dans la maison",
+        "German": "und du bist ein grobnik in der stadt",
+    }
+    docs = spark.createDataFrame([*rows, *[(1000 + k, t) for k, t in enumerate(texts.values())]], "doc_id long, text string")
+    labels = spark.createDataFrame([(k, int(k % 4 == 0)) for k in range(400)], "doc_id long, toxic int")
+    found = {r.doc_id: r.score for r in toxicity.score(docs, labels).collect()}
+    score = {name: found[1000 + k] for k, name in enumerate(texts)}
+    assert score["aimed"] > score["plain"] > score["reported"] > score["negated"] > score["clean"]
+    # Context words count in their own language only.
+    assert score["sin"] == score["French"] == score["plain"]
+    assert score["Spanish"] == score["negated"] and score["German"] == score["aimed"]
+
+
 def test_threats_take_marks_like_insults():
     threat, target, negation, insult = (1, grammar.THREAT, 0.0), (2, grammar.TARGET, 0.0), (0, grammar.NEGATION, 0.0), (3, grammar.INSULT, 2.5)
     assert grammar.score_clause([threat, target]) == {"threat": 1.0}
