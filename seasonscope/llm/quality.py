@@ -104,16 +104,17 @@ SHARES: dict[str, tuple[str, float]] = {
 }
 #: A limit lies this many times the middle half's width away from it.
 REACH = 6.0
-#: Groups with fewer documents use the sketches of their language, or of all.
-LEAST_ROWS = 200
+#: A wider group counts for as much in a group's quartiles as this many documents.
+PRIOR_ROWS = 200
 
 
 def adaptive_limits(measured: DataFrame) -> DataFrame:
     """Lower and upper limits of every share, per language and source.
 
-    Each group has one quantile sketch per share.  Sketches merge, so small
-    groups take that of their language, and languages with few documents that
-    of the whole corpus, without reading anything again.
+    Each group has one quantile sketch per share.  Sketches merge, so the quartiles of
+    languages and of the whole corpus need no further reading.  A group's
+    quartiles are averaged with its language's, and those with the corpus's, by numbers of
+    documents: the more a group has, the more its limits are its own.
     """
     own = stored(
         measured.groupBy("lang", "source").agg(
@@ -125,13 +126,16 @@ def adaptive_limits(measured: DataFrame) -> DataFrame:
     by_language = own.groupBy(F.col("lang").alias("language")).agg(merged[0].alias("of_language"))
     overall = own.agg(merged[0].alias("of_all"))
 
-    def limits(name: str) -> list[Column]:
-        sketch = (
-            F.when(F.col("rows") >= LEAST_ROWS, F.col(name))
-            .when(F.col("of_language.rows") >= LEAST_ROWS, F.col(f"of_language.{name}"))
-            .otherwise(F.col(f"of_all.{name}"))
+    def quartile(name: str, rank: float) -> Column:
+        narrow, language, corpus = (
+            F.kll_sketch_get_quantile_double(F.col(c), F.lit(rank)) for c in (name, f"of_language.{name}", f"of_all.{name}")
         )
-        low, high = (F.kll_sketch_get_quantile_double(sketch, F.lit(q)) for q in (0.25, 0.75))
+        rows = F.col("of_language.rows")
+        wide = (language * rows + corpus * PRIOR_ROWS) / (rows + PRIOR_ROWS)
+        return (narrow * F.col("rows") + wide * PRIOR_ROWS) / (F.col("rows") + PRIOR_ROWS)
+
+    def limits(name: str) -> list[Column]:
+        low, high = quartile(name, 0.25), quartile(name, 0.75)
         reach = F.greatest((high - low) * REACH, F.lit(SHARES[name][1]))
         return [(low - reach).alias(f"{name}_low"), (high + reach).alias(f"{name}_high")]
 

@@ -203,10 +203,23 @@ def test_quality_counts(docs, texts):
         runs = Counter(tuple(own[i : i + 8]) for i in range(len(own) - 7))
         again = {j for i in range(len(own) - 7) if runs[tuple(own[i : i + 8])] > 1 for j in range(i, i + 8)}
         assert (r.n_words, r.word_chars, r.n_repeat_words) == (len(own), sum(map(len, own)), len(again))
+        lines = [x for x in (texts[r.doc_id] or "").split("\n") if WORD.search(x)]
+        assert r.n_dup_lines == len(lines) - len(set(lines))
+        assert r.n_symbols == len(re.findall(r"[#*$%&|<>]", texts[r.doc_id] or ""))
         assert r.base_failed == (len(own) < 20 or 100 * len(again) > 30 * len(own))
         assert not (r.base_failed and r.kept)
 
 
+def test_limits_become_a_groups_own_as_it_grows(spark):
+    # Word lengths are 4 in the first source and 8 in the second, which has most rows of the language.
+    rows = [("en", "a", 4.0)] * 5 + [("en", "b", 8.0)] * 45 + [(None, None, 8.0)] * 3
+    shares = [f"0D AS {c}" for c in quality.SHARES if c != "word_length"]
+    judged = spark.createDataFrame(rows, "lang string, source string, word_length double").selectExpr("*", *shares)
+    found = {r.of_source: (r.word_length_low, r.word_length_high) for r in quality.adaptive_limits(judged).collect()}
+    typical = (5 * 4 + 200 * 8) / 205
+    assert found["a"] == pytest.approx((typical - 2, typical + 2)) and found["b"] == pytest.approx((6, 10))
+
+
 def test_shards_are_even_and_gapless(spark):
     rows = [(k, "w" * (k % 50), None, f"s{k % 7}") for k in range(3000)]
     found = sharding.assign_shards(spark.createDataFrame(rows, "doc_id long, text string, lang string, source string"), 6).collect()
