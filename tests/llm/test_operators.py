@@ -327,6 +327,37 @@ def test_chat_round_trip(spark):
         assert sum(s.loss for s in r.segments) == 2
 
 
+def test_chat_digests_equal_plain_ones(spark):
+    # Made-up turns: two orders that the template allows, then ones that it does not.
+    orders = {1: "sua", 2: "uaua", 3: "au", 4: "uua", 5: "uau", 6: "us", 7: "u?a"}
+    names = {"s": "system", "u": "user", "a": "assistant", "?": None}
+    turns = [(c, k, names[x], (f"<s> é{k}\n", None, "[/INST]")[k % 3]) for c, own in orders.items() for k, x in enumerate(own)]
+    turns += [(8, 0, "user", "twice"), (8, 0, "user", "twice"), (None, 0, "user", "a"), (None, 1, "assistant", "b")]
+    table = spark.createDataFrame(turns, "conv_id long, turn int, role string, text string")
+    found = {r.conv_id: r for r in chat.digests(chat.format_conversations(table.repartition(3))).collect()}
+    assert {c for c, r in found.items() if r.valid} == {1, 2, None} and len(found) == 9
+    for c, r in found.items():
+        own = [(role or "", text or "") for conv, _, role, text in turns if conv == c]
+        learned = "".join(text for role, text in own if role == "assistant")
+        assert r.n_turns == len(own) and r.loss_chars == len(learned)
+        assert r.turns_sha256 == hashlib.sha256("".join(f"{a}\n{b}\n" for a, b in own).encode()).hexdigest()
+        assert r.loss_sha256 == hashlib.sha256(learned.encode()).hexdigest()
+    assert chat.digests(chat.format_conversations(table.where("false"))).count() == 0
+
+
+def test_repeated_rows_are_treated_alike(spark, docs, texts):
+    twice = docs.union(docs)
+    labels = spark.createDataFrame([(k, k % 2) for k in texts], "doc_id long, toxic int")
+    counted = Counter((r.doc_id, r.n_words, r.n_repeat_words, r.base_failed) for r in quality.judge(twice).collect())
+    scored = Counter((r.doc_id, r.score) for r in toxicity.score(twice, labels).collect())
+    assert set(counted.values()) == set(scored.values()) == {2} and len(counted) == len(scored) == len(texts)
+    places = [(r.shard, r.slot) for r in sharding.assign_shards(twice, 3).collect()]
+    assert len(set(places)) == len(places) == 2 * len(texts)
+    left = {r.doc_id: r.n_removed for r in passages.remove_passages(twice).collect()}
+    words = {k: len(WORD.findall(t or "")) for k, t in texts.items()}
+    assert left == {k: n if n >= 35 else 0 for k, n in words.items()}
+
+
 def test_empty_tables(spark, empty):
     none = spark.createDataFrame([], "doc_id long, toxic int")
     results = [near.near_groups(empty), exact.copy_groups(empty), exact.drop_copies(empty), mixing.mix_sources(empty), packing.pack(empty)]
