@@ -74,7 +74,7 @@ def format_conversations(turns: DataFrame, template: Template = Template()) -> D
     (the segments joined).  NULL texts and roles are empty; turns are ordered
     by number (NULL first), then role and text, so repeated turn numbers give one result;
     NULL is a conversation of its own.  Each conversation is one output row,
-    so its turns must fit in a task.
+    so its turns must fit in a task.  An empty table gives no rows.
     """
     turn = F.struct(
         "turn", F.coalesce("role", F.lit("")).alias("role"), F.coalesce("text", F.lit("")).alias("text")

@@ -41,7 +41,7 @@ def copy_groups(docs: DataFrame) -> DataFrame:
     smallest doc_id of a group stays (NULL only if there is no other).  Texts
     are equal when they are after each run of white space became one space;
     NULL counts as empty.  Rows that repeat a doc_id with its text are counted
-    in ``group_size`` and reported alike.
+    in ``group_size`` and reported alike.  An empty table gives no rows.
     """
     rows = stored(_flagged(docs).select("doc.doc_id", "digest", "repeated"), "exact-digests")
     groups = (
@@ -65,7 +65,8 @@ def drop_copies(docs: DataFrame) -> DataFrame:
 
     Texts that occur once pass without a shuffle.  Of the others, each task
     keeps one row per text before anything moves, so a text with very many
-    copies is no burden.  All columns are kept, whatever their names.
+    copies is no burden.  All columns are kept, whatever their names.  An
+    empty table gives no rows.
     """
     rows = _flagged(docs)
     order = F.struct(F.col("doc.doc_id").isNull(), F.col("doc.doc_id"))

@@ -84,6 +84,7 @@ def remove_repeated_lines(docs: DataFrame) -> DataFrame:
 
     Returns ``doc_id``, ``n_lines`` (with a word), ``n_removed`` and ``text``.
     NULL texts are empty.  Rows that repeat a doc_id are one document.
+    An empty table gives no rows.
     """
     kind = docs.schema["doc_id"].dataType.simpleString()
     windows = stored(

@@ -70,7 +70,8 @@ def pack(docs: DataFrame, vocabulary: str | None = None, length: int = 4096, end
     ``offset`` in the sequence.
 
     ``vocabulary`` is a tokenizer file (default: in TOKENIZER_DIR).  NULL and
-    empty texts are a closing token alone; repeated rows are packed each.
+    empty texts are a closing token alone; repeated rows are packed each;
+    an empty table gives no rows.
     """
     encoded = stored(tokenize(docs, read_vocabulary(vocabulary), end_id), "packing-tokens")
     wide = WordEncoder(read_vocabulary(vocabulary)).dtype.str

@@ -314,7 +314,8 @@ def remove_passages(docs: DataFrame) -> DataFrame:
     of the corpus, the same document included; all occurrences go, judged on
     the input.  Returns ``doc_id``, ``n_words``, ``n_removed`` and ``kept``
     (the other words, joined by single spaces).  NULL texts have no words;
-    of repeated rows nothing of passage length is left.
+    of repeated rows nothing of passage length is left; an empty table gives
+    no rows.
     """
     removed = stored(recurring_words(docs), "passages")
     kind = docs.schema["doc_id"].dataType.simpleString()
