@@ -187,6 +187,31 @@ def test_later_line_runs_go(docs):
     assert kept[64] == ""
 
 
+def test_removed_lines_equal_a_plain_search(spark):
+    # Invented lines: short ones, long ones, blank ones, and ones that differ in outer white space only.
+    rng = random.Random(9)
+    pool = [f"line {k}" for k in range(25)] + [" ".join(f"{k}w{i}" for i in range(n)) for k in range(4) for n in (34, 35, 60)] + ["", "  ", " line 3 "]
+    texts = {k: "\n".join(rng.choices(pool, k=rng.randrange(1, 12))) for k in range(120)} | {120: None, 121: ""}
+    first, runs = {}, []
+    for k, text in texts.items():
+        own = [x.strip() for x in (text or "").split("\n") if x.strip()]
+        for size in (1, 2):
+            for start in range(len(own) - size + 1):
+                run = tuple(own[start : start + size])
+                first.setdefault(run, (k, start))
+                if size == 2 or len(own) == 1 or len(run[0].split()) >= 35:
+                    runs.append((k, start, run))
+    gone = {(k, start + i) for k, start, run in runs if first[run] < (k, start) for i in range(len(run))}
+    docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string").repartition(5)
+    found = {r.doc_id: r for r in lines.remove_repeated_lines(docs).collect()}
+    for k, text in texts.items():
+        spoken = [x for x in (text or "").split("\n") if x.strip()]
+        left = [x for i, x in enumerate(spoken) if (k, i) not in gone]
+        assert (found[k].n_lines, found[k].n_removed) == (len(spoken), len(spoken) - len(left))
+        assert [x for x in found[k].text.split("\n") if x.strip()] == left
+    assert gone
+
+
 def test_later_single_lines_go(spark):
     """A long line between other neighbours and a text of one line are runs of their own."""
     long, short = " ".join(f"l{k}" for k in range(35)), " ".join(f"s{k}" for k in range(34))
