@@ -19,62 +19,78 @@ RESPONSE = "productgroup STRING, n_rows BIGINT, response DOUBLE, uplift DOUBLE"
 
 
 def _item_weeks(promo: DataFrame) -> DataFrame:
-    """One row per item with an array of its weeks: rows, sums of the discount
-    ``x`` and of the log sales ``y``, and of their products."""
+    """One row per item and week: rows ``n``, sums of the discount ``x`` and of
+    the log sales ``y``, and of their products."""
     discount = F.when(F.col("pro_percent") > 1, F.col("pro_percent") / 100).otherwise(F.col("pro_percent"))
     rows = promo.where("qty > 0 AND pro_percent IS NOT NULL").select(
         "productgroup", "item", "yearweek", discount.alias("x"), F.ln("qty").alias("y")
     )
-    cells = rows.groupBy("productgroup", "item", "yearweek").agg(
+    return rows.groupBy("productgroup", "item", "yearweek").agg(
         F.count(F.lit(1)).cast("double").alias("n"),
         F.sum("x").alias("x"),
         F.sum("y").alias("y"),
         F.sum(F.col("x") * F.col("x")).alias("xx"),
         F.sum(F.col("x") * F.col("y")).alias("xy"),
     )
-    return cells.groupBy("productgroup", "item").agg(F.collect_list(F.struct("yearweek", "n", "x", "y", "xx", "xy")).alias("cells"))
 
 
-def _without_item_effects(weeks: list, cells: pd.Series) -> np.ndarray:
-    """Products of the columns (week flags, discount, log sales) summed over items,
-    each column taken as its difference from the item's mean."""
-    at = {week: k for k, week in enumerate(weeks)}
+def _whole_items(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Sorted rows in batches that never divide an item."""
+    rest = None
+    for batch in batches:
+        if batch.empty:
+            continue
+        cells = batch if rest is None else pd.concat([rest, batch], ignore_index=True)
+        item = cells.groupby(["productgroup", "item"], dropna=False, sort=False).ngroup()
+        last = item == item.iloc[-1]
+        rest = cells[last]
+        if not last.all():
+            yield cells[~last]
+    if rest is not None:
+        yield rest
+
+
+def _without_item_effects(cells: pd.DataFrame) -> tuple[int, list, np.ndarray]:
+    """Number of rows, weeks, and products of the columns (week flags, discount,
+    log sales) summed over items, each column taken as its difference from the
+    item's mean."""
+    item = cells.groupby("item", dropna=False, sort=False).ngroup().to_numpy()
+    week, weeks = pd.factorize(cells["yearweek"], use_na_sentinel=False)
+    n, x, y, xx, xy = cells[["n", "x", "y", "xx", "xy"]].to_numpy(float).T
     size = len(weeks)
-    flags = np.zeros((len(cells), size))
-    totals = np.zeros((len(cells), 2))  # of x and y per item
-    per_week = np.zeros((size, 2))
-    squares = np.zeros(2)
-    for row, own in enumerate(cells):
-        k = [at[c["yearweek"]] for c in own]
-        n, x, y, xx, xy = np.array([[c[f] for f in ("n", "x", "y", "xx", "xy")] for c in own]).T
-        shift = y.sum() / n.sum()  # log sales start near 0, whatever the item's size
-        flags[row, k] = n
-        totals[row] = x.sum(), 0.0
-        per_week[k] += np.stack([x, y - n * shift], axis=1)
-        squares += xx.sum(), (xy - x * shift).sum()
-    rows = flags.sum(axis=1, keepdims=True)
+    flags = np.zeros((item.max() + 1, size))
+    flags[item, week] = n
+    rows = np.bincount(item, n)
+    shift = (np.bincount(item, y) / rows)[item]  # log sales start near 0, whatever the item's size
+    discounts = np.bincount(item, x)
+    means = np.stack([discounts / rows, np.zeros(len(rows))], axis=1)
+    per_week = np.stack([np.bincount(week, x, size), np.bincount(week, y - n * shift, size)], axis=1)
     out = np.zeros((size + 1, size + 3))
-    out[:size, :size] = np.diag(flags.sum(axis=0)) - flags.T @ (flags / rows)
-    out[:size, size : size + 2] = per_week - flags.T @ (totals / rows)
-    out[size, size : size + 2] = squares - totals[:, 0] @ (totals / rows)
-    out[size, size + 2] = squares[0]
-    return out
+    out[:size, :size] = np.diag(flags.sum(axis=0)) - flags.T @ (flags / rows[:, None])
+    out[:size, size : size + 2] = per_week - flags.T @ means
+    out[size, size : size + 2] = np.array([xx.sum(), (xy - x * shift).sum()]) - discounts @ means
+    out[size, size + 2] = xx.sum()
+    return int(n.sum()), [None if pd.isna(w) else w for w in weeks], out
 
 
 def _add_up(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """One row per product group of the task, whose arrays are as long as the calendar allows."""
-    sums: dict = {}
-    for batch in batches:
-        for group, own in batch.groupby("productgroup", dropna=False):
-            weeks = sorted({c["yearweek"] for cells in own["cells"] for c in cells}, key=lambda w: (w is None, w))
-            n = int(sum(c["n"] for cells in own["cells"] for c in cells))
-            part = (n, weeks, _without_item_effects(weeks, own["cells"]))
-            key = None if pd.isna(group) else group
-            sums[key] = _merged([sums[key], part]) if key in sums else part
-    yield pd.DataFrame(
-        [(group, n, weeks, total.ravel()) for group, (n, weeks, total) in sums.items()],
-        columns=["productgroup", "n_rows", "weeks", "sums"],
-    )
+    """One row per product group of the task, whose arrays are as long as the
+    calendar allows.  Rows come sorted, so one group is held at a time."""
+    current, sums = None, None
+
+    def row() -> pd.DataFrame:
+        n, weeks, total = sums
+        return pd.DataFrame({"productgroup": [current], "n_rows": [n], "weeks": [weeks], "sums": [total.ravel()]})
+
+    for cells in _whole_items(batches):
+        for group, own in cells.groupby("productgroup", dropna=False, sort=False):
+            group, part = None if pd.isna(group) else group, _without_item_effects(own)
+            if sums is not None and group != current:
+                yield row()
+                sums = None
+            current, sums = group, part if sums is None else _merged([sums, part])
+    if sums is not None:
+        yield row()
 
 
 def _merged(parts: list[tuple]) -> tuple:
@@ -112,8 +128,9 @@ def discount_response(promo: DataFrame) -> DataFrame:
     Item effects are taken out item by item; what is left are sums over pairs
     of weeks.  Tasks add these up for their share of a group's items, so the
     final fit of a group reads at most ``PARTS`` small tables, whatever the
-    number of sales rows.
+    number of sales rows.  Items pass through a task in sorted batches, so its
+    memory doesn't grow with their number.
     """
-    items = _item_weeks(promo)
-    dealt = items.repartition("productgroup", F.pmod(F.xxhash64("item"), F.lit(PARTS)))
+    share = F.pmod(F.xxhash64("item"), F.lit(PARTS))
+    dealt = _item_weeks(promo).repartition("productgroup", share).sortWithinPartitions("productgroup", "item")
     return dealt.mapInPandas(_add_up, PARTIAL).groupBy("productgroup").applyInPandas(_solve, RESPONSE)

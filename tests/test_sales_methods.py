@@ -210,6 +210,21 @@ def test_discount_response_equals_a_fit_with_all_effects(spark):
     assert (got["flat"].n_rows, got["flat"].response, got["flat"].uplift) == (5, None, None)
 
 
+def test_items_divided_between_batches_count_once(spark):
+    rng = random.Random(14)
+    rows = [
+        ("a", g, i, w, math.exp(rng.gauss(3, 1)), rng.choice([0.0, 0.1, 0.3]))
+        for g in ("g", "h") for i in ("i1", "i2", "i3") for w in WEEKS[:20]
+    ]
+    cells = discounts._item_weeks(promo_of(spark, rows)).orderBy("productgroup", "item").toPandas()
+    assert len(cells) == len(rows)  # a row never grows with its item
+    (g, h), pieces = discounts._add_up([cells]), [cells[k : k + 7] for k in range(0, len(cells), 7)]
+    for whole, cut in zip((g, h), discounts._add_up(pieces), strict=True):
+        a, b = discounts._solve(whole), discounts._solve(cut)
+        assert a.loc[0, "productgroup"] == b.loc[0, "productgroup"] and b.loc[0, "n_rows"] == 60
+        assert b.loc[0, "response"] == pytest.approx(a.loc[0, "response"])
+
+
 # SQL over the named tables
 
 
