@@ -26,6 +26,8 @@ from seasonscope.operators.filters import filter_period
 
 FEATURES: tuple[str, ...] = ("week", "pro_percent", "holidaycode")
 LABEL = "qty"
+#: Training rows of one task.  Tree models keep some 200 bytes of each in memory.
+TASK_ROWS = 200_000
 
 
 def prepare_forecast_input(
@@ -86,6 +88,14 @@ def _pipeline(estimator, features: Sequence[str]) -> Pipeline:
     return Pipeline(stages=[assemble_features(features), estimator])
 
 
+def spread_rows(train: DataFrame, columns: Sequence[str], task_rows: int = TASK_ROWS) -> DataFrame:
+    """``columns`` of the training rows, dealt out so that a task gets some
+    ``task_rows`` of them, however many its part of the files holds."""
+    tasks = -(-train.count() // task_rows)
+    rows = train.select(*columns)
+    return rows.repartition(tasks) if tasks > 1 else rows
+
+
 def fit_decision_tree(
     train: DataFrame,
     label: str = LABEL,
@@ -104,7 +114,7 @@ def fit_decision_tree(
     )
     if seed is not None:
         tree = tree.setSeed(seed)
-    return _pipeline(tree, features).fit(train)
+    return _pipeline(tree, features).fit(spread_rows(train, [*features, label]))
 
 
 def fit_linear(
@@ -141,7 +151,7 @@ def fit_random_forest(
         bootstrap=True,
         seed=seed,
     )
-    return _pipeline(rf, features).fit(train)
+    return _pipeline(rf, features).fit(spread_rows(train, [*features, label]))
 
 
 def score_forecast(model: PipelineModel, df: DataFrame) -> DataFrame:

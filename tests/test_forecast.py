@@ -125,3 +125,11 @@ def test_laws_on_item_sales_table(spark, data_root):
     long = jobs.demand_forecast_tree(spark, tables)
     assert long.count() == 2 * test.count()
     assert long.where("measure = 'PREDICTION-QTY'").select("sales").distinct().count() <= 32
+
+
+def test_training_rows_are_dealt_out_in_bounded_parts(spark):
+    train = spark.range(1000).coalesce(1).selectExpr("id", "double(id) AS qty")
+    spread = forecast.spread_rows(train, ["qty"], task_rows=100)
+    sizes = [r["count"] for r in spread.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 1000 and len(sizes) == 10 and max(sizes) < 150
+    assert spread.agg(F.sum("qty")).first()[0] == 499500
