@@ -816,11 +816,13 @@ def decision_tree_rules(spark: SparkSession, tables: str) -> DataFrame:
 def forecast_model_comparison(spark: SparkSession, tables: str) -> DataFrame:
     """Tree, linear and forest models compared by held-out RMSE and MAE.
 
-    The usable rows are persisted once for the three fits and three scorings
+    What the models use of the rows is persisted once for the three fits and three scorings
     (lost blocks are recomputed from the table if an executor goes away) and
     released once the three error rows are computed.
     """
-    usable = forecast.usable_rows(_forecast_input(spark, tables)).persist(StorageLevel.MEMORY_AND_DISK)
+    columns = [*forecast.FEATURES, forecast.LABEL, "split"]
+    usable = forecast.spread_rows(forecast.usable_rows(_forecast_input(spark, tables)), columns)
+    usable = usable.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         train, test = forecast.split_by_time(usable)
         rows = forecast.compare_models(train, test).collect()
