@@ -56,6 +56,15 @@ def test_cuts_equal_those_of_a_full_search():
     assert found > 20
 
 
+def test_cuts_of_many_series_equal_those_of_each():
+    rng = np.random.default_rng(4)
+    values = np.round(rng.gamma(3, 3, (25, 40)), 1)
+    values[5:, 20:] += 15
+    together = level_shifts.best_cuts_of_each(values, shortest=9)
+    assert together == [cheapest_cuts(own.tolist(), 9) for own in values]
+    assert sum(map(bool, together)) > 10
+
+
 def test_level_shift_is_dated_and_constant_sales_have_none(spark):
     rows = [("a", None, w, 10.0 if w < "201627" else 30.0) for w in WEEKS] + [("b", "p", w, 4.0) for w in WEEKS]
     index = spark.createDataFrame(
