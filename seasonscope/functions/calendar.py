@@ -22,7 +22,8 @@ def calendar_index(yearweek) -> Column:
     # 4 January always lies in week 01; the Monday of its week is three days before the Thursday.
     first = (F.unix_date(F.trunc(F.make_date(year, F.lit(1), F.lit(4)), "week")) + 3) / 7
     index = first.cast("int") + week - 1
-    return F.when(week.between(1, 53) & (calendar_text(index) == as_col(yearweek)), index)
+    # Every year has weeks 01 to 52; only a week 53 has to be looked up.
+    return F.when(week.between(1, 52) | ((week == 53) & (calendar_text(index) == as_col(yearweek))), index)
 
 
 def calendar_text(index) -> Column:

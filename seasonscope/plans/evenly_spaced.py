@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+import numpy as np
+import pandas as pd
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from seasonscope.functions.calendar import calendar_index, calendar_text
@@ -37,30 +39,28 @@ def fill_missing_weeks(clean: DataFrame) -> DataFrame:
     )
 
 
-def _mean(values: Column) -> Column:
-    return F.aggregate(values, F.lit(0.0), lambda total, x: total + x) / SEASON
+def _mean(values: np.ndarray) -> np.ndarray:
+    return np.cumsum(values, axis=0)[-1] / SEASON  # week after week, whatever the number of series
 
 
-def _week_by_week(values: Column, level_gain: float, trend_gain: float, season_gain: float) -> Column:
-    """Level, trend and the last 52 seasonal offsets after folding in all values."""
-    first = F.slice(values, 1, SEASON)
-    level = _mean(first)
-    start = F.struct(
-        level.alias("level"),
-        ((_mean(F.slice(values, SEASON + 1, SEASON)) - level) / SEASON).alias("trend"),
-        F.transform(first, lambda y: y - level).alias("season"),
-    )
-
-    def step(state: Column, y: Column) -> Column:
-        year_ago = F.element_at(state["season"], 1)
-        level = level_gain * (y - year_ago) + (1 - level_gain) * (state["level"] + state["trend"])
-        trend = trend_gain * (level - state["level"]) + (1 - trend_gain) * state["trend"]
-        offset = season_gain * (y - level) + (1 - season_gain) * year_ago
-        season = F.concat(F.slice(state["season"], 2, SEASON - 1), F.array(offset))
-        return F.struct(level.alias("level"), trend.alias("trend"), season.alias("season"))
-
-    later = F.slice(values, F.lit(SEASON + 1), F.size(values) - SEASON)
-    return F.aggregate(later, start, step)
+def smooth_weeks(series: pd.Series, level_gain: float, trend_gain: float, season_gain: float) -> pd.DataFrame:
+    """Level, trend and the last 52 seasonal offsets of each series after folding
+    in its values week by week, all series of ``series`` side by side."""
+    length = series.map(len).to_numpy()
+    values = np.zeros((length.max(), len(series)))
+    for k, own in enumerate(series):
+        values[: len(own), k] = own
+    level = _mean(values[:SEASON])
+    trend = (_mean(values[SEASON : 2 * SEASON]) - level) / SEASON
+    season = values[:SEASON] - level  # a week's offset replaces that of the year before
+    for t in range(SEASON, len(values)):
+        on, y, year_ago = t < length, values[t], season[t % SEASON]
+        new = level_gain * (y - year_ago) + (1 - level_gain) * (level + trend)
+        trend = np.where(on, trend_gain * (new - level) + (1 - trend_gain) * trend, trend)
+        season[t % SEASON] = np.where(on, season_gain * (y - new) + (1 - season_gain) * year_ago, year_ago)
+        level = np.where(on, new, level)
+    coming = (length[:, None] + np.arange(SEASON)) % SEASON
+    return pd.DataFrame({"level": level, "trend": trend, "season": list(np.take_along_axis(season.T, coming, axis=1))})
 
 
 def trend_season_forecast(
@@ -75,9 +75,13 @@ def trend_season_forecast(
     Level, trend and season start from the first two years and are then updated
     week by week.  Quantities above ``cap`` count as missing, gaps are filled,
     and week 53 is skipped.  Series with fewer than 104 weeks get no forecast.
-    The updates are array functions over one array per series, which is as long
-    as the calendar.
+    A series is one array as long as the calendar; tasks update many series at once.
     """
+
+    @F.pandas_udf("level double, trend double, season array<double>")
+    def fit(series: pd.Series) -> pd.DataFrame:
+        return smooth_weeks(series, level_gain, trend_gain, season_gain)
+
     weeks = fill_missing_weeks(clean.where(F.col("qty") <= cap)).where(week_part("yearweek") != "53")
     series = (
         weeks.groupBy(*SERIES)
@@ -87,7 +91,7 @@ def trend_season_forecast(
     fitted = series.select(
         *SERIES,
         F.element_at("weeks", -1)["yearweek"].alias("last"),
-        _week_by_week(F.col("weeks.qty"), level_gain, trend_gain, season_gain).alias("fit"),
+        fit(F.col("weeks.qty")).alias("fit"),
     )
     ahead = fitted.select("*", F.posexplode("fit.season").alias("pos", "offset"))
     # Weeks after the last one, in years of 52 weeks.

@@ -6,6 +6,7 @@ import random
 import statistics
 
 import numpy as np
+import pandas as pd
 import pytest
 
 from seasonscope.operators import id_repair
@@ -109,6 +110,20 @@ def test_smoothing_equals_the_plain_loop(spark):
     assert [r.forecast for r in made] == pytest.approx(smoothed(values))
 
 
+def test_series_of_any_length_are_smoothed_side_by_side():
+    rng = np.random.default_rng(5)
+    series = [rng.normal(50 + k, 9, 104 + 17 * k) for k in range(5)]
+    fits = evenly_spaced.smooth_weeks(pd.Series(series), 0.1, 0.01, 0.3)
+    for own, fit in zip(series, fits.itertuples()):
+        level = own[:52].mean()
+        trend, season = (own[52:104].mean() - level) / 52, list(own[:52] - level)
+        for t in range(52, len(own)):
+            before, level = level, 0.1 * (own[t] - season[t - 52]) + 0.9 * (level + trend)
+            trend = 0.01 * (level - before) + 0.99 * trend
+            season.append(0.3 * (own[t] - level) + 0.7 * season[t - 52])
+        assert [fit.level, fit.trend, *fit.season] == pytest.approx([level, trend, *season[-52:]])
+
+
 # Medians and borrowed seasonality
 
 
