@@ -33,6 +33,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from seasonscope.operators.parts import in_parts
 from seasonscope.operators.series import SERIES_ROWS, SeriesSpec, positioned
 
 BLOCK = "__block"
@@ -83,15 +84,18 @@ def _null_safe_on(left: DataFrame, right: DataFrame, cols) -> F.Column:
     return reduce(lambda a, b: a & b, [left[c].eqNullSafe(right[c]) for c in cols])
 
 
-def hot_series(df: DataFrame, spec: SeriesSpec, hot_rows: int, limit: int) -> list[tuple]:
-    """Keys of series with more than ``hot_rows`` rows, at most ``limit`` of them.
+def hot_series(df: DataFrame, spec: SeriesSpec, hot_rows: int, limit: int) -> tuple[int, list[tuple]]:
+    """Rows of all series, and the keys of those with more than ``hot_rows``, at most ``limit`` of them.
 
     Counting is a partial aggregate over the key columns only; at most
     ``limit`` keys reach the driver.
     """
     counts = df.groupBy(*spec.keys).agg(F.count(F.lit(1)).alias("__rows"))
+    rows, longest = counts.agg(F.sum("__rows"), F.max("__rows")).first()
+    if (longest or 0) <= hot_rows:
+        return rows or 0, []
     hot = counts.where(F.col("__rows") > F.lit(hot_rows)).select(*spec.keys).limit(limit)
-    return [tuple(r) for r in hot.collect()]
+    return rows, [tuple(r) for r in hot.collect()]
 
 
 def block_positions(df: DataFrame, spec: SeriesSpec, halo: int, block_rows: int) -> DataFrame:
@@ -184,7 +188,7 @@ def evaluate_series(
     count and adds window columns; its frames must reach at most ``halo``
     rows from the current row and it must take the series from ``spec``
     (which, for split series, adds the block to the partition keys).
-    Ordinary series use one window partitioned by series; series above
+    Ordinary series use one window partitioned by series, in parts of bounded size; series above
     ``layout.hot_rows`` are evaluated in blocks, and with more than
     ``layout.max_hot_series`` of them every series is.  The session settings
     ``seasonscope.series.hotRows``, ``.blockRows`` and ``.maxHotSeries``
@@ -197,9 +201,9 @@ def evaluate_series(
     pos = "pos" if with_pos else None
     if sorted(df.columns) != sorted(cols) or layout.hot_rows <= 0:
         return build(positioned(df, spec, pos), spec)
-    hot = hot_series(df, spec, layout.hot_rows, layout.max_hot_series + 1)
+    rows, hot = hot_series(df, spec, layout.hot_rows, layout.max_hot_series + 1)
     if not hot:
-        return build(positioned(df, spec, pos), spec)
+        return build(positioned(in_parts(df, spec.keys, rows), spec, pos), spec)
     blocked = SeriesSpec(keys=(*spec.keys, BLOCK), time=spec.time, value=spec.value, position="pos")
 
     def in_blocks(rows: DataFrame) -> DataFrame:
@@ -213,6 +217,6 @@ def evaluate_series(
     on = _null_safe_on(df, hot_keys, spec.keys)
     ordinary = df.join(F.broadcast(hot_keys), on, "left_anti")
     long_series = df.join(F.broadcast(hot_keys), on, "left_semi")
-    plain = build(positioned(ordinary, spec, pos), spec)
+    plain = build(positioned(in_parts(ordinary, spec.keys, rows), spec, pos), spec)
     split = in_blocks(long_series)
     return plain.unionByName(split.select(*plain.columns))
