@@ -46,3 +46,7 @@ def test_part_counts():
 
 def test_refined_index(spark, monkeypatch, sales):
     check_parts(monkeypatch, lambda: jobs.seasonality_refined(spark, ""))
+
+
+def test_unrounded_index(spark, monkeypatch, sales):
+    check_parts(monkeypatch, lambda: jobs.seasonality_refined_unrounded(spark, ""))
