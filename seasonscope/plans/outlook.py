@@ -16,6 +16,7 @@ from seasonscope.functions.yearweek import is_six_digits, week_part
 from seasonscope.operators.aggregates import join_series_values
 from seasonscope.operators.cleaning import cap_values
 from seasonscope.operators.filters import filter_valid_weeks
+from seasonscope.operators.parts import in_parts
 from seasonscope.plans.seasonality import SEASONALITY_MOVING_AVERAGE_SQL
 
 SERIES = ("regionid", "product")
@@ -37,14 +38,14 @@ def series_levels(
     """Per series, its deseasonalised ``level`` and plain ``flat`` mean over the
     last ``recent`` kept rows.
 
-    Series without a row in the year up to ``last_week`` are left out.  The
-    rank filter keeps at most ``recent`` rows of a series per task before
-    anything is shuffled, so a very long series is no burden.
+    Series without a row in the year up to ``last_week`` are left out.
+    Rows are ranked in parts of bounded size, each with whole series.
     """
     kept = cap_values(filter_valid_weeks(sales_until(sales, last_week)), cap)
     newest = Window.partitionBy(*keys).orderBy(F.desc_nulls_last("yearweek"), F.desc_nulls_last("qty"))
     last_rows = (
-        kept.select(*keys, "yearweek", "qty", F.row_number().over(newest).alias("rank"))
+        in_parts(kept, keys, sales.count())
+        .select(*keys, "yearweek", "qty", F.row_number().over(newest).alias("rank"))
         .where(F.col("rank") <= recent)
         .withColumn("week", week_part("yearweek"))
     )

@@ -50,3 +50,7 @@ def test_refined_index(spark, monkeypatch, sales):
 
 def test_unrounded_index(spark, monkeypatch, sales):
     check_parts(monkeypatch, lambda: jobs.seasonality_refined_unrounded(spark, ""))
+
+
+def test_forecast_backtest(spark, monkeypatch, sales):
+    check_parts(monkeypatch, lambda: jobs.seasonal_forecast_backtest(spark, ""))
