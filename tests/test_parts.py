@@ -54,3 +54,7 @@ def test_unrounded_index(spark, monkeypatch, sales):
 
 def test_forecast_backtest(spark, monkeypatch, sales):
     check_parts(monkeypatch, lambda: jobs.seasonal_forecast_backtest(spark, ""))
+
+
+def test_strict_index(spark, monkeypatch, sales):
+    check_parts(monkeypatch, lambda: jobs.seasonality_strict(spark, ""))
