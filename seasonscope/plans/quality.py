@@ -21,6 +21,7 @@ from seasonscope.functions import (
     week_part,
     year_part,
 )
+from seasonscope.operators.parts import in_parts
 
 
 def invalid_yearweek_quarantine(sales: DataFrame, max_week: int = 52, time: str = "yearweek") -> DataFrame:
@@ -78,12 +79,13 @@ def consolidate_weeks(sales: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame
     quarantined.  Of the others, rows of one store, product and week merge
     when they hold at most one distinct quantity (NULLs give way to it).  With
     several, nothing tells a correction from the value it corrects, so all of
-    them go to review.  Repeats merge before the shuffle.
+    them go to review.  A task gets a bounded number of rows, whole series each.
     """
     keys = ("regionid", "product", "yearweek")
     valid = F.col("product").isNotNull() & F.coalesce(week_number("yearweek").between(1, 53), F.lit(False))
     kept = sales.where(valid)
-    weeks = kept.groupBy(*keys).agg(F.min("qty").alias("qty"), F.max("qty").alias("most"))
+    dealt = in_parts(kept, ("regionid", "product"), sales.count())
+    weeks = dealt.groupBy(*keys).agg(F.min("qty").alias("qty"), F.max("qty").alias("most"))
     clean = weeks.where(F.col("qty").eqNullSafe(F.col("most"))).select(*keys, "qty")
     mixed = weeks.where("qty < most").select(*[F.col(k).alias(f"mixed_{k}") for k in keys])
     same = [F.col(k).eqNullSafe(F.col(f"mixed_{k}")) for k in keys]

@@ -58,3 +58,7 @@ def test_forecast_backtest(spark, monkeypatch, sales):
 
 def test_strict_index(spark, monkeypatch, sales):
     check_parts(monkeypatch, lambda: jobs.seasonality_strict(spark, ""))
+
+
+def test_filled_weeks(spark, monkeypatch, sales):
+    check_parts(monkeypatch, lambda: jobs.fill_missing_weeks(spark, ""))
