@@ -62,3 +62,7 @@ def test_strict_index(spark, monkeypatch, sales):
 
 def test_filled_weeks(spark, monkeypatch, sales):
     check_parts(monkeypatch, lambda: jobs.fill_missing_weeks(spark, ""))
+
+
+def test_consolidated_weeks(spark, monkeypatch, sales):
+    check_parts(monkeypatch, lambda: jobs.sales_week_consolidation(spark, ""))
