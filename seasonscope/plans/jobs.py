@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from seasonscope.functions.yearweek import is_six_digits
 from seasonscope.operators import aggregates as agg
 from seasonscope.operators import cleaning, filters, forecast, id_repair, joins, reports, series
+from seasonscope.operators.parts import in_parts
 from seasonscope.operators.series_blocks import DEFAULT_LAYOUT, SeriesLayout, evaluate_series
 from seasonscope.plans import (
     borrowed,
@@ -358,7 +359,8 @@ def series_rounded_mean(spark: SparkSession, tables: str) -> DataFrame:
 
 def week_profile(spark: SparkSession, tables: str) -> DataFrame:
     """Average sales per store, product and week of year across all years."""
-    df = _sales(spark, tables).where(is_six_digits("yearweek"))
+    sales = _sales(spark, tables)
+    df = in_parts(sales.where(is_six_digits("yearweek")), SERIES_COLS, sales.count())
     return agg.week_profile(df, {"avg_qty": "qty"}, count_col="n_rows")
 
 

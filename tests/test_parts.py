@@ -66,3 +66,7 @@ def test_filled_weeks(spark, monkeypatch, sales):
 
 def test_consolidated_weeks(spark, monkeypatch, sales):
     check_parts(monkeypatch, lambda: jobs.sales_week_consolidation(spark, ""))
+
+
+def test_week_profile(spark, monkeypatch, sales):
+    check_parts(monkeypatch, lambda: jobs.week_profile(spark, ""))
