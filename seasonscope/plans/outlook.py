@@ -39,7 +39,9 @@ def series_levels(
     last ``recent`` kept rows.
 
     Series without a row in the year up to ``last_week`` are left out.
-    Rows are ranked in parts of bounded size, each with whole series.
+    Rows are ranked in parts of bounded size, each with whole series.  Valid
+    year-weeks are six digits, so the newest is taken as a number (a hash
+    aggregate; text maxima need a sort-based one).
     """
     kept = cap_values(filter_valid_weeks(sales_until(sales, last_week)), cap)
     newest = Window.partitionBy(*keys).orderBy(F.desc_nulls_last("yearweek"), F.desc_nulls_last("qty"))
@@ -52,10 +54,10 @@ def series_levels(
     rows = join_series_values(last_rows, index.select(*keys, "week", "avg_ratio"), (*keys, "week"))
     counted = F.col("qty").isNotNull() & F.col("avg_ratio").isNotNull()
     qty, ratio = F.when(counted, F.col("qty")), F.when(counted, F.col("avg_ratio"))
-    year_before = f"{int(last_week[:4]) - 1:04d}{last_week[4:]}"
+    year_before = int(last_week) - 100
     return (
         rows.groupBy(*keys)
-        .agg(F.max("yearweek").alias("newest"), F.try_divide(F.sum(qty), F.sum(ratio)).alias("level"), F.avg(qty).alias("flat"))
+        .agg(F.max(F.col("yearweek").cast("int")).alias("newest"), F.try_divide(F.sum(qty), F.sum(ratio)).alias("level"), F.avg(qty).alias("flat"))
         .where(F.col("newest") > year_before)
         .drop("newest")
     )

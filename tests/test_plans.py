@@ -81,3 +81,8 @@ def test_scan_reads_only_needed_columns(spark, small):
     assert "ReadSchema: struct<item:string,price:double>" in plan
     plan = plan_text(jobs.encode_flags(spark, small))
     assert "ReadSchema: struct<item:string,yearweek:string,holiday:string,promotion:string>" in plan
+
+
+def test_series_levels_need_no_sorted_aggregate(spark, small):
+    plan = plan_text(jobs.seasonal_sales_forecast(spark, small))
+    assert count_nodes(plan, "HashAggregate") > 0 and count_nodes(plan, "SortAggregate") == 0
