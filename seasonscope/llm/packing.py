@@ -7,6 +7,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -31,18 +32,17 @@ def tokenize(docs: DataFrame, vocabulary: str, end_id: int) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = _encoder(shared.value)
-        end = np.array([end_id], encoder.dtype).tobytes()
         part, total = TaskContext.get().partitionId(), 0
         for batch in batches:
-            texts = batch.column("text").fill_null("").cast(pa.large_binary())
-            for k in range(0, len(batch), 500):
-                ids = [x + end for x in encoder.encode(texts.slice(k, 500).to_pylist())]
-                tokens = np.array([len(x) // encoder.dtype.itemsize for x in ids])
+            texts = batch.column("text").fill_null("")
+            for k in range(0, len(batch), 2000):
+                ids = encoder.encode(texts.slice(k, 2000), end_id).cast(pa.binary())
+                tokens = pc.binary_length(ids).to_numpy().astype(np.int64) // encoder.dtype.itemsize
                 sums = total + np.cumsum(tokens)
                 yield pa.RecordBatch.from_arrays(
                     [
-                        batch.column("doc_id").slice(k, 500),
-                        pa.array(ids, pa.binary()),
+                        batch.column("doc_id").slice(k, 2000),
+                        ids,
                         pa.array(tokens),
                         pa.array(np.full(len(ids), part, np.int32)),
                         pa.array(sums - tokens),

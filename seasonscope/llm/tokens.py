@@ -3,8 +3,12 @@
 from __future__ import annotations
 
 import os
+import string
+from itertools import chain
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from tokenizers import Tokenizer, normalizers, pre_tokenizers
 
@@ -12,6 +16,8 @@ from tokenizers import Tokenizer, normalizers, pre_tokenizers
 VOCABULARY = "word_bpe_49k.json"
 #: The vocabulary's split pattern: contractions, letters, single digits, other signs.
 PIECES = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+")
+#: Signs that stand together in one piece.  An apostrophe can begin a contraction.
+SIGNS = string.punctuation.replace("'", "")
 #: Latin text, whose normal form is its lower case.
 PLAIN = regex.compile(r"[\x21-\x7E¡-ɏ]+")
 
@@ -29,13 +35,21 @@ def _for_pieces(vocabulary: str, steps: list) -> Tokenizer:
     return tokenizer
 
 
+def _pieces(word: str) -> tuple[str, ...] | list[str]:
+    """The pieces of a lower-case word; most often letters and the signs behind them."""
+    letters = word.rstrip(SIGNS)
+    return (letters, word[len(letters) :]) if letters.isalpha() and letters != word else PIECES.findall(word)
+
+
 class WordEncoder:
     """Encodes texts word by word with a tokenizer that drops white space and
     marks the ends of words in its vocabulary.
 
-    Such a tokenizer gives a text the ids of its words, one after another, so
-    each distinct word is encoded once.  ``capacity`` bounds the words kept;
-    when it is reached, they are forgotten and collected anew.
+    Such a tokenizer gives a text the ids of its words, one after another, and
+    a word those of its pieces, so each distinct word is looked up once per
+    call and each distinct piece is encoded once.  ``capacity`` bounds the
+    words and the pieces kept; when it is reached, they are forgotten and
+    collected anew.
     """
 
     def __init__(self, vocabulary: str, capacity: int = 1_000_000):
@@ -44,54 +58,76 @@ class WordEncoder:
         # bytes as letters; for ASCII those are the bytes themselves.
         to_letters = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
         self.ascii_pieces = _for_pieces(vocabulary, [])
-        self.pieces = _for_pieces(vocabulary, [to_letters])
+        self.other_pieces = _for_pieces(vocabulary, [to_letters])
         self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
         self.dtype = np.dtype("<u2") if self.tokenizer.get_vocab_size() <= 1 << 16 else np.dtype("<u4")
         vocab = self.tokenizer.get_vocab()
         self.closes = np.zeros(max(vocab.values()) + 1, dtype=bool)  # tokens that end a piece
         self.closes[[i for token, i in vocab.items() if token.endswith("</w>")]] = True
         self.capacity = capacity
-        self.known: dict[bytes, bytes] = {}
-
-    def encode(self, texts: list[bytes]) -> list[bytes]:
-        """The ids of each UTF-8 text, as bytes of ``dtype``."""
-        split = [t.split() for t in texts]  # bytes split at ASCII white space only
-        new = set().union(*split).difference(self.known)
-        if len(self.known) + len(new) > self.capacity:
-            self.known.clear()
-            new = set().union(*split)
+        self.words: dict[str, bytes] = {}
+        self.pieces: dict[str, bytes] = {}
+
+    def encode(self, texts: pa.Array, end_id: int) -> pa.Array:
+        """The ids of each text and ``end_id``, as bytes of ``dtype``."""
+        split = pc.ascii_split_whitespace(texts.cast(pa.large_string()))
+        words = split.flatten().dictionary_encode()
+        ids = self._ids(words.dictionary.to_numpy(zero_copy_only=False).tolist())
+        ids.append(np.array([end_id], self.dtype).tobytes())
+        # The closing id stands behind the words of each text like one more word.
+        ends = np.cumsum(pc.list_value_length(split).to_numpy())
+        order = np.insert(words.indices.to_numpy(), ends, len(ids) - 1)
+        joined = pa.array(ids, pa.large_binary()).take(pa.array(order))
+        _, offsets, data = joined.buffers()
+        bounds = np.append(0, ends + np.arange(1, len(ends) + 1))
+        offsets = np.frombuffer(offsets, np.int64)[bounds]
+        return pa.Array.from_buffers(pa.large_binary(), len(texts), [None, pa.py_buffer(offsets), data])
+
+    def _ids(self, words: list[str]) -> list[bytes]:
+        """The ids of distinct words."""
+        new = [w for w in words if w not in self.words]
+        if len(self.words) + len(new) > self.capacity:
+            self.words.clear()
+            new = words
         if new:
-            self._learn(list(new))
-        known = self.known.__getitem__
-        return [b"".join(map(known, words)) for words in split]
-
-    def _learn(self, words: list[bytes]) -> None:
-        plain: list[tuple[bytes, str]] = []
-        for word in words:
-            text = word.decode()
-            if PLAIN.fullmatch(text) and not any(s in text for s in self.special):
-                plain.append((word, text))
-            else:
-                ids = self.tokenizer.encode(text, add_special_tokens=False).ids
-                self.known[word] = np.array(ids, self.dtype).tobytes()
+            self._learn(new)
+        return [self.words[w] for w in words]
+
+    def _learn(self, words: list[str]) -> None:
+        text = "\n".join(words)
+        special = [s for s in self.special if s in text]
+        plain = [w for w in words if (w.isascii() and w.isprintable()) or PLAIN.fullmatch(w)]
+        if special:
+            plain = [w for w in plain if not any(s in w for s in special)]
+        lower = "\n".join(plain).lower().split("\n")
+        cut = [(t,) if t.isalpha() else _pieces(t) for t in lower]
+        self._learn_pieces(set(chain.from_iterable(cut)))
+        ids = self.pieces
+        self.words.update(
+            (word, ids[own[0]] if len(own) == 1 else b"".join([ids[p] for p in own]))
+            for word, own in zip(plain, cut)
+        )
+        if len(plain) < len(words):
+            for word in set(words).difference(plain):
+                own = self.tokenizer.encode(word, add_special_tokens=False).ids
+                self.words[word] = np.array(own, self.dtype).tobytes()
+
+    def _learn_pieces(self, pieces: set[str]) -> None:
+        new = pieces.difference(self.pieces)
+        if len(self.pieces) + len(new) > self.capacity:
+            self.pieces.clear()
+            new = pieces
         for tokenizer, own in (
-            (self.ascii_pieces, [x for x in plain if x[1].isascii()]),
-            (self.pieces, [x for x in plain if not x[1].isascii()]),
+            (self.ascii_pieces, [p for p in new if p.isascii()]),
+            (self.other_pieces, [p for p in new if not p.isascii()]),
         ):
             for k in range(0, len(own), 5000):
-                self._learn_plain(tokenizer, own[k : k + 5000])
+                self._encode_pieces(tokenizer, own[k : k + 5000])
 
-    def _learn_plain(self, tokenizer: Tokenizer, words: list[tuple[bytes, str]]) -> None:
-        """Encode many words in one call: normalised, cut into pieces, joined by spaces."""
-        pieces = [[t] if t.isalpha() else PIECES.findall(t) for t in [t.lower() for _, t in words]]
-        joined = " ".join([p for own in pieces for p in own])
-        encoded = tokenizer.encode_batch_fast([joined], add_special_tokens=False)[0]
+    def _encode_pieces(self, tokenizer: Tokenizer, pieces: list[str]) -> None:
+        """Encode many pieces in one call, joined by spaces."""
+        encoded = tokenizer.encode_batch_fast([" ".join(pieces)], add_special_tokens=False)[0]
         ids = np.array(encoded.ids, self.dtype)
-        # Ids up to the end of each piece, then of each word.
-        after = np.append(0, np.flatnonzero(self.closes[ids]) + 1) * self.dtype.itemsize
-        ends = after[np.cumsum([len(own) for own in pieces])]
+        ends = ((np.flatnonzero(self.closes[ids]) + 1) * self.dtype.itemsize).tolist()
         ids = ids.tobytes()
-        start = 0
-        for (word, _), end in zip(words, ends.tolist()):
-            self.known[word] = ids[start:end]
-            start = end
+        self.pieces.update(zip(pieces, [ids[a:b] for a, b in zip([0, *ends], ends)], strict=True))

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from seasonscope.llm import chat, exact, grammar, lines, mixing, near, packing, passages, quality, sharding, toxicity
-from seasonscope.llm.tokens import read_vocabulary
+from seasonscope.llm.tokens import WordEncoder, read_vocabulary
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 SCHEMA = "doc_id long, text string, lang string, source string, size string, kept string"
@@ -153,6 +153,22 @@ def test_packing_round_trip(docs, texts):
     assert sorted(filled.values())[1:] == [64] * (len(filled) - 1)
 
 
+@pytest.mark.parametrize("capacity", [1000, 3])
+def test_pieces_are_encoded_once(monkeypatch, capacity):
+    """Words that differ in case and signs alone share their pieces' ids."""
+    encoded = []
+    encode = WordEncoder._encode_pieces
+    monkeypatch.setattr(WordEncoder, "_encode_pieces", lambda self, t, own: encoded.extend(own) or encode(self, t, own))
+    # Made-up texts: contractions, digits, a special token, other scripts and white space at the ends.
+    texts = ["Tree, tree. (TREE) tree", "", " tree's a1b\n", "<|endoftext|>tree \u6f22\u5b57 \u0130s \u00c9t\u00e9,", "tree\u2019s ,tree.,"]
+    encoder = WordEncoder(read_vocabulary(), capacity)
+    ids = [x for k in range(len(texts)) for x in encoder.encode(pa.array(texts[k : k + 1]), 2).to_pylist()]
+    expected = [[*x.ids, 2] for x in encoder.tokenizer.encode_batch(texts, add_special_tokens=False)]
+    assert [np.frombuffer(x, encoder.dtype).tolist() for x in ids] == expected
+    if capacity == 1000:
+        assert encoded.count("tree") == 1
+
+
 @pytest.mark.parametrize("common", [passages.COMMON, 1, 2])
 def test_passages_go_everywhere(docs, texts, monkeypatch, common):
     monkeypatch.setattr(passages, "COMMON", common)
