@@ -8,7 +8,7 @@ that do not survive an underscore round trip.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from seasonscope.functions import (
@@ -87,6 +87,6 @@ def consolidate_weeks(sales: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame
     dealt = in_parts(kept, ("regionid", "product"), sales.count())
     weeks = dealt.groupBy(*keys).agg(F.min("qty").alias("qty"), F.max("qty").alias("most"))
     clean = weeks.where(F.col("qty").eqNullSafe(F.col("most"))).select(*keys, "qty")
-    mixed = weeks.where("qty < most").select(*[F.col(k).alias(f"mixed_{k}") for k in keys])
-    same = [F.col(k).eqNullSafe(F.col(f"mixed_{k}")) for k in keys]
-    return clean, sales.where(~valid), kept.join(mixed, same, "left_semi")
+    week = Window.partitionBy(*keys)
+    spread = dealt.withColumns({"least": F.min("qty").over(week), "most": F.max("qty").over(week)})
+    return clean, sales.where(~valid), spread.where("least < most").drop("least", "most")

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from seasonscope.operators import parts
-from seasonscope.plans import jobs
+from seasonscope.plans import jobs, quality
 from tests.compare import assert_same_rows
 from tests.test_plans import plan_text
 
@@ -29,12 +29,12 @@ def sales(spark, monkeypatch):
     return rows
 
 
-def check_parts(monkeypatch, job):
-    """``job`` gives the same rows when its sales are dealt out, in 18 parts by series."""
+def check_parts(monkeypatch, job, count=18):
+    """``job`` gives the same rows when its sales are dealt out, in ``count`` parts by series."""
     whole = job().collect()
     monkeypatch.setattr(parts, "PART_ROWS", 500)
     dealt = job()
-    assert re.search(r"hashpartitioning\(regionid#\d+, product#\d+, 18\), REPARTITION_BY_NUM", plan_text(dealt))
+    assert re.search(rf"hashpartitioning\(regionid#\d+, product#\d+, {count}\), REPARTITION_BY_NUM", plan_text(dealt))
     assert whole
     assert_same_rows(dealt.collect(), whole)
 
@@ -68,5 +68,14 @@ def test_consolidated_weeks(spark, monkeypatch, sales):
     check_parts(monkeypatch, lambda: jobs.sales_week_consolidation(spark, ""))
 
 
+def test_conflicting_weeks(spark, monkeypatch, sales):
+    """Rows of weeks with several quantities are found in the same parts; made-up store B has some."""
+    twice = sales.where("regionid = 'A0'").withColumn("regionid", F.lit("B"))
+    more = sales.union(twice).union(twice.withColumn("qty", F.col("qty") + 1))
+    check_parts(monkeypatch, lambda: quality.consolidate_weeks(more)[2], 24)
+    # A join would shuffle and sort the sales once more, in parts of any size.
+    assert "Join" not in plan_text(quality.consolidate_weeks(more)[2])
+
+
 def test_week_profile(spark, monkeypatch, sales):
     check_parts(monkeypatch, lambda: jobs.week_profile(spark, ""))
